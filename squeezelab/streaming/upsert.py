@@ -2,20 +2,19 @@
 
 The job cuts the raw table into consecutive windows of its arrival column (`received_at` for
 bars, `released_at` for CPI releases); Parquet min/max statistics let each window's scan skip the
-row groups of other windows, since the feeds are stored in arrival order. Each window is merged
-into the current snapshot of the target table:
-
-    snapshot(n) = latest version per key over snapshot(n-1) ∪ valid rows of window n
-
-and written as a new snapshot folder; only then is a small commit record (window end, snapshot
-number) written to the table's `_commits` folder. A restart reads the last commit record and goes
-on with the next window. A stop before the commit record is written just recomputes that window
-into the same snapshot folder, so no window is lost or applied twice, and the merge itself is
-idempotent: applying a row twice gives the same winner.
-
-Scale: each window rewrites the snapshot, so windows should be large (days to months of arrivals)
-compared with a stream's micro-batches; the snapshot is read with its declared schema and merged
-with one aggregation whose partial step collapses repeats before the shuffle.
+row groups of other windows, since the feeds are stored in arrival order.
+
+The target table is stored as month parts (month of the row's date, which is part of its key).
+A window touches only some months; for those, the job merges the window's valid rows with the
+months' current rows (latest version per key wins) and writes them as a new version folder
+`v-<n>/month_key=<yyyy-MM>`. Only then does it write a commit record (window end and the months
+written). The current table is, for every month, its folder from the last commit that wrote it.
+A restart reads the commit records and goes on after the last committed window; a stop before the
+commit record just recomputes that window into the same version folder, so no window is lost or
+applied twice, and the merge itself is idempotent (a row applied twice gives the same winner).
+
+Each window costs the rows of the months it touches, not the whole table: new bars land in the
+latest months, and late bars or revisions add only the few older months they belong to.
 """
 
 from __future__ import annotations
@@ -34,30 +33,57 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
         T.StructField("window_end", T.TimestampType(), False),
+        T.StructField("months", T.ArrayType(T.StringType()), True),
     ]
 )
+PART = "month_key"
+
 
+def _version_path(table_dir: str, seq: int) -> str:
+    return f"{table_dir}/v-{seq:06d}"
 
-def _snapshot_path(table_dir: str, seq: int) -> str:
-    return f"{table_dir}/snapshot-{seq:06d}"
+
+def _month_path(table_dir: str, seq: int, month: str) -> str:
+    return f"{_version_path(table_dir, seq)}/{PART}={month}"
 
 
 def _commit_path(table_dir: str, seq: int) -> str:
     return f"{table_dir}/_commits/commit-{seq:06d}"
 
 
-def last_commit(spark: SparkSession, table_dir: str) -> tuple[int, dt.datetime] | None:
-    """(snapshot number, window end) of the last committed window, or None for a new table."""
+def commit_log(spark: SparkSession, table_dir: str) -> list:
+    """All commit records of the table, oldest first (one small row per committed window)."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(f"{table_dir}/_commits/commit-*")
     except AnalysisException as err:
         if (err.getCondition() or "") == "PATH_NOT_FOUND":
-            return None
+            return []
         raise
-    row = commits.agg(F.max_by(F.struct("seq", "window_end"), "seq").alias("c")).first()
-    if row is None or row["c"] is None:
-        return None
-    return int(row["c"]["seq"]), row["c"]["window_end"]
+    return sorted(commits.collect(), key=lambda r: r["seq"])
+
+
+def last_commit(spark: SparkSession, table_dir: str) -> tuple[int, dt.datetime] | None:
+    """(window number, window end) of the last committed window, or None for a new table."""
+    log = commit_log(spark, table_dir)
+    return (int(log[-1]["seq"]), log[-1]["window_end"]) if log else None
+
+
+def _manifest(log) -> dict[str, int]:
+    """Month -> number of the last committed window that wrote it."""
+    current: dict[str, int] = {}
+    for record in log:
+        for month in record["months"] or []:
+            current[month] = int(record["seq"])
+    return current
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The table as of its last commit: each month's folder from the last window that wrote it."""
+    manifest = _manifest(commit_log(spark, table_dir))
+    if not manifest:
+        return spark.createDataFrame([], schema)
+    paths = [_month_path(table_dir, seq, month) for month, seq in sorted(manifest.items())]
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _windows(lo: dt.datetime, hi: dt.datetime, every: dt.timedelta, after: dt.datetime | None):
@@ -89,46 +115,54 @@ def upsert_in_windows(
     prepare: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     version: Sequence[str],
+    date_column: str,
     table_dir: str,
     every: dt.timedelta,
     max_windows: int | None = None,
 ) -> DataFrame:
     """Merge `source` into the table at `table_dir` window by window of `arrival`; return the table.
 
-    `prepare` turns a window of raw rows into valid rows holding `keys`, the `version` columns
-    (compared in order, largest wins) and any payload columns. `max_windows` stops after that many
-    windows, as a planned stop; calling again resumes after the last committed window.
+    `prepare` turns a window of raw rows into valid rows holding `keys` (which include
+    `date_column`), the `version` columns (compared in order, largest wins) and payload columns.
+    `max_windows` stops after that many windows, as a planned stop; calling again resumes after
+    the last committed window.
     """
-    committed = last_commit(spark, table_dir)
-    seq, done_until = (committed if committed is not None else (0, None))
-    ts = source.where(F.col(arrival).isNotNull())
+    log = commit_log(spark, table_dir)
+    manifest = _manifest(log)
+    seq, done_until = (int(log[-1]["seq"]), log[-1]["window_end"]) if log else (0, None)
+    pending = source.where(F.col(arrival).isNotNull())
     if done_until is not None:
-        ts = ts.where(F.col(arrival) > F.lit(done_until))
-    bounds = ts.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
+        pending = pending.where(F.col(arrival) > F.lit(done_until))
+    bounds = pending.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
     schema = prepare(source.limit(0)).schema
+    payload = [c for c in schema.names if c not in keys and c not in version]
+    month = F.date_format(F.col(date_column), "yyyy-MM")
     applied = 0
     if bounds is not None and bounds["lo"] is not None:
         for start, end in _windows(bounds["lo"], bounds["hi"], every, done_until):
             if max_windows is not None and applied >= max_windows:
                 break
-            lower = F.col(arrival) > F.lit(start) if (done_until is not None or start > bounds["lo"]) else F.col(arrival) >= F.lit(start)
-            window = source.where(lower & (F.col(arrival) <= F.lit(end)))
-            rows = prepare(window)
-            if seq > 0:
-                rows = spark.read.schema(schema).parquet(_snapshot_path(table_dir, seq)).unionByName(rows)
-            payload = [c for c in schema.names if c not in keys and c not in version]
-            merged = rows.groupBy(*keys).agg(F.max(F.struct(*version, *payload)).alias("_v"))
-            out = merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*version, *payload]]).select(*schema.names)
-            out.write.mode("overwrite").parquet(_snapshot_path(table_dir, seq + 1))
-            spark.createDataFrame([(seq + 1, end)], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            first = done_until is None and applied == 0
+            lower = F.col(arrival) >= F.lit(start) if first else F.col(arrival) > F.lit(start)
+            rows = prepare(source.where(lower & (F.col(arrival) <= F.lit(end)))).checkpoint(eager=True)
+            touched = sorted(r[0] for r in rows.select(month).distinct().collect())
+            old = [_month_path(table_dir, manifest[m], m) for m in touched if m in manifest]
+            if old:
+                rows = rows.unionByName(spark.read.schema(schema).parquet(*old))
+            if touched:
+                merged = rows.groupBy(*keys).agg(F.max(F.struct(*version, *payload)).alias("_v"))
+                out = merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*version, *payload]])
+                out.select(*schema.names).withColumn(PART, month).write.partitionBy(PART).mode("overwrite").parquet(
+                    _version_path(table_dir, seq + 1)
+                )
+            spark.createDataFrame([(seq + 1, end, touched)], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
                 _commit_path(table_dir, seq + 1)
             )
             seq += 1
+            manifest.update({m: seq for m in touched})
             done_until = end
             applied += 1
-    if seq == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_snapshot_path(table_dir, seq))
+    return read_current(spark, table_dir, schema)
 
 
 # ------------------------------------------------------------------ price bars
@@ -157,7 +191,7 @@ def upsert_price_bars(
     bars: DataFrame,
     instruments: DataFrame,
     table_dir: str,
-    every: dt.timedelta = dt.timedelta(days=182),
+    every: dt.timedelta = dt.timedelta(days=91),
     max_windows: int | None = None,
 ) -> DataFrame:
     """Merge raw bars into the clean bars table window by window of received_at.
@@ -168,7 +202,7 @@ def upsert_price_bars(
     """
     table = upsert_in_windows(
         spark, bars, "received_at", _bar_rows(instruments), ["ticker", "bar_date"], ["received_at", "close"],
-        table_dir, every, max_windows,
+        "bar_date", table_dir, every, max_windows,
     )
     return table.select("ticker", "underlying", "kind", "bar_date", "price_usd")
 
@@ -202,6 +236,6 @@ def upsert_cpi_vintages(
     """
     table = upsert_in_windows(
         spark, releases, "released_at", _cpi_rows(series), ["idbank", "date"], ["released_at", "cpi_index"],
-        table_dir, every, max_windows,
+        "date", table_dir, every, max_windows,
     )
     return table.select("idbank", "category", "date", "cpi_index")
