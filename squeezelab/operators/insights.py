@@ -27,6 +27,7 @@ from squeezelab.defaults import (
     SAMPLE_BRANDS,
 )
 from squeezelab.functions import direction, risk_level, round_half_even, safe_pct
+from squeezelab.operators.combine import side_by_side
 from squeezelab.operators.marts import continuous_series
 from squeezelab.operators.timeseries import latest_non_null, latest_row, series_window
 
@@ -68,15 +69,28 @@ def latest_squeeze(pressure: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ matrices and bins
 
 
-def _full_grid(pressure: DataFrame) -> DataFrame:
-    """Every (category, commodity) pair of the categories and commodities present.
+def complete_matrix(cells: DataFrame, value: str) -> DataFrame:
+    """Every (inflation_category, commodity) pair of the labels in `cells`; `value` is 0 where none.
 
-    Both axes are distinct label lists, bounded by the category and commodity catalogues rather
-    than by the number of rows, so their product is small.
+    `cells` holds one row per pair that has data. Both axes are distinct label lists, bounded by
+    the category and commodity catalogues rather than by the rows behind the cells, so the cells
+    are gathered into a single row (two sorted axes and a map from pair to value) and the grid is
+    generated from that row by exploding the two axes. No join is involved.
     """
-    cats = pressure.select("inflation_category").distinct()
-    comms = pressure.select("commodity").distinct()
-    return cats.crossJoin(comms)
+    pair = F.struct("inflation_category", "commodity")
+    packed = cells.agg(
+        F.array_sort(F.collect_set("inflation_category")).alias("_y"),
+        F.array_sort(F.collect_set("commodity")).alias("_x"),
+        F.map_from_entries(F.collect_list(F.struct(pair, F.col(value)))).alias("_cells"),
+    )
+    grid = packed.select(F.explode("_y").alias("inflation_category"), "_x", "_cells").select(
+        "inflation_category", F.explode("_x").alias("commodity"), "_cells"
+    )
+    return grid.select(
+        "inflation_category",
+        "commodity",
+        F.coalesce(F.try_element_at(F.col("_cells"), pair), F.lit(0.0)).alias(value),
+    )
 
 
 def squeeze_matrix_mean(pressure: DataFrame) -> DataFrame:
@@ -84,9 +98,7 @@ def squeeze_matrix_mean(pressure: DataFrame) -> DataFrame:
     means = pressure.groupBy("inflation_category", "commodity").agg(
         F.avg("cost_squeeze_score").alias("mean_score")
     )
-    return _full_grid(pressure).join(means, ["inflation_category", "commodity"], "left").select(
-        "inflation_category", "commodity", F.coalesce("mean_score", F.lit(0.0)).alias("mean_score")
-    )
+    return complete_matrix(means, "mean_score")
 
 
 def squeeze_matrix_latest(latest: DataFrame) -> DataFrame:
@@ -94,9 +106,7 @@ def squeeze_matrix_latest(latest: DataFrame) -> DataFrame:
     means = latest.groupBy("inflation_category", "commodity").agg(
         F.avg("cost_squeeze_score").alias("latest_score")
     )
-    return _full_grid(latest).join(means, ["inflation_category", "commodity"], "left").select(
-        "inflation_category", "commodity", F.coalesce("latest_score", F.lit(0.0)).alias("latest_score")
-    )
+    return complete_matrix(means, "latest_score")
 
 
 def yoy_heatmap(facts: DataFrame) -> DataFrame:
@@ -284,7 +294,7 @@ def headline_kpis(fx: DataFrame, facts: DataFrame, instruments: DataFrame | None
             for name, u in prices
         ]
     )
-    return fx_row.crossJoin(price_row)
+    return side_by_side([fx_row, price_row])
 
 
 def kpi_cards(
@@ -322,7 +332,7 @@ def source_coverage(facts: DataFrame, inflation: DataFrame, fx: DataFrame, curre
     usd = fx.where(F.col("currency") == currency).agg(
         F.max("date").alias("fx_as_of"), F.count(F.lit(1)).alias("fx_points")
     )
-    return comm.crossJoin(infl).crossJoin(usd)
+    return side_by_side([comm, infl, usd])
 
 
 def series_freshness(clean_bars: DataFrame, clean_cpi: DataFrame, clean_fx: DataFrame) -> DataFrame:

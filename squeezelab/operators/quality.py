@@ -21,6 +21,7 @@ from squeezelab.defaults import (
     REQUIRED_UNDERLYINGS,
 )
 from squeezelab.functions import as_text
+from squeezelab.operators.combine import side_by_side
 from squeezelab.schemas import CHECK_RESULT
 
 
@@ -140,7 +141,7 @@ def check_sorted(df: DataFrame, subject: str, sort_columns: Sequence[str]) -> Da
     across = ends.withColumn("_prev_last", F.lag("_last").over(wf)).agg(
         F.count_if(F.col("_prev_last").isNotNull() & (F.col("_first") < F.col("_prev_last"))).alias("_bad")
     )
-    total = inside.crossJoin(across.withColumnRenamed("_bad", "_bad2"))
+    total = side_by_side([inside, across.withColumnRenamed("_bad", "_bad2")])
     n = F.coalesce(F.col("_bad"), F.lit(0)) + F.coalesce(F.col("_bad2"), F.lit(0))
     return total.select(*_row("sorted", subject, n, n == 0))
 

@@ -1,7 +1,8 @@
 """The dashboard report: a one-row summary and one strict JSON document of KPIs and chart payloads.
 
-Every section is first reduced to exactly one (possibly null) row, so an empty section becomes a
-JSON null instead of erasing the report in a cross join. Chart payloads cover a bounded set of
+Every section is first reduced to exactly one (possibly null) row and the sections are put side
+by side with a union and one global aggregation, so an empty section becomes a JSON null and no
+join can erase or multiply the report. Chart payloads cover a bounded set of
 series (continuous commodity series, the base-currency FX series, CPI categories), not every
 contract or CPI series, so the document stays small however large the tables grow; the long-form
 tables are the interface at scale.
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from squeezelab.defaults import BASE_CURRENCY
 from squeezelab.operators import insights
+from squeezelab.operators.combine import side_by_side
 from squeezelab.operators.marts import continuous_series
 from squeezelab.operators.timeseries import monthly_last_valid
 
@@ -23,13 +25,6 @@ def one_row(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.max(F.struct(*[F.col(c) for c in df.columns])).alias(name))
 
 
-def _cross(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.crossJoin(f)
-    return out
-
-
 def _dates_text(struct_col: str, fields: list[str]) -> Column:
     s = F.col(struct_col)
     return F.when(
@@ -66,7 +61,7 @@ def report_summary(
     else:
         sections.append(sections[0].sparkSession.range(1).select(F.lit(None).alias("momentum")))
     sections.append(one_row(insights.source_coverage(facts, inflation, fx, currency), "coverage"))
-    return _cross(sections)
+    return side_by_side(sections)
 
 
 def _keyed_map(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
@@ -177,12 +172,12 @@ def report_payload(
             F.create_map().cast("map<string,struct<dates:array<string>,prices:array<double>,wow_pct:array<double>,change_4w:double,change_12w:double>>").alias("momentum")
         )
 
-    charts = _cross([commodities, fx_chart, yoy_commodity, yoy_inflation, inflation_ts, matrix, momentum_chart]).select(
+    charts = side_by_side([commodities, fx_chart, yoy_commodity, yoy_inflation, inflation_ts, matrix, momentum_chart]).select(
         F.struct(
             "commodities", "fx", "yoy_commodity", "yoy_inflation", "inflation_timeseries", "squeeze_matrix", "momentum"
         ).alias("charts")
     )
-    return _cross([metadata, kpis, summary_row, charts]).select("metadata", "kpis", "summary", "charts")
+    return side_by_side([metadata, kpis, summary_row, charts]).select("metadata", "kpis", "summary", "charts")
 
 
 def report_json(payload: DataFrame) -> DataFrame:

@@ -1,20 +1,29 @@
 """Restartable batch-by-batch upserts: raw rows are consumed in arrival order and merged by key.
 
 The job cuts the raw table into consecutive windows of its arrival column (`received_at` for
-bars, `released_at` for CPI releases); Parquet min/max statistics let each window's scan skip the
-row groups of other windows, since the feeds are stored in arrival order.
+bars, `released_at` for CPI releases). Windows are `[k * every, (k + 1) * every)` in microseconds
+since the Unix epoch, so their bounds never depend on a time zone. Parquet min/max statistics let
+each window's scan skip the row groups of other windows, since the feeds are stored in arrival
+order.
 
 The target table is stored as month parts (month of the row's date, which is part of its key).
-A window touches only some months; for those, the job merges the window's valid rows with the
-months' current rows (latest version per key wins) and writes them as a new version folder
-`v-<n>/month_key=<yyyy-MM>`. Only then does it write a commit record (window end and the months
-written). The current table is, for every month, its folder from the last commit that wrote it.
-A restart reads the commit records and goes on after the last committed window; a stop before the
-commit record just recomputes that window into the same version folder, so no window is lost or
-applied twice, and the merge itself is idempotent (a row applied twice gives the same winner).
+One planning job lists, for every pending window, the months its valid rows fall in; it returns
+one small row per (window, month), never the rows themselves. Then, window after window, the job
+merges the window's valid rows with the current rows of just those months (latest version per key
+wins) and writes them as a new version folder `v-<n>/month_key=<yyyy-MM>`. Only then does it write
+a commit record (window end and the months written). The current table is, for every month, its
+folder from the last commit that wrote it.
+
+A restart reads the commit records and goes on with the rows that arrived at or after the last
+committed window end. A stop before the commit record just recomputes that window into the same
+version folder, so no window is lost or applied twice, and the merge itself is idempotent (a row
+applied twice gives the same winner). The source is read as the files listed when its DataFrame
+was made, so the planning job and the window jobs see the same rows.
 
 Each window costs the rows of the months it touches, not the whole table: new bars land in the
-latest months, and late bars or revisions add only the few older months they belong to.
+latest months, and late bars or revisions add only the few older months they belong to. Windows
+without any valid row write nothing. Superseded month folders stay on disk; removing them is left
+to the table's owner.
 """
 
 from __future__ import annotations
@@ -23,7 +32,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,14 +61,19 @@ def _commit_path(table_dir: str, seq: int) -> str:
 
 
 def commit_log(spark: SparkSession, table_dir: str) -> list:
-    """All commit records of the table, oldest first (one small row per committed window)."""
+    """All commit records of the table, oldest first (one small row per committed window).
+
+    Each record carries `seq`, `window_end`, `window_end_us` (the end in epoch microseconds) and
+    `months` (the months the window wrote).
+    """
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(f"{table_dir}/_commits/commit-*")
     except AnalysisException as err:
         if (err.getCondition() or "") == "PATH_NOT_FOUND":
             return []
         raise
-    return sorted(commits.collect(), key=lambda r: r["seq"])
+    rows = commits.select("*", F.unix_micros("window_end").alias("window_end_us")).collect()
+    return sorted(rows, key=lambda r: r["seq"])
 
 
 def last_commit(spark: SparkSession, table_dir: str) -> tuple[int, dt.datetime] | None:
@@ -86,26 +100,30 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _windows(lo: dt.datetime, hi: dt.datetime, every: dt.timedelta, after: dt.datetime | None):
-    """Consecutive windows of length `every`, aligned on the Unix epoch, from `lo` (or `after`) to `hi`.
+def _micros(every: dt.timedelta) -> int:
+    step = every // dt.timedelta(microseconds=1)
+    if step <= 0:
+        raise ValueError("the window length must be positive")
+    return step
 
-    Each window is (start, end]; the very first window of a new table also includes `start`.
-    """
-    epoch = dt.datetime(1970, 1, 1)
-    step = every.total_seconds()
 
-    def floor(t: dt.datetime) -> dt.datetime:
-        return epoch + dt.timedelta(seconds=((t - epoch).total_seconds() // step) * step)
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
-    start = floor(lo)
-    if after is not None and start < after:
-        start = after
-    while True:
-        end = floor(start) + every
-        yield start, end
-        if end >= hi:
-            return
-        start = end
+
+def _window_number(arrival: str, step: int) -> Column:
+    """Number k of the window [k * step, (k + 1) * step) holding the arrival time (floor division)."""
+    us = F.unix_micros(F.col(arrival))
+    return ((us - F.pmod(us, F.lit(step))) / F.lit(step)).cast("long")
+
+
+def _write_commit(spark: SparkSession, table_dir: str, seq: int, end_us: int, months: Sequence[str]) -> None:
+    record = spark.range(1).select(
+        F.lit(seq).cast("long").alias("seq"),
+        _instant(end_us).alias("window_end"),
+        F.array(*[F.lit(m) for m in months]).cast("array<string>").alias("months"),
+    )
+    record.write.mode("overwrite").json(_commit_path(table_dir, seq))
 
 
 def upsert_in_windows(
@@ -122,46 +140,46 @@ def upsert_in_windows(
 ) -> DataFrame:
     """Merge `source` into the table at `table_dir` window by window of `arrival`; return the table.
 
-    `prepare` turns a window of raw rows into valid rows holding `keys` (which include
-    `date_column`), the `version` columns (compared in order, largest wins) and payload columns.
-    `max_windows` stops after that many windows, as a planned stop; calling again resumes after
-    the last committed window.
+    `prepare` turns raw rows into valid rows holding `keys` (which include `date_column`), the
+    `version` columns (compared in order, largest wins; they include `arrival`) and payload
+    columns. `max_windows` stops after that many windows with rows, as a planned stop; calling
+    again resumes after the last committed window.
     """
+    step = _micros(every)
     log = commit_log(spark, table_dir)
     manifest = _manifest(log)
-    seq, done_until = (int(log[-1]["seq"]), log[-1]["window_end"]) if log else (0, None)
-    pending = source.where(F.col(arrival).isNotNull())
-    if done_until is not None:
-        pending = pending.where(F.col(arrival) > F.lit(done_until))
-    bounds = pending.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
+    seq = int(log[-1]["seq"]) if log else 0
     schema = prepare(source.limit(0)).schema
+    if arrival not in schema.names:
+        raise ValueError(f"prepared rows must keep the arrival column {arrival!r}")
     payload = [c for c in schema.names if c not in keys and c not in version]
     month = F.date_format(F.col(date_column), "yyyy-MM")
-    applied = 0
-    if bounds is not None and bounds["lo"] is not None:
-        for start, end in _windows(bounds["lo"], bounds["hi"], every, done_until):
-            if max_windows is not None and applied >= max_windows:
-                break
-            first = done_until is None and applied == 0
-            lower = F.col(arrival) >= F.lit(start) if first else F.col(arrival) > F.lit(start)
-            rows = prepare(source.where(lower & (F.col(arrival) <= F.lit(end)))).checkpoint(eager=True)
-            touched = sorted(r[0] for r in rows.select(month).distinct().collect())
-            old = [_month_path(table_dir, manifest[m], m) for m in touched if m in manifest]
-            if old:
-                rows = rows.unionByName(spark.read.schema(schema).parquet(*old))
-            if touched:
-                merged = rows.groupBy(*keys).agg(F.max(F.struct(*version, *payload)).alias("_v"))
-                out = merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*version, *payload]])
-                out.select(*schema.names).withColumn(PART, month).write.partitionBy(PART).mode("overwrite").parquet(
-                    _version_path(table_dir, seq + 1)
-                )
-            spark.createDataFrame([(seq + 1, end, touched)], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
-                _commit_path(table_dir, seq + 1)
-            )
-            seq += 1
-            manifest.update({m: seq for m in touched})
-            done_until = end
-            applied += 1
+
+    pending = source.where(F.col(arrival).isNotNull())
+    if log:
+        pending = pending.where(F.col(arrival) >= _instant(int(log[-1]["window_end_us"])))
+    plan: dict[int, list[str]] = {}
+    cells = prepare(pending).select(_window_number(arrival, step).alias("w"), month.alias("m")).distinct()
+    for r in cells.collect():
+        plan.setdefault(int(r["w"]), []).append(r["m"])
+
+    for applied, k in enumerate(sorted(plan)):
+        if max_windows is not None and applied >= max_windows:
+            break
+        start, end = k * step, (k + 1) * step
+        touched = sorted(plan[k])
+        rows = prepare(source.where((F.col(arrival) >= _instant(start)) & (F.col(arrival) < _instant(end))))
+        old = [_month_path(table_dir, manifest[m], m) for m in touched if m in manifest]
+        if old:
+            rows = rows.unionByName(spark.read.schema(schema).parquet(*old))
+        merged = rows.groupBy(*keys).agg(F.max(F.struct(*version, *payload)).alias("_v"))
+        out = merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*version, *payload]])
+        out.select(*schema.names).withColumn(PART, month).write.partitionBy(PART).mode("overwrite").parquet(
+            _version_path(table_dir, seq + 1)
+        )
+        _write_commit(spark, table_dir, seq + 1, end, touched)
+        seq += 1
+        manifest.update({m: seq for m in touched})
     return read_current(spark, table_dir, schema)
 
 
