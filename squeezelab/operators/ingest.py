@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from squeezelab.defaults import MISSING_ORIGIN
 from squeezelab.functions import (
     first_token,
+    monday_of,
     nan_to_null,
     parse_month_period,
     parse_number,
@@ -69,6 +70,29 @@ def clean_price_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def clean_weekly_close(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One closing price per (ticker, week) straight from the raw bars, labelled by the week's Monday.
+
+    Equal to `timeseries.weekly_close(clean_price_bars(bars, instruments))`: the week's close is its
+    latest valid bar day, in that day's latest-received version (ties to the largest close). It is
+    one aggregation over (ticker, week) of the struct (bar_date, received_at, close), so the partial
+    step of every task already reduces daily bars and their re-sends to one row per week before
+    the shuffle, and the instrument lookup joins weekly rows only.
+    Columns: ticker, underlying, kind, date, price_usd.
+    """
+    valid = bar_fields(bars).where(F.col("bar_date").isNotNull() & F.col("close").isNotNull())
+    weeks = valid.groupBy("ticker", monday_of("bar_date").alias("date")).agg(
+        F.max(F.struct("bar_date", "received_at", "close")).getField("close").alias("close")
+    )
+    return weeks.join(_known_tickers(instruments), "ticker", "inner").select(
+        "ticker",
+        "underlying",
+        "kind",
+        "date",
+        F.try_divide(F.col("close"), F.col("price_divisor").cast("double")).alias("price_usd"),
+    )
+
+
 def price_bar_rejects(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every raw bar the clean ingest drops, as often as it occurs, with the first failing reason.
 

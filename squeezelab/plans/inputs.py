@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squeezelab.operators import ingest, marts, timeseries
+from squeezelab.operators import ingest, marts
 from squeezelab.sources.tables import read_raw
 
 
@@ -46,7 +46,10 @@ class RawInputs:
 
     # facts
     def weekly(self) -> DataFrame:
-        return self._get("weekly", lambda: timeseries.weekly_close(self.clean_bars()))
+        """Weekly closes aggregated from the raw bars in one step (not through the daily clean bars)."""
+        return self._get(
+            "weekly", lambda: ingest.clean_weekly_close(self.raw("price_bars"), self.raw("instruments"))
+        )
 
     def facts(self) -> DataFrame:
         """fact_commodities rows plus the contract `kind`, used to find continuous series."""

@@ -150,7 +150,7 @@ def report_payload(
     matrix = rows.agg(F.array_sort(F.collect_list(F.struct("inflation_category", "_r"))).alias("_rows")).select(
         F.struct(
             F.coalesce(
-                F.transform(F.element_at(F.col("_rows"), 1).getField("_r"), lambda x: x["commodity"]),
+                F.transform(F.try_element_at(F.col("_rows"), F.lit(1)).getField("_r"), lambda x: x["commodity"]),
                 F.array().cast("array<string>"),
             ).alias("x_labels"),
             F.coalesce(F.transform("_rows", lambda r: r["inflation_category"]), F.array().cast("array<string>")).alias("y_labels"),
