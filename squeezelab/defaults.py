@@ -34,6 +34,8 @@ HEADLINE_PRICES: tuple[tuple[str, str], ...] = (
 # The euro reference rate used as "the" exchange rate of the marts, and its plausible range.
 BASE_CURRENCY = "USD"
 FX_LABEL = "EUR/USD"
+# Currency the reference rates are quoted against (units of a currency per one of these).
+RATE_DENOMINATOR = "EUR"
 FX_PLAUSIBLE_RANGE = (0.85, 1.30)
 
 # The CPI category whose series feed the headline inflation cards.

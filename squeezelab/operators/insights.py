@@ -22,7 +22,9 @@ from squeezelab.defaults import (
     FX_LABEL,
     HEADLINE_CPI_CATEGORY,
     HEADLINE_PRICES,
+    MONTHS_PER_YEAR,
     OTHER_EXPOSURE,
+    RATE_DENOMINATOR,
     RISK_BANDS,
     SAMPLE_BRANDS,
 )
@@ -171,6 +173,51 @@ def commodity_cpi_correlation(pressure: DataFrame, min_months: int = 3) -> DataF
     return agg.select("idbank", "commodity", "n_months", F.when(ok, F.col("_r")).alias("correlation"))
 
 
+def fx_adjusted_pressure(
+    pressure: DataFrame,
+    series: DataFrame,
+    fx: DataFrame,
+    usd: str = BASE_CURRENCY,
+    denominator: str = RATE_DENOMINATOR,
+    months: int = MONTHS_PER_YEAR,
+) -> DataFrame:
+    """The squeeze score with the commodity YoY measured in each CPI series' own currency.
+
+    Commodity prices are quoted in USD, while a CPI series measures prices in its own currency, so
+    a dollar rally alone can look like cost pressure. The month's commodity price is converted with
+    the monthly mean reference rates: price_usd * (currency per EUR) / (USD per EUR), where a euro
+    series uses 1 for its own rate and a dollar series keeps the USD price. commodity_local_yoy_pct
+    is the % change of that local price against `months` rows earlier in the (series, commodity)
+    run of the pressure mart (rows, not calendar months, as everywhere). fx_adjusted_score = local
+    YoY - CPI YoY, each null counted as 0 like the squeeze score. A month without the needed
+    rates has a null local price.
+
+    The currency lookup joins on the series id and the rates on (currency, month), both small
+    dimension-sized sides; the window runs per (series, commodity), one short monthly run.
+    """
+    currencies = series.select("idbank", "currency")
+    rates = fx.select("currency", "date", F.col("fx_rate").alias("_local_per_unit"))
+    rows = pressure.join(currencies, "idbank", "inner").join(rates, ["currency", "date"], "left")
+    usd_price = F.col("commodity_price_usd")
+    local = (
+        F.when(F.col("currency") == F.lit(usd), usd_price)
+        .when(F.col("currency") == F.lit(denominator), F.try_divide(usd_price, F.col("fx_eur_usd")))
+        .otherwise(F.try_divide(usd_price * F.col("_local_per_unit"), F.col("fx_eur_usd")))
+    )
+    priced = rows.withColumn("commodity_price_local", local)
+    w = series_window(["idbank", "commodity"])
+    local_yoy = safe_pct(F.col("commodity_price_local"), F.lag("commodity_price_local", months).over(w))
+    out = priced.withColumn("commodity_local_yoy_pct", local_yoy)
+    adjusted = F.coalesce(F.col("commodity_local_yoy_pct"), F.lit(0.0)) - F.coalesce(
+        F.col("yoy_inflation_pct"), F.lit(0.0)
+    )
+    return out.select(
+        "date", "idbank", "inflation_category", "commodity", "currency", "commodity_price_usd",
+        "commodity_price_local", "commodity_local_yoy_pct", "yoy_inflation_pct", "cost_squeeze_score",
+        adjusted.alias("fx_adjusted_score"),
+    )
+
+
 # ------------------------------------------------------------------ top picks
 
 

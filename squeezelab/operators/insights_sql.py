@@ -256,3 +256,30 @@ SELECT 'cpi', idbank, max(date), count(*)::BIGINT FROM ({CLEAN_CPI_OBSERVATIONS_
 UNION ALL
 SELECT 'fx', currency, max(date), count(*)::BIGINT FROM ({CLEAN_FX_RATES_SQL}) GROUP BY currency
 """
+
+
+# Squeeze score with the commodity YoY in the CPI series' own currency (monthly mean reference rates).
+FX_ADJUSTED_PRESSURE_SQL = f"""
+WITH p AS ({CATEGORY_PRESSURE_SQL}),
+r AS (SELECT currency, date, fx_rate FROM ({FACT_FX_SQL})),
+l AS (
+    SELECT p.*, s.currency,
+           CASE WHEN s.currency = 'USD' THEN p.commodity_price_usd
+                WHEN s.currency = 'EUR' THEN p.commodity_price_usd / NULLIF(p.fx_eur_usd, 0)
+                ELSE p.commodity_price_usd * r.fx_rate / NULLIF(p.fx_eur_usd, 0) END AS commodity_price_local
+    FROM p
+    JOIN cpi_series s ON s.idbank = p.idbank
+    LEFT JOIN r ON r.currency = s.currency AND r.date = p.date
+),
+y AS (
+    SELECT l.*,
+           (commodity_price_local - lag(commodity_price_local, 12) OVER w)
+             / NULLIF(lag(commodity_price_local, 12) OVER w, 0) * 100 AS commodity_local_yoy_pct
+    FROM l
+    WINDOW w AS (PARTITION BY idbank, commodity ORDER BY date)
+)
+SELECT date, idbank, inflation_category, commodity, currency, commodity_price_usd, commodity_price_local,
+       commodity_local_yoy_pct, yoy_inflation_pct, cost_squeeze_score,
+       coalesce(commodity_local_yoy_pct, 0) - coalesce(yoy_inflation_pct, 0) AS fx_adjusted_score
+FROM y
+"""

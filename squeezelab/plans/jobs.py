@@ -200,6 +200,12 @@ def commodity_cpi_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.commodity_cpi_correlation(RawInputs(spark, raw_dir).pressure())
 
 
+def fx_adjusted_pressure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Squeeze score with the commodity YoY measured in each CPI series' own currency."""
+    raw = RawInputs(spark, raw_dir)
+    return insights.fx_adjusted_pressure(raw.pressure(), raw.raw("cpi_series"), raw.fx())
+
+
 def country_top_pressure(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per country, the pair with the highest latest score."""
     raw = RawInputs(spark, raw_dir)

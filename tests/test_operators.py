@@ -246,3 +246,36 @@ def test_momentum_leaders_rank_nulls_last(spark):
     )
     r = insights.momentum_leaders(m).collect()[0]
     assert (r.leader, r.leader_change_12w_pct, r.laggard, r.laggard_change_12w_pct) == ("b", 5.0, "c", -5.0)
+
+
+def test_fx_adjusted_pressure_converts_into_the_series_currency(spark):
+    # made-up series: one in euros, one in dollars, one in pounds whose February rate is missing
+    pressure = spark.createDataFrame(
+        [
+            (D(2024, 1, 1), s, "Cat", "Cocoa", 100.0, 1.0, 2.0, 0.0)
+            for s in ("E", "U", "G")
+        ] + [
+            (D(2024, 2, 1), s, "Cat", "Cocoa", 110.0, 1.1, 3.0, 0.0)
+            for s in ("E", "U", "G")
+        ] + [
+            (D(2024, 3, 1), s, "Cat", "Cocoa", 121.0, 1.1, 1.0, 0.0)
+            for s in ("E", "U", "G")
+        ],
+        "date date, idbank string, inflation_category string, commodity string, commodity_price_usd double, "
+        "fx_eur_usd double, yoy_inflation_pct double, cost_squeeze_score double",
+    )
+    series = spark.createDataFrame([("E", "EUR"), ("U", "USD"), ("G", "GBP")], "idbank string, currency string")
+    fx = spark.createDataFrame(
+        [("GBP", D(2024, 1, 1), 0.8), ("GBP", D(2024, 3, 1), 0.9), ("USD", D(2024, 1, 1), 1.0)],
+        "currency string, date date, fx_rate double",
+    )
+    out = insights.fx_adjusted_pressure(pressure, series, fx, months=1)
+    got = {(r.idbank, r.date.month): (r.commodity_price_local, r.commodity_local_yoy_pct, r.fx_adjusted_score) for r in out.collect()}
+    assert got[("U", 2)][0] == 110.0 and abs(got[("U", 2)][1] - 10.0) < 1e-9
+    # in euros the dollar rally cancels the price rise: 100/1.0 -> 110/1.1
+    assert abs(got[("E", 2)][0] - 100.0) < 1e-9 and abs(got[("E", 2)][1]) < 1e-9
+    assert abs(got[("E", 2)][2] - (0.0 - 3.0)) < 1e-9
+    # no pound rate in February: no local price, and March has no base to compare with
+    assert got[("G", 2)][0] is None and got[("G", 3)][1] is None
+    assert abs(got[("G", 1)][0] - 80.0) < 1e-9 and got[("G", 1)][1] is None
+    assert abs(got[("G", 3)][2] - (0.0 - 1.0)) < 1e-9
