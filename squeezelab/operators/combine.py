@@ -1,4 +1,4 @@
-"""Putting one-row results side by side without a join.
+"""Combining results: one-row results side by side without a join, and size-checked broadcasts.
 
 Headline panels, coverage figures and report sections are each a global aggregation of at most one
 row. `side_by_side` stacks such frames with a union (each frame brings its own columns, null in
@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squeezelab.workspace import work_dir
+
 
 def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
     """One row holding the columns of every frame; each frame must hold at most one row.
@@ -27,3 +29,17 @@ def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
         raise ValueError(f"column names repeat across frames: {names}")
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return stacked.agg(*[F.any_value(c, ignoreNulls=True).alias(c) for c in names])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """`df` marked for a broadcast join when it holds at most `max_rows` rows, else left unmarked.
+
+    For a join side whose size is bounded by catalogues (one row per commodity and month, say)
+    but that the planner cannot size before running, because it comes out of windows and
+    aggregations. The side is materialised once in the shared checkpoint folder, which also cuts
+    its lineage, and counted there; under the bound it is broadcast, so the large side of the join
+    is never shuffled for it, and above the bound Spark plans a shuffle join as usual.
+    """
+    work_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

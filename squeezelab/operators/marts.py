@@ -8,8 +8,10 @@
 Each builder is a pure DataFrame function. The three facts each use one window specification, so
 each is one exchange on the series key plus one sort. The pressure mart reduces commodity weeks to
 months (one row per underlying and month) before it joins, so its joins take the inflation fact on
-one side and month-grain frames on the other; those are broadcast by adaptive execution when their
-measured size is small and shuffle-joined otherwise.
+one side and month-grain frames on the other. The commodity months are materialised and counted
+first and broadcast under a row bound, so the inflation rows, which grow with the number of CPI
+series, are never shuffled for that join; the bridge and the FX months are small scans or
+aggregates that Spark sizes and broadcasts itself.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from squeezelab.defaults import (
     BASE_CURRENCY,
+    BROADCAST_MAX_ROWS,
     CONTINUOUS_KIND,
     EXPOSURE_RULES,
     MOMENTUM_HORIZONS,
@@ -31,6 +34,7 @@ from squeezelab.defaults import (
     WEEKS_PER_YEAR,
 )
 from squeezelab.functions import calendar_parts, safe_pct, squeeze_score
+from squeezelab.operators.combine import broadcast_if_small
 from squeezelab.operators.timeseries import (
     monthly_last,
     monthly_mean,
@@ -131,6 +135,7 @@ def category_pressure(
     links: DataFrame,
     instruments: DataFrame | None = None,
     currency: str = BASE_CURRENCY,
+    broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Monthly cost squeeze score per CPI series and linked commodity.
 
@@ -138,6 +143,9 @@ def category_pressure(
     vanish), keeps the pairs whose commodity month has a price, and picks up the base-currency FX
     month when there is one. cost_squeeze_score = commodity YoY - CPI YoY, each null counted as 0,
     so the first year of a commodity scores minus the CPI YoY.
+
+    The commodity months (one row per underlying and month) are broadcast when they hold at most
+    `broadcast_rows` rows, checked on the materialised rows.
     """
     months = commodity_months(facts, instruments).where(F.col("price_usd").isNotNull()).select(
         F.col("underlying").alias("commodity"),
@@ -145,6 +153,7 @@ def category_pressure(
         F.col("price_usd").alias("commodity_price_usd"),
         F.col("yoy_change_pct").alias("commodity_yoy_pct"),
     )
+    months = broadcast_if_small(months, broadcast_rows)
     pairs = links.select(
         F.col("category").alias("inflation_category"), F.col("underlying").alias("commodity")
     ).distinct()
