@@ -8,7 +8,9 @@ Scale notes. Parsing is a narrow projection of the scan. "Latest version wins" i
 per key whose partial (map-side) step already collapses repeated rows and re-sends, so a key with
 many copies never sends them all through the shuffle. Lookups (instruments, CPI catalogue) are
 joined after that aggregation, on the reduced rows; Spark broadcasts them only when their measured
-size is under the broadcast threshold and otherwise uses a shuffle join.
+size is under the broadcast threshold and otherwise uses a shuffle join. The reject lists keep every
+raw row, so they never join raw rows with a catalogue: the orphan keys are found on the distinct
+keys and the catalogue, and that small set is broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squeezelab.defaults import MISSING_ORIGIN
+from squeezelab.defaults import BROADCAST_MAX_ROWS, MISSING_ORIGIN
 from squeezelab.functions import (
     first_token,
     monday_of,
@@ -25,6 +27,7 @@ from squeezelab.functions import (
     parse_number,
     parse_strict_date,
 )
+from squeezelab.operators.combine import broadcast_if_small
 from squeezelab.schemas import PRODUCT_DOC
 
 # ------------------------------------------------------------------ price bars
@@ -93,6 +96,19 @@ def clean_weekly_close(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def unknown_keys(rows: DataFrame, catalogue: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The `key` values of `rows` that `catalogue` lacks, flagged `_unknown`, ready to join back.
+
+    Found on reduced sides: the distinct keys of the rows (a partial aggregation on every task)
+    anti-joined with the catalogue's keys. Orphans are a small set, so it is broadcast after a size
+    check and the raw rows it flags are never shuffled, however hot one key is; a large set falls
+    back to a shuffle join.
+    """
+    seen = rows.select(key).distinct()
+    missing = seen.join(catalogue.select(key), key, "left_anti").withColumn("_unknown", F.lit(True))
+    return broadcast_if_small(missing, max_rows)
+
+
 def price_bar_rejects(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every raw bar the clean ingest drops, as often as it occurs, with the first failing reason.
 
@@ -100,15 +116,15 @@ def price_bar_rejects(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     'null_price' (close null or NaN). Superseded versions are not rejects.
     Columns: ticker, bar_time, close (null when it was NaN), received_at, reason.
     """
-    known = instruments.select("ticker").distinct().withColumn("_known", F.lit(True))
+    unknown = unknown_keys(bars, instruments, "ticker")
     reason = (
-        F.when(F.col("_known").isNull(), "unknown_ticker")
+        F.when(F.col("_unknown").isNotNull() | F.col("ticker").isNull(), "unknown_ticker")
         .when(F.col("bar_date").isNull(), "bad_time")
         .when(F.col("close").isNull(), "null_price")
     )
     return (
         bar_fields(bars)
-        .join(known, "ticker", "left")
+        .join(unknown, "ticker", "left")
         .select("ticker", "bar_time", "close", "received_at", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -197,15 +213,15 @@ def cpi_rejects(releases: DataFrame, series: DataFrame) -> DataFrame:
     reason: 'unlisted_series', else 'bad_period', else 'bad_value'. Superseded observations are
     not rejects. Columns: idbank, released_at, time_period, obs_value, reason.
     """
-    listed = series.select("idbank").distinct().withColumn("_listed", F.lit(True))
+    unlisted = unknown_keys(releases, series, "idbank")
     reason = (
-        F.when(F.col("_listed").isNull(), "unlisted_series")
+        F.when(F.col("_unknown").isNotNull() | F.col("idbank").isNull(), "unlisted_series")
         .when(F.col("date").isNull(), "bad_period")
         .when(~F.col("value_ok"), "bad_value")
     )
     return (
         cpi_observation_fields(releases)
-        .join(listed, "idbank", "left")
+        .join(unlisted, "idbank", "left")
         .select("idbank", "released_at", "time_period", "obs_value", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

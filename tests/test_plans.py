@@ -101,3 +101,14 @@ def test_pressure_does_not_depend_on_partitioning(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(got, expected, rel=1e-12, abs_tol=1e-9)
+
+
+def test_reject_lists_never_shuffle_the_raw_rows(spark, small_dir):
+    raw = RawInputs(spark, small_dir)
+    for rejects in (
+        ingest.price_bar_rejects(raw.raw("price_bars"), raw.raw("instruments")),
+        ingest.cpi_rejects(raw.raw("cpi_releases"), raw.raw("cpi_series")),
+    ):
+        plan = _plan(rejects, "simple")
+        # the orphan keys were found on reduced sides and broadcast; raw rows only stream past them
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan, plan
