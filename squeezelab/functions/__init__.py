@@ -10,6 +10,7 @@ from squeezelab.functions.core import (
     direction,
     first_token,
     format_day,
+    format_period,
     month_start,
     monday_of,
     nan_to_null,
@@ -28,6 +29,7 @@ __all__ = [
     "direction",
     "first_token",
     "format_day",
+    "format_period",
     "month_start",
     "monday_of",
     "nan_to_null",

@@ -46,6 +46,23 @@ def format_day(d: ColumnOrName) -> Column:
     return F.date_format(_col(d), "yyyy-MM-dd")
 
 
+def format_period(d: ColumnOrName, grain: str = "day") -> Column:
+    """Text label of a DATE or TIMESTAMP at a grain: 'day' (yyyy-MM-dd), 'month' (yyyy-MM) or
+    'instant' (ISO-8601 UTC time ending in Z).
+
+    An instant is shifted from the session time zone to UTC before it is formatted, so its label
+    is the same in any session time zone.
+    """
+    c = _col(d)
+    if grain == "day":
+        return F.date_format(c, "yyyy-MM-dd")
+    if grain == "month":
+        return F.date_format(c, "yyyy-MM")
+    if grain == "instant":
+        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    raise ValueError(f"unknown grain {grain!r}: use 'day', 'month' or 'instant'")
+
+
 def calendar_parts(d: ColumnOrName) -> list[Column]:
     """year, month, quarter (BIGINT) and the full English month name of a DATE."""
     c = _col(d)

@@ -28,7 +28,7 @@ from squeezelab.defaults import (
     RISK_BANDS,
     SAMPLE_BRANDS,
 )
-from squeezelab.functions import direction, risk_level, round_half_even, safe_pct
+from squeezelab.functions import direction, format_period, risk_level, round_half_even, safe_pct
 from squeezelab.operators.combine import side_by_side
 from squeezelab.operators.marts import continuous_series
 from squeezelab.operators.timeseries import latest_non_null, latest_row, series_window
@@ -114,7 +114,7 @@ def squeeze_matrix_latest(latest: DataFrame) -> DataFrame:
 def yoy_heatmap(facts: DataFrame) -> DataFrame:
     """Non-null weekly YoY per underlying and calendar month ('yyyy-MM'): sum, mean and count."""
     rows = facts.where(F.col("yoy_change_pct").isNotNull())
-    return rows.groupBy("underlying", F.date_format("date", "yyyy-MM").alias("month")).agg(
+    return rows.groupBy("underlying", format_period("date", "month").alias("month")).agg(
         F.sum("yoy_change_pct").alias("yoy_sum"),
         F.avg("yoy_change_pct").alias("yoy_mean"),
         F.count("yoy_change_pct").alias("yoy_count"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squeezelab.defaults import BASE_CURRENCY
+from squeezelab.functions import format_period
 from squeezelab.operators import insights
 from squeezelab.operators.combine import side_by_side
 from squeezelab.operators.marts import continuous_series
@@ -106,7 +107,7 @@ def report_payload(
     coverage = insights.source_coverage(facts, inflation, fx, currency)
     metadata = coverage.select(
         F.struct(
-            F.date_format(generated, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("last_updated"),
+            format_period(generated, "instant").alias("last_updated"),
             F.struct(
                 F.date_format("commodities_as_of", "yyyy-MM-dd").alias("commodities_as_of"),
                 F.date_format("inflation_as_of", "yyyy-MM-dd").alias("inflation_as_of"),

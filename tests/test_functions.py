@@ -11,6 +11,7 @@ from squeezelab.functions import (
     calendar_parts,
     direction,
     first_token,
+    format_period,
     monday_of,
     month_start,
     nan_to_null,
@@ -89,3 +90,17 @@ def test_exposure_keywords(spark):
     df = spark.createDataFrame([(c,) for c in cats], "category string")
     got = [r[0] for r in df.select(classify_exposure("category")).collect()]
     assert got == ["Cocoa", "Coffee", "Other", "Other", "Wheat", "Other", "Wheat", "Wheat"]
+
+
+def test_format_period_labels_instants_in_utc_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            format_period(F.timestamp_seconds(F.lit(86399)), "instant").alias("i"),
+            format_period(F.lit("2024-03-09").cast("date"), "day").alias("d"),
+            format_period(F.lit("2024-03-09").cast("date"), "month").alias("m"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.i, row.d, row.m) == ("1970-01-01T23:59:59Z", "2024-03-09", "2024-03")
