@@ -1,4 +1,4 @@
-"""Properties on generated inputs: the weekly close against a brute-force rebuild, scale invariance.
+"""Properties: the weekly close against a brute-force rebuild, scale and time-zone invariance.
 
 Bars are generated with the feed's odd rows: repeats, corrections, equal arrival times, null and
 NaN closes, impossible days and tickers missing from the catalogue. All rows are made up.
@@ -13,8 +13,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows, spark_rows
 from squeezelab import schemas
 from squeezelab.operators import ingest, marts
+from squeezelab.plans.inputs import RawInputs
 
 INSTRUMENTS = [
     ("AA=F", "Cocoa", "continuous", None, "NYB", "America/New_York", 1, dt.date(2019, 1, 1), None),
@@ -90,3 +92,20 @@ def test_percent_changes_do_not_depend_on_the_price_scale(spark, prices, factor)
             x, y = r[c], b[d][c]
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (d, c)
         assert math.isclose(r.rolling_13w_avg, b[d]._mean, rel_tol=1e-9)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    def build():
+        raw = RawInputs(spark, odd_dir)
+        rejects = ingest.price_bar_rejects(raw.raw("price_bars"), raw.raw("instruments")).drop("received_at")
+        return [spark_rows(raw.pressure()), spark_rows(raw.clean_bars()), spark_rows(rejects)]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    expected = build()
+    try:
+        for zone in ("Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            for got, want in zip(build(), expected):
+                assert_same_rows(got, want, rel=1e-12, abs_tol=1e-9)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
