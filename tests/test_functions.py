@@ -24,6 +24,7 @@ from squeezelab.functions import (
     squeeze_score,
 )
 from squeezelab.operators.marts import classify_exposure
+from squeezelab.operators.timeseries import monthly_last
 
 
 def test_safe_pct_zero_and_null_base(spark):
@@ -104,3 +105,30 @@ def test_format_period_labels_instants_in_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row.i, row.d, row.m) == ("1970-01-01T23:59:59Z", "2024-03-09", "2024-03")
+
+
+def test_known_answers(spark):
+    """Hand-checked dashboard figures: momentum, FX change, YoY, squeeze score, month of a week."""
+    row = spark.range(1).select(
+        safe_pct(F.lit(3827.0), F.lit(3349.0)).alias("m4"),
+        safe_pct(F.lit(3827.0), F.lit(2798.0)).alias("m12"),
+        round_half_even(safe_pct(F.lit(3827.0), F.lit(3349.0)), 1).alias("m4_shown"),
+        round_half_even(safe_pct(F.lit(3827.0), F.lit(2798.0)), 1).alias("m12_shown"),
+        safe_pct(F.lit(1.17227), F.lit(1.182395)).alias("fx3"),
+        safe_pct(F.lit(5871.0), F.lit(11238.0)).alias("yoy"),
+        squeeze_score(F.lit(12.129293782142703), F.lit(1.9445529090198987)).alias("score"),
+    ).first()
+    assert math.isclose(row.m4, 14.272917288742908, rel_tol=1e-12)
+    assert math.isclose(row.m12, 36.77626876340243, rel_tol=1e-12)
+    assert (row.m4_shown, row.m12_shown) == (14.3, 36.8)
+    assert math.isclose(row.fx3, -0.8563128227030866, rel_tol=1e-12)
+    assert math.isclose(row.yoy, -47.757608115323016, rel_tol=1e-12)
+    assert math.isclose(row.score, 10.184740873122804, rel_tol=1e-12)
+
+    weeks = spark.createDataFrame(
+        [("CC=F", dt.date(2026, 3, 23), 3200.0), ("CC=F", dt.date(2026, 3, 30), 3245.0), ("CC=F", dt.date(2026, 4, 6), 3300.0)],
+        "ticker string, date date, price_usd double",
+    )
+    months = {r.date: r.price_usd for r in monthly_last(weeks, ["price_usd"], ["ticker"]).collect()}
+    # the week of Monday 30 March ends in April but belongs to March
+    assert months == {dt.date(2026, 3, 1): 3245.0, dt.date(2026, 4, 1): 3300.0}
