@@ -495,6 +495,30 @@ def series_arrays(df: DataFrame, keys: Sequence[str], values: Sequence[str], nam
     )
 
 
+def rebased_index(series: DataFrame, keys: Sequence[str], value: str = "price_usd", base_month: str | None = None) -> DataFrame:
+    """Each series rebased to 100 at its base month: value / base value * 100 (`index_100`).
+
+    Price levels of different commodities carry different units (per tonne, per pound, per
+    bushel), so only rebased series can share one chart. The base is the series' first row with a
+    value, or its row of the month `base_month` ('yyyy-MM') when given; the index is null without a
+    base or with a zero base. One window per series, over its whole (short, monthly) run.
+    """
+    whole = Window.partitionBy(*keys)
+    has_value = F.col(value).isNotNull()
+    if base_month is None:
+        base = F.min_by(F.col(value), F.when(has_value, F.col("date"))).over(whole)
+    else:
+        in_base = has_value & (format_period("date", "month") == F.lit(base_month))
+        base = F.max(F.when(in_base, F.col(value))).over(whole)
+    return series.withColumn("index_100", F.try_divide(F.col(value), base) * F.lit(100.0))
+
+
+def rebased_price_index(monthly_valid: DataFrame, instruments: DataFrame | None = None, base_month: str | None = None) -> DataFrame:
+    """Monthly continuous price series per underlying rebased to 100 at their first (or a given) month."""
+    rows = continuous_series(monthly_valid, instruments).select("underlying", "date", "price_usd")
+    return rebased_index(rows, ["underlying"], "price_usd", base_month)
+
+
 def price_series_arrays(monthly_valid: DataFrame, instruments: DataFrame | None = None) -> DataFrame:
     """Monthly continuous price series per underlying as date-ordered `dates` / `prices` arrays."""
     rows = continuous_series(monthly_valid, instruments)

@@ -283,3 +283,17 @@ SELECT date, idbank, inflation_category, commodity, currency, commodity_price_us
        coalesce(commodity_local_yoy_pct, 0) - coalesce(yoy_inflation_pct, 0) AS fx_adjusted_score
 FROM y
 """
+
+
+# Monthly continuous price series per underlying, rebased to 100 at each series' first month.
+REBASED_PRICE_INDEX_SQL = f"""
+WITH m AS (
+    SELECT underlying, date_trunc('month', date)::DATE AS date, arg_max(price_usd, date) AS price_usd
+    FROM ({FACT_COMMODITIES_WITH_KIND_SQL})
+    WHERE kind = 'continuous' AND price_usd IS NOT NULL
+    GROUP BY ticker, underlying, 2
+)
+SELECT underlying, date, price_usd,
+       price_usd / NULLIF(first_value(price_usd) OVER (PARTITION BY underlying ORDER BY date), 0) * 100 AS index_100
+FROM m
+"""

@@ -253,6 +253,13 @@ def price_series_arrays(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.price_series_arrays(monthly)
 
 
+def rebased_price_index(spark: SparkSession, raw_dir: str, base_month: str | None = None) -> DataFrame:
+    """Monthly continuous price series per underlying rebased to 100, comparable across units."""
+    facts = RawInputs(spark, raw_dir).facts()
+    monthly = timeseries.monthly_last_valid(facts, "price_usd", ["ticker", "underlying", "kind"])
+    return insights.rebased_price_index(monthly, base_month=base_month)
+
+
 def fx_context(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per currency, latest monthly rate and its 3-month change."""
     return insights.fx_context(RawInputs(spark, raw_dir).fx())

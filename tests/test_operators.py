@@ -279,3 +279,15 @@ def test_fx_adjusted_pressure_converts_into_the_series_currency(spark):
     assert got[("G", 2)][0] is None and got[("G", 3)][1] is None
     assert abs(got[("G", 1)][0] - 80.0) < 1e-9 and got[("G", 1)][1] is None
     assert abs(got[("G", 3)][2] - (0.0 - 1.0)) < 1e-9
+
+
+def test_rebased_index_first_month_given_month_and_zero_base(spark):
+    # made-up monthly prices; series z starts at zero, so it has no usable base
+    rows = [("c", D(2024, 1, 1), 50.0), ("c", D(2024, 2, 1), 75.0), ("c", D(2024, 3, 1), 100.0),
+            ("z", D(2024, 1, 1), 0.0), ("z", D(2024, 2, 1), 4.0)]
+    df = spark.createDataFrame(rows, "underlying string, date date, price_usd double")
+    first = {(r.underlying, r.date.month): r.index_100 for r in insights.rebased_index(df, ["underlying"]).collect()}
+    assert first[("c", 1)] == 100.0 and first[("c", 2)] == 150.0 and first[("c", 3)] == 200.0
+    assert first[("z", 1)] is None and first[("z", 2)] is None
+    given = {(r.underlying, r.date.month): r.index_100 for r in insights.rebased_index(df, ["underlying"], base_month="2024-03").collect()}
+    assert given[("c", 1)] == 50.0 and given[("c", 3)] == 100.0 and given[("z", 2)] is None
