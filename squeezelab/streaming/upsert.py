@@ -2,14 +2,15 @@
 
 The job cuts the raw table into consecutive windows of its arrival column (`received_at` for
 bars, `released_at` for CPI releases). Windows are `[k * every, (k + 1) * every)` in microseconds
-since the Unix epoch, so their bounds never depend on a time zone. Parquet min/max statistics let
-each window's scan skip the row groups of other windows, since the feeds are stored in arrival
-order.
+since the Unix epoch, so their bounds never depend on a time zone. The raw rows are scanned and
+parsed once per run, however many windows they span.
 
 The target table is stored as month parts (month of the row's date, which is part of its key).
-One planning job lists, for every pending window, the months its valid rows fall in; it returns
-one small row per (window, month), never the rows themselves. Then, window after window, the job
-merges the window's valid rows with the current rows of just those months (latest version per key
+A staging step parses and validates the pending raw rows once and writes them, narrow, as a table
+partitioned by arrival window under `_staging/` in the table folder (underscore folders are
+invisible to readers of the table); a small job then lists the (window, month) pairs it holds.
+Window after window, the job reads just that window's staging partition (partition pruning, so no
+raw rescan), merges it with the current rows of the months it touches (latest version per key
 wins) and writes them as a new version folder `v-<n>/month_key=<yyyy-MM>`. Only then does it write
 a commit record (window end and the months written). The current table is, for every month, its
 folder from the last commit that wrote it.
@@ -17,18 +18,20 @@ folder from the last commit that wrote it.
 A restart reads the commit records and goes on with the rows that arrived at or after the last
 committed window end. A stop before the commit record just recomputes that window into the same
 version folder, so no window is lost or applied twice, and the merge itself is idempotent (a row
-applied twice gives the same winner). The source is read as the files listed when its DataFrame
-was made, so the planning job and the window jobs see the same rows.
-
-Each window costs the rows of the months it touches, not the whole table: new bars land in the
-latest months, and late bars or revisions add only the few older months they belong to. Windows
-without any valid row write nothing. Superseded month folders stay on disk; removing them is left
-to the table's owner.
+applied twice gives the same winner). A restart stages the rows after the last committed window
+afresh, so an interrupted run's staging folder is never read again; staging folders are left for
+the table's owner to remove, like superseded month folders.
+
+Each window costs its own staged rows plus the rows of the months it touches, not the whole table:
+new bars land in the latest months, and late bars or revisions add only the few older months they
+belong to. Windows without any valid row write nothing. Superseded month folders stay on disk;
+removing them is left to the table's owner.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -46,6 +49,7 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 PART = "month_key"
+WINDOW = "arrival_window"
 
 
 def _version_path(table_dir: str, seq: int) -> str:
@@ -158,17 +162,22 @@ def upsert_in_windows(
     pending = source.where(F.col(arrival).isNotNull())
     if log:
         pending = pending.where(F.col(arrival) >= _instant(int(log[-1]["window_end_us"])))
+    staging = f"{table_dir}/_staging/run-{uuid.uuid4().hex}"
+    prepare(pending).withColumn(WINDOW, _window_number(arrival, step)).withColumn(PART, month).write.partitionBy(
+        WINDOW
+    ).parquet(staging)
+    staged = spark.read.schema(
+        T.StructType([*schema.fields, T.StructField(PART, T.StringType()), T.StructField(WINDOW, T.LongType())])
+    ).parquet(staging)
     plan: dict[int, list[str]] = {}
-    cells = prepare(pending).select(_window_number(arrival, step).alias("w"), month.alias("m")).distinct()
-    for r in cells.collect():
-        plan.setdefault(int(r["w"]), []).append(r["m"])
+    for r in staged.select(WINDOW, PART).distinct().collect():
+        plan.setdefault(int(r[WINDOW]), []).append(r[PART])
 
     for applied, k in enumerate(sorted(plan)):
         if max_windows is not None and applied >= max_windows:
             break
-        start, end = k * step, (k + 1) * step
         touched = sorted(plan[k])
-        rows = prepare(source.where((F.col(arrival) >= _instant(start)) & (F.col(arrival) < _instant(end))))
+        rows = staged.where(F.col(WINDOW) == F.lit(k)).select(*schema.names)
         old = [_month_path(table_dir, manifest[m], m) for m in touched if m in manifest]
         if old:
             rows = rows.unionByName(spark.read.schema(schema).parquet(*old))
@@ -177,7 +186,7 @@ def upsert_in_windows(
         out.select(*schema.names).withColumn(PART, month).write.partitionBy(PART).mode("overwrite").parquet(
             _version_path(table_dir, seq + 1)
         )
-        _write_commit(spark, table_dir, seq + 1, end, touched)
+        _write_commit(spark, table_dir, seq + 1, (k + 1) * step, touched)
         seq += 1
         manifest.update({m: seq for m in touched})
     return read_current(spark, table_dir, schema)
