@@ -9,6 +9,7 @@ from squeezelab.defaults import BASE_CURRENCY, MONTHS_PER_YEAR
 from squeezelab.operators import quality
 from squeezelab.plans.inputs import RawInputs
 from squeezelab.plans.refresh import SORT_ORDER, refresh_tables
+from squeezelab.plans.refresh import refresh_marts as refresh_all
 from squeezelab.plans.report import REQUIRED_REPORT_KEYS, report_json, report_payload
 from squeezelab.plans.report import report_summary as summary_of
 from squeezelab.schemas import CLEAN_TABLES, MART_TABLES
@@ -116,9 +117,7 @@ def check_report_contract(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full refresh of the seven tables into a fresh run folder; (table_name, row_count) per table."""
-    from squeezelab.plans.refresh import refresh_marts as refresh
-
-    return refresh(spark, raw_dir)
+    return refresh_all(spark, raw_dir)
 
 
 __all__ = [
