@@ -33,6 +33,22 @@ def rolling_mean(value: str, rows: int, keys: Sequence[str], order: str = "date"
     return F.avg(value).over(series_window(keys, order).rowsBetween(-(rows - 1), 0))
 
 
+def history_window(
+    df: DataFrame, as_of: str, days: int | None = None, start: str | None = None, date: str = "date"
+) -> DataFrame:
+    """Rows whose `date` lies in the history window ending at `as_of` (a 'yyyy-MM-dd' day).
+
+    The window starts `days` days before `as_of` (prices and rates: the trailing three years) or at
+    the fixed day `start` (CPI: from a first month); both bounds are inclusive. A plain filter on
+    the date column, so it reaches the Parquet scan when the column is stored.
+    """
+    if (days is None) == (start is None):
+        raise ValueError("give exactly one of `days` or `start`")
+    end = F.lit(as_of).cast("date")
+    begin = F.date_sub(end, days) if days is not None else F.lit(start).cast("date")
+    return df.where(F.col(date).between(begin, end))
+
+
 def weekly_close(clean_bars: DataFrame) -> DataFrame:
     """One closing price per contract and week, labelled by the week's Monday.
 

@@ -8,7 +8,6 @@ lineage. Read-only report jobs return their lazy plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from squeezelab import defaults
 from squeezelab.operators import ingest, insights, marts, timeseries
@@ -82,9 +81,7 @@ def weekly_close(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def history_window(spark: SparkSession, raw_dir: str, as_of: str = defaults.DEFAULT_AS_OF, days: int = defaults.HISTORY_DAYS) -> DataFrame:
     """Clean bars of the trailing `days` days up to `as_of`, both bounds inclusive."""
-    end = F.lit(as_of).cast("date")
-    bars = RawInputs(spark, raw_dir).clean_bars()
-    return bars.where(F.col("bar_date").between(F.date_sub(end, days), end))
+    return timeseries.history_window(RawInputs(spark, raw_dir).clean_bars(), as_of, days=days, date="bar_date")
 
 
 def monthly_last_price(spark: SparkSession, raw_dir: str) -> DataFrame:

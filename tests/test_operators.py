@@ -291,3 +291,11 @@ def test_rebased_index_first_month_given_month_and_zero_base(spark):
     assert first[("z", 1)] is None and first[("z", 2)] is None
     given = {(r.underlying, r.date.month): r.index_100 for r in insights.rebased_index(df, ["underlying"], base_month="2024-03").collect()}
     assert given[("c", 1)] == 50.0 and given[("c", 3)] == 100.0 and given[("z", 2)] is None
+
+
+def test_history_window_trailing_days_or_fixed_start(spark):
+    df = spark.createDataFrame([(D(2023, 6, 30),), (D(2023, 7, 1),), (D(2026, 6, 30),), (D(2026, 7, 1),)], "date date")
+    trailing = [r.date for r in timeseries.history_window(df, "2026-06-30", days=1095).orderBy("date").collect()]
+    assert trailing == [D(2023, 7, 1), D(2026, 6, 30)]
+    fixed = [r.date for r in timeseries.history_window(df, "2026-06-30", start="2020-01-01").orderBy("date").collect()]
+    assert fixed == [D(2023, 6, 30), D(2023, 7, 1), D(2026, 6, 30)]
