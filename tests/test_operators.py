@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from squeezelab import schemas
 from squeezelab.operators import ingest, insights, marts, timeseries
+from squeezelab.operators.combine import side_by_side
 
 D = dt.date
 TS = dt.datetime
@@ -299,3 +300,27 @@ def test_history_window_trailing_days_or_fixed_start(spark):
     assert trailing == [D(2023, 7, 1), D(2026, 6, 30)]
     fixed = [r.date for r in timeseries.history_window(df, "2026-06-30", start="2020-01-01").orderBy("date").collect()]
     assert fixed == [D(2023, 6, 30), D(2023, 7, 1), D(2026, 6, 30)]
+
+
+def test_side_by_side_keeps_one_row_and_nulls_for_empty_frames(spark):
+    a = spark.range(1).select(F.lit(1.5).alias("a"))
+    b = spark.range(1).select(F.create_map(F.lit("k"), F.lit(2)).alias("m"))
+    empty = spark.range(0).select(F.lit("x").alias("e"))
+    rows = side_by_side([a, b, empty]).collect()
+    assert len(rows) == 1 and rows[0].a == 1.5 and rows[0].m == {"k": 2} and rows[0].e is None
+    try:
+        side_by_side([a, a])
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("repeated column names must be refused")
+
+
+def test_complete_matrix_fills_missing_pairs_with_zero(spark):
+    cells = spark.createDataFrame(
+        [("Bread", "Wheat", 2.0), ("Meat", "Soy", None), ("Meat", "Wheat", -1.0)],
+        "inflation_category string, commodity string, v double",
+    )
+    got = {(r.inflation_category, r.commodity): r.v for r in insights.complete_matrix(cells, "v").collect()}
+    assert got == {("Bread", "Soy"): 0.0, ("Bread", "Wheat"): 2.0, ("Meat", "Soy"): 0.0, ("Meat", "Wheat"): -1.0}
+    assert insights.complete_matrix(cells.where(F.lit(False)), "v").count() == 0
