@@ -95,3 +95,18 @@ def test_refresh_without_catalogue_keeps_dim_product(spark, small_dir, tmp_path)
     assert "dim_product" not in third and len(third) == 6
     kept = read_table(spark, os.path.join(marts, "dim_product.parquet"))
     assert kept.count() == first["dim_product"]
+
+
+def test_upsert_recovers_from_a_stop_between_data_and_commit(spark, odd_dir, tmp_path):
+    bars, instruments = read_raw(spark, odd_dir, "price_bars"), read_raw(spark, odd_dir, "instruments")
+    target = str(tmp_path / "bars")
+    every = dt.timedelta(days=365)
+    upsert.upsert_price_bars(spark, bars, instruments, target, every, max_windows=2)
+    seq = upsert.last_commit(spark, target)[0]
+    # a crash after the next window wrote data but before its commit record: made-up junk rows
+    junk = ingest.clean_price_bars(bars, instruments).limit(5).withColumn("price_usd", F.lit(-1.0))
+    junk.withColumn("received_at", F.current_timestamp()).withColumn("close", F.lit(-1.0)).select(
+        "ticker", "bar_date", "received_at", "close", "underlying", "kind", "price_usd"
+    ).write.parquet(f"{target}/v-{seq + 1:06d}/month_key=2099-01")
+    final = upsert.upsert_price_bars(spark, bars, instruments, target, every)
+    _same(final, ingest.clean_price_bars(bars, instruments))
