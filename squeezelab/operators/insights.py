@@ -173,6 +173,52 @@ def commodity_cpi_correlation(pressure: DataFrame, min_months: int = 3) -> DataF
     return agg.select("idbank", "commodity", "n_months", F.when(ok, F.col("_r")).alias("correlation"))
 
 
+def pass_through_lag(pressure: DataFrame, max_lag: int = MONTHS_PER_YEAR, min_months: int = MONTHS_PER_YEAR) -> DataFrame:
+    """Per (idbank, commodity): the lag at which commodity YoY best tracks CPI YoY, and that correlation.
+
+    Costs reach shelf prices with a delay. For every lag k from 0 to `max_lag`, CPI YoY is paired
+    with the commodity YoY k rows earlier in the pair's monthly run of the pressure mart (rows, not
+    calendar months, as everywhere) and their Pearson correlation is taken over the rows where both
+    exist. A lag counts only with at least `min_months` such rows and neither side constant. The
+    best lag has the highest correlation, ties to the shorter lag; all three outputs are null when
+    no lag counts. n_months is the number of paired rows at the best lag.
+
+    One window per (idbank, commodity) builds the lagged columns and one aggregation on the same
+    key folds them, so the pair's short run is shuffled once.
+    """
+    lags = range(max_lag + 1)
+    y = F.col("yoy_inflation_pct")
+    w = series_window(["idbank", "commodity"])
+    shifted = pressure.select(
+        "idbank", "commodity", y.alias("_y"), *[F.lag("commodity_yoy_pct", k).over(w).alias(f"_x{k}") for k in lags]
+    )
+    aggs = []
+    for k in lags:
+        x = F.col(f"_x{k}")
+        both = x.isNotNull() & F.col("_y").isNotNull()
+        aggs += [
+            F.count(F.when(both, F.lit(1))).alias(f"_n{k}"),
+            F.corr(x, F.col("_y")).alias(f"_r{k}"),
+            F.stddev_pop(F.when(both, x)).alias(f"_sx{k}"),
+            F.stddev_pop(F.when(both, F.col("_y"))).alias(f"_sy{k}"),
+        ]
+    folded = shifted.groupBy("idbank", "commodity").agg(*aggs)
+
+    def candidate(k: int) -> Column:
+        ok = (F.col(f"_n{k}") >= min_months) & (F.col(f"_sx{k}") > 0) & (F.col(f"_sy{k}") > 0) & ~F.isnan(f"_r{k}")
+        return F.when(ok, F.struct(F.col(f"_r{k}").alias("r"), F.lit(-k).alias("neg_lag"), F.col(f"_n{k}").alias("n")))
+
+    valid = F.filter(F.array(*[candidate(k) for k in lags]), lambda c: c.isNotNull())
+    best = F.array_max(valid)
+    return folded.select(
+        "idbank",
+        "commodity",
+        (-best["neg_lag"]).cast("long").alias("best_lag_months"),
+        best["r"].alias("correlation"),
+        best["n"].alias("n_months"),
+    )
+
+
 def fx_adjusted_pressure(
     pressure: DataFrame,
     series: DataFrame,

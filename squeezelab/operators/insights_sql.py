@@ -297,3 +297,39 @@ SELECT underlying, date, price_usd,
        price_usd / NULLIF(first_value(price_usd) OVER (PARTITION BY underlying ORDER BY date), 0) * 100 AS index_100
 FROM m
 """
+
+
+# Best lag (0-12 pressure rows) of commodity YoY against CPI YoY per series and commodity.
+_LAGS = range(13)
+PASS_THROUGH_LAG_SQL = f"""
+WITH p AS ({CATEGORY_PRESSURE_SQL}),
+s AS (
+    SELECT idbank, commodity, yoy_inflation_pct AS y,
+           {", ".join(f"lag(commodity_yoy_pct, {k}) OVER w AS x{k}" for k in _LAGS)}
+    FROM p
+    WINDOW w AS (PARTITION BY idbank, commodity ORDER BY date)
+),
+l AS (
+    {" UNION ALL ".join(
+        f"SELECT idbank, commodity, {k} AS lag, "
+        f"count(*) FILTER (WHERE x{k} IS NOT NULL AND y IS NOT NULL) AS n, corr(y, x{k}) AS r, "
+        f"stddev_pop(x{k}) FILTER (WHERE x{k} IS NOT NULL AND y IS NOT NULL) AS sx, "
+        f"stddev_pop(y) FILTER (WHERE x{k} IS NOT NULL AND y IS NOT NULL) AS sy "
+        f"FROM s GROUP BY idbank, commodity"
+        for k in _LAGS
+    )}
+),
+v AS (
+    SELECT idbank, commodity, lag, n,
+           CASE WHEN n >= 12 AND sx > 0 AND sy > 0 AND NOT isnan(r) THEN r END AS r
+    FROM l
+),
+b AS (
+    SELECT *, row_number() OVER (PARTITION BY idbank, commodity ORDER BY r DESC NULLS LAST, lag) AS rn FROM v
+)
+SELECT idbank, commodity,
+       CASE WHEN r IS NOT NULL THEN lag END::BIGINT AS best_lag_months,
+       r AS correlation,
+       CASE WHEN r IS NOT NULL THEN n END AS n_months
+FROM b WHERE rn = 1
+"""

@@ -196,6 +196,11 @@ def commodity_cpi_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.commodity_cpi_correlation(RawInputs(spark, raw_dir).pressure())
 
 
+def pass_through_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per series and linked commodity, the lag at which commodity YoY best tracks CPI YoY."""
+    return insights.pass_through_lag(RawInputs(spark, raw_dir).pressure())
+
+
 def fx_adjusted_pressure(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Squeeze score with the commodity YoY measured in each CPI series' own currency."""
     raw = RawInputs(spark, raw_dir)

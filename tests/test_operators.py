@@ -324,3 +324,15 @@ def test_complete_matrix_fills_missing_pairs_with_zero(spark):
     got = {(r.inflation_category, r.commodity): r.v for r in insights.complete_matrix(cells, "v").collect()}
     assert got == {("Bread", "Soy"): 0.0, ("Bread", "Wheat"): 2.0, ("Meat", "Soy"): 0.0, ("Meat", "Wheat"): -1.0}
     assert insights.complete_matrix(cells.where(F.lit(False)), "v").count() == 0
+
+
+def test_pass_through_lag_finds_the_delay(spark):
+    # made-up series: CPI YoY repeats the commodity YoY three months later; a short pair has too few rows
+    months = [D(2020 + i // 12, i % 12 + 1, 1) for i in range(30)]
+    cost = [float((i * 7) % 11 - 5) for i in range(30)]
+    rows = [("A", "Cocoa", m, cost[i], cost[i - 3] if i >= 3 else None) for i, m in enumerate(months)]
+    rows += [("B", "Cocoa", m, cost[i], cost[i]) for i, m in enumerate(months[:8])]
+    pressure = spark.createDataFrame(rows, "idbank string, commodity string, date date, commodity_yoy_pct double, yoy_inflation_pct double")
+    got = {r.idbank: r for r in insights.pass_through_lag(pressure).collect()}
+    assert got["A"].best_lag_months == 3 and abs(got["A"].correlation - 1.0) < 1e-9 and got["A"].n_months == 27
+    assert got["B"].best_lag_months is None and got["B"].correlation is None and got["B"].n_months is None
