@@ -115,3 +115,10 @@ def test_reject_lists_never_shuffle_the_raw_rows(spark, small_dir):
         plan = _plan(rejects, "simple")
         # the orphan keys were found on reduced sides and broadcast; raw rows only stream past them
         assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan, plan
+
+
+def test_pressure_mart_joins_are_broadcasts(spark, small_dir):
+    plan = _plan(RawInputs(spark, small_dir).pressure(), "simple")
+    # bridge, checked commodity months and FX months all join map-side; the CPI rows stay in place
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan, plan
+    assert plan.count("BroadcastHashJoin") >= 3, plan
