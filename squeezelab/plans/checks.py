@@ -87,7 +87,8 @@ def check_sorted_output(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _report_inputs(spark: SparkSession, raw_dir: str):
-    raw = RawInputs(spark, raw_dir)
+    # the report reads the weekly facts in many sections and in the pressure mart's size check
+    raw = RawInputs(spark, raw_dir, stored=("facts",))
     return raw.facts(), raw.inflation(), raw.pressure(), raw.fx(), raw.momentum(), raw.raw("instruments")
 
 

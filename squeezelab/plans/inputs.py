@@ -11,19 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squeezelab.operators import ingest, marts
 from squeezelab.sources.tables import read_raw
+from squeezelab.workspace import work_dir
 
 
 class RawInputs:
-    """Lazy, memoised plans over the raw tables of one folder."""
+    """Lazy, memoised plans over the raw tables of one folder.
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    Inputs named in `stored` (e.g. "facts") are materialised once in the shared checkpoint folder
+    when first used: a job that reads them in several separate Spark jobs (a size check, then the
+    main query) then computes them once instead of once per job.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, stored: tuple[str, ...] = ()):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.stored = stored
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._memo:
-            self._memo[name] = build()
+            df = build()
+            if name in self.stored:
+                work_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            self._memo[name] = df
         return self._memo[name]
 
     def raw(self, name: str) -> DataFrame:
