@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squeezelab.workspace import run_dir
+
 
 def write_table(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> DataFrame:
     """Overwrite the Parquet table at `path`, sorted by `order_by` if given, and return its scan.
@@ -25,10 +27,14 @@ def write_table(df: DataFrame, path: str, order_by: Sequence[str] | None = None)
 def write_if_rows(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> bool:
     """Overwrite `path` only when the new batch has rows; an empty batch keeps the old table.
 
-    The batch is checkpointed to the shared checkpoint folder first, so the emptiness test and
-    the write read the same materialised rows instead of running the plan twice.
+    The batch is first written once as Parquet to a fresh folder under the shared work folder
+    (`spark.checkpoint.dir`), so the plan runs once: the emptiness test reads a single row group
+    of that copy and the table is written from it.
     """
-    batch = df.checkpoint(eager=True)
+    spark = df.sparkSession
+    staged_path = run_dir(spark, "staged_batches")
+    df.write.parquet(staged_path)
+    batch = spark.read.schema(df.schema).parquet(staged_path)
     if batch.isEmpty():
         return False
     write_table(batch, path, order_by)
