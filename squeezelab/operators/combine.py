@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squeezelab.workspace import work_dir
+from squeezelab.sources.sinks import stage
 
 
 def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
@@ -36,10 +36,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     For a join side whose size is bounded by catalogues (one row per commodity and month, say)
     but that the planner cannot size before running, because it comes out of windows and
-    aggregations. The side is materialised once in the shared checkpoint folder, which also cuts
-    its lineage, and counted there; under the bound it is broadcast, so the large side of the join
-    is never shuffled for it, and above the bound Spark plans a shuffle join as usual.
+    aggregations. The side is written once to the shared work folder, which also cuts its lineage,
+    and counted there from the Parquet footers; under the bound it is broadcast, so the large side
+    of the join is never shuffled for it, and above the bound Spark plans a shuffle join as usual.
     """
-    work_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = stage(df)
     return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squeezelab.operators import ingest, marts
 from squeezelab.sources.tables import read_raw
-from squeezelab.workspace import work_dir
+from squeezelab.sources.sinks import stage
 
 
 class RawInputs:
     """Lazy, memoised plans over the raw tables of one folder.
 
-    Inputs named in `stored` (e.g. "facts") are materialised once in the shared checkpoint folder
+    Inputs named in `stored` (e.g. "facts") are written once as Parquet to the shared work folder
     when first used: a job that reads them in several separate Spark jobs (a size check, then the
     main query) then computes them once instead of once per job.
     """
@@ -32,8 +32,7 @@ class RawInputs:
         if name not in self._memo:
             df = build()
             if name in self.stored:
-                work_dir(self.spark)
-                df = df.checkpoint(eager=True)
+                df = stage(df)
             self._memo[name] = df
         return self._memo[name]
 

@@ -24,17 +24,25 @@ def write_table(df: DataFrame, path: str, order_by: Sequence[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """`df` written once as Parquet to a fresh folder under the shared work folder; returns its scan.
+
+    The lineage cut for a frame that several Spark jobs read: they all read the compressed,
+    columnar copy instead of running its plan again, and a lost executor re-reads files.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "staged")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_if_rows(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> bool:
     """Overwrite `path` only when the new batch has rows; an empty batch keeps the old table.
 
-    The batch is first written once as Parquet to a fresh folder under the shared work folder
-    (`spark.checkpoint.dir`), so the plan runs once: the emptiness test reads a single row group
-    of that copy and the table is written from it.
+    The batch is staged once (`stage`), so the plan runs once: the emptiness test reads a single
+    row group of that copy and the table is written from it.
     """
-    spark = df.sparkSession
-    staged_path = run_dir(spark, "staged_batches")
-    df.write.parquet(staged_path)
-    batch = spark.read.schema(df.schema).parquet(staged_path)
+    batch = stage(df)
     if batch.isEmpty():
         return False
     write_table(batch, path, order_by)
