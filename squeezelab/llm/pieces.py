@@ -118,7 +118,7 @@ def _filtered(parts: np.ndarray, bounds: np.ndarray, pieces: Pieces):
     part = np.searchsorted(bounds, start, side="right") - 1
     depth = start + length - bounds[part]
     to = start + length + part
-    order = np.argsort(depth * np.int64(len(parts) + len(bounds)) + to)
+    order = np.argsort(depth * np.int64(len(parts) + len(bounds)) + to, kind="stable")
     depth, to, piece = depth[order], to[order], piece[order]
     source = to - length[order]
     total = np.zeros(len(parts) + len(bounds) - 1)
@@ -132,10 +132,12 @@ def _filtered(parts: np.ndarray, bounds: np.ndarray, pieces: Pieces):
         value = total[source[a:b]] + pieces.weights[piece[a:b]]
         most = np.maximum.reduceat(value, heads)
         value = np.exp(value - np.repeat(most, sizes))
-        sums = np.add.reduceat(value, heads)
+        running = value
+        for k in range(1, int(sizes.max())):  # within each node alone: the same sums whatever else is in the batch
+            at = heads[sizes > k] + k
+            running[at] += running[at - 1]
+        sums = running[heads + sizes - 1]
         total[node[heads]] = most + np.log(sums)
-        running = np.cumsum(value)
-        running -= np.repeat(running[heads] - value[heads], sizes)
         running /= np.repeat(sums, sizes)
         running[heads + sizes - 1] = 2.0
         share[a:b] = running
