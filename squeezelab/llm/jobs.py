@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squeezelab.llm import decontaminate, langid, linededup, neardup, pieces, tokenstore
+from squeezelab.llm import decontaminate, langid, linededup, maintext, neardup, ngramlm, passages, pieces, tokenstore, vectordup
 from squeezelab.workspace import run_dir, table_path
 
 
@@ -81,3 +81,29 @@ def repeated_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     return linededup.drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def page_texts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Main text of every web page, by a model learned from the pages that mark theirs."""
+    pages = read(spark, raw_dir, "pages")
+    return maintext.extract_main_text(pages, maintext.fit_page_model(pages))
+
+
+def text_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How probable every document is under a word model learned from those outside the held-out fold."""
+    docs = read(spark, raw_dir, "documents").select("doc_id", "text")
+    teaching = docs.where(~in_fold(10))
+    model = ngramlm.fit_ngrams(teaching, F.crc32(F.col("doc_id").cast("string")) % 10 == 1)
+    scored = ngramlm.score_texts(docs, model)
+    return scored.select("doc_id", in_fold(10).alias("held_out"), *(c for c in scored.columns if c != "doc_id"))
+
+
+def similar_embeddings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Groups of vectors with equal labels and a cosine of 0.98 or more."""
+    return vectordup.similar_vectors(read(spark, raw_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words that stand in another place too, as counts and a digest."""
+    rest = passages.drop_repeated_passages(read(spark, raw_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

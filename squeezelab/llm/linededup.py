@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squeezelab.sources.sinks import stage
+
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -58,7 +60,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
         .where(F.char_length("key") >= min_chars)
         .select("doc_id", "text_hash", "pos", *_hash(F.col("key")))
     )
-    repeated = (
+    repeated = stage(  # written, so that Spark can split a line that very many documents hold
         lines.select("h1", "h2", "doc_id")
         .distinct()
         .groupBy("h1", "h2")

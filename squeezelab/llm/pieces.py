@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from squeezelab.llm.textarrays import byte_range_hashes, mix, portions, text_bytes
+from squeezelab.llm.textarrays import byte_range_hashes, mix, portions, range_positions, text_bytes
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Log-probability of a byte piece, for characters that the vocabulary lacks.
@@ -78,12 +78,6 @@ def load_pieces(path: str, flatness: float = 1.0) -> Pieces:
     return Pieces(data, bounds, by_length, weights, byte_ids)
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all ranges one after another."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def _edges(parts: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every piece that fits into the parts: first byte, length and id."""
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(parts))
@@ -103,7 +97,7 @@ def _edges(parts: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> tuple[np.nd
         spelled[at[size[at] == n]] = True
         found.append((at, np.full(len(at), n), ids[place]))
     lead = np.flatnonzero((size > 0) & ~spelled)
-    single = _ranges(lead, np.minimum(size[lead], left[lead]))
+    single = range_positions(lead, np.minimum(size[lead], left[lead]))
     found.append((single, np.ones(len(single), np.int64), pieces.byte_ids[parts[single]]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
@@ -168,7 +162,7 @@ def sample_segmentations(data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray
     kind[order] = np.cumsum(fresh) - 1
     model = order[fresh]
     lengths = ends[model] - starts[model]
-    parts = data[_ranges(starts[model], lengths)]
+    parts = data[range_positions(starts[model], lengths)]
     part_bounds = np.concatenate(([0], np.cumsum(lengths)))
     first, source, piece, share = _filtered(parts, part_bounds, pieces)
 
@@ -234,7 +228,7 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
                 j = max(i + 1, int(np.searchsorted(row, row[i] + (1 << 20), side="right")) - 1)
                 part, own_ids = batch.slice(i, j - i), ids[row[i] : row[j]]
                 lengths = np.diff(pieces.bounds)[own_ids]
-                data = pieces.data[_ranges(pieces.bounds[own_ids], lengths)]
+                data = pieces.data[range_positions(pieces.bounds[own_ids], lengths)]
                 ends = np.concatenate(([0], np.cumsum(lengths)))[row[i : j + 1] - row[i]]
                 filled = np.diff(ends) > 0
                 data = np.delete(data, ends[:-1][filled])

@@ -82,6 +82,12 @@ def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return out
 
 
+def range_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all ranges, one range after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the n+1 row bounds in them; null reads as empty."""
     column = column.fill_null("") if column.null_count else column

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from squeezelab.llm.pieces import _ranges
-from squeezelab.llm.textarrays import byte_range_hashes, portions, text_bytes
+from squeezelab.llm.textarrays import byte_range_hashes, portions, range_positions, text_bytes
 
 BLOCKS = "shard int, block int, bits int, doc_ids array<long>, doc_ends array<long>, payload binary"
 #: Distinct words whose ids a task remembers.
@@ -81,7 +80,7 @@ class WordEncoder:
         order = np.concatenate((np.flatnonzero(spaced), np.flatnonzero(~spaced)))
         n = int(spaced.sum())
         lengths = (ends - starts)[order]
-        joined = data[_ranges(starts[order[:n]], lengths[:n])].tobytes().decode()
+        joined = data[range_positions(starts[order[:n]], lengths[:n])].tobytes().decode()
         together = np.array(self._ids([joined])[0] if n else [], np.uint32)
         cuts = np.searchsorted(np.cumsum(self.lengths[together]), np.cumsum(lengths[:n])) + 1
         rest = self._ids([data[a:b].tobytes().decode() for a, b in zip(starts[order[n:]], ends[order[n:]])])
@@ -120,7 +119,7 @@ class WordEncoder:
             self._learn(data, hashes[m], starts[m], ends[m])
         place = np.array([self.known[h] for h in names])[kind]
         counts = self.bounds[place + 1] - self.bounds[place]
-        ids = self.ids[_ranges(self.bounds[place], counts)]
+        ids = self.ids[range_positions(self.bounds[place], counts)]
         return ids, np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, bounds)]
 
 
