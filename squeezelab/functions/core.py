@@ -78,8 +78,12 @@ def calendar_parts(d: ColumnOrName) -> list[Column]:
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """Text to DOUBLE; non-numeric text gives null, while the text 'NaN' stays NaN."""
-    return _col(text).try_cast("double")
+    """Decimal text to DOUBLE, and the text 'NaN' to NaN; any other text gives null.
+
+    A bare cast would also take type suffixes, hexadecimal numbers, infinities and other spellings of NaN.
+    """
+    c = F.btrim(_col(text).cast("string"))
+    return F.when(c.rlike(r"^(NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"), c.try_cast("double"))
 
 
 def nan_to_null(x: ColumnOrName) -> Column:

@@ -12,11 +12,12 @@ invisible to readers of the table); a small job then lists the (window, month) p
 Window after window, the job reads just that window's staging partition (partition pruning, so no
 raw rescan), merges it with the current rows of the months it touches (latest version per key
 wins) and writes them as a new version folder `v-<n>/month_key=<yyyy-MM>`. Only then does it write
-a commit record (window end and the months written). The current table is, for every month, its
+a commit record (the latest arrival it merged and the months written). The current table is, for every month, its
 folder from the last commit that wrote it.
 
-A restart reads the commit records and goes on with the rows that arrived at or after the last
-committed window end. A stop before the commit record just recomputes that window into the same
+The next run reads the commit records and goes on with the rows that arrived at or after the latest
+arrival merged so far, so rows that the feed adds to a window already begun are picked up, also those of
+that very instant. A stop before the commit record just recomputes that window into the same
 version folder, so no window is lost or applied twice, and the merge itself is idempotent (a row
 applied twice gives the same winner). A restart stages the rows after the last committed window
 afresh, so an interrupted run's staging folder is never read again; staging folders are left for
@@ -44,7 +45,7 @@ from squeezelab.operators.ingest import bar_fields, cpi_observation_fields
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
-        T.StructField("window_end", T.TimestampType(), False),
+        T.StructField("merged_until", T.TimestampType(), False),
         T.StructField("months", T.ArrayType(T.StringType()), True),
     ]
 )
@@ -67,8 +68,8 @@ def _commit_path(table_dir: str, seq: int) -> str:
 def commit_log(spark: SparkSession, table_dir: str) -> list:
     """All commit records of the table, oldest first (one small row per committed window).
 
-    Each record carries `seq`, `window_end`, `window_end_us` (the end in epoch microseconds) and
-    `months` (the months the window wrote).
+    Each record carries `seq`, `merged_until` (the latest arrival it merged), `merged_until_us` (the same
+    in epoch microseconds) and `months` (the months the window wrote).
     """
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(f"{table_dir}/_commits/commit-*")
@@ -76,14 +77,14 @@ def commit_log(spark: SparkSession, table_dir: str) -> list:
         if (err.getCondition() or "") == "PATH_NOT_FOUND":
             return []
         raise
-    rows = commits.select("*", F.unix_micros("window_end").alias("window_end_us")).collect()
+    rows = commits.select("*", F.unix_micros("merged_until").alias("merged_until_us")).collect()
     return sorted(rows, key=lambda r: r["seq"])
 
 
 def last_commit(spark: SparkSession, table_dir: str) -> tuple[int, dt.datetime] | None:
-    """(window number, window end) of the last committed window, or None for a new table."""
+    """(window number, latest arrival merged) of the last committed window, or None for a new table."""
     log = commit_log(spark, table_dir)
-    return (int(log[-1]["seq"]), log[-1]["window_end"]) if log else None
+    return (int(log[-1]["seq"]), log[-1]["merged_until"]) if log else None
 
 
 def _manifest(log) -> dict[str, int]:
@@ -121,10 +122,10 @@ def _window_number(arrival: str, step: int) -> Column:
     return ((us - F.pmod(us, F.lit(step))) / F.lit(step)).cast("long")
 
 
-def _write_commit(spark: SparkSession, table_dir: str, seq: int, end_us: int, months: Sequence[str]) -> None:
+def _write_commit(spark: SparkSession, table_dir: str, seq: int, until_us: int, months: Sequence[str]) -> None:
     record = spark.range(1).select(
         F.lit(seq).cast("long").alias("seq"),
-        _instant(end_us).alias("window_end"),
+        _instant(until_us).alias("merged_until"),
         F.array(*[F.lit(m) for m in months]).cast("array<string>").alias("months"),
     )
     record.write.mode("overwrite").json(_commit_path(table_dir, seq))
@@ -140,14 +141,12 @@ def upsert_in_windows(
     date_column: str,
     table_dir: str,
     every: dt.timedelta,
-    max_windows: int | None = None,
 ) -> DataFrame:
     """Merge `source` into the table at `table_dir` window by window of `arrival`; return the table.
 
     `prepare` turns raw rows into valid rows holding `keys` (which include `date_column`), the
     `version` columns (compared in order, largest wins; they include `arrival`) and payload
-    columns. `max_windows` stops after that many windows with rows, as a planned stop; calling
-    again resumes after the last committed window.
+    columns. Calling again merges what has arrived since, or what an interrupted run left.
     """
     step = _micros(every)
     log = commit_log(spark, table_dir)
@@ -161,7 +160,7 @@ def upsert_in_windows(
 
     pending = source.where(F.col(arrival).isNotNull())
     if log:
-        pending = pending.where(F.col(arrival) >= _instant(int(log[-1]["window_end_us"])))
+        pending = pending.where(F.col(arrival) >= _instant(int(log[-1]["merged_until_us"])))
     staging = f"{table_dir}/_staging/run-{uuid.uuid4().hex}"
     prepare(pending).withColumn(WINDOW, _window_number(arrival, step)).withColumn(PART, month).write.partitionBy(
         WINDOW
@@ -170,12 +169,12 @@ def upsert_in_windows(
         T.StructType([*schema.fields, T.StructField(PART, T.StringType()), T.StructField(WINDOW, T.LongType())])
     ).parquet(staging)
     plan: dict[int, list[str]] = {}
-    for r in staged.select(WINDOW, PART).distinct().collect():
+    until: dict[int, int] = {}
+    for r in staged.groupBy(WINDOW, PART).agg(F.max(F.unix_micros(arrival)).alias("last")).collect():
         plan.setdefault(int(r[WINDOW]), []).append(r[PART])
+        until[int(r[WINDOW])] = max(until.get(int(r[WINDOW]), r["last"]), r["last"])
 
-    for applied, k in enumerate(sorted(plan)):
-        if max_windows is not None and applied >= max_windows:
-            break
+    for k in sorted(plan):
         touched = sorted(plan[k])
         rows = staged.where(F.col(WINDOW) == F.lit(k)).select(*schema.names)
         old = [_month_path(table_dir, manifest[m], m) for m in touched if m in manifest]
@@ -186,7 +185,7 @@ def upsert_in_windows(
         out.select(*schema.names).withColumn(PART, month).write.partitionBy(PART).mode("overwrite").parquet(
             _version_path(table_dir, seq + 1)
         )
-        _write_commit(spark, table_dir, seq + 1, (k + 1) * step, touched)
+        _write_commit(spark, table_dir, seq + 1, until[k], touched)
         seq += 1
         manifest.update({m: seq for m in touched})
     return read_current(spark, table_dir, schema)
@@ -219,7 +218,6 @@ def upsert_price_bars(
     instruments: DataFrame,
     table_dir: str,
     every: dt.timedelta = dt.timedelta(days=91),
-    max_windows: int | None = None,
 ) -> DataFrame:
     """Merge raw bars into the clean bars table window by window of received_at.
 
@@ -229,7 +227,7 @@ def upsert_price_bars(
     """
     table = upsert_in_windows(
         spark, bars, "received_at", _bar_rows(instruments), ["ticker", "bar_date"], ["received_at", "close"],
-        "bar_date", table_dir, every, max_windows,
+        "bar_date", table_dir, every,
     )
     return table.select("ticker", "underlying", "kind", "bar_date", "price_usd")
 
@@ -255,7 +253,6 @@ def upsert_cpi_vintages(
     series: DataFrame,
     table_dir: str,
     every: dt.timedelta = dt.timedelta(days=366),
-    max_windows: int | None = None,
 ) -> DataFrame:
     """Apply CPI releases window by window of released_at, keeping the current value per series and month.
 
@@ -263,6 +260,6 @@ def upsert_cpi_vintages(
     """
     table = upsert_in_windows(
         spark, releases, "released_at", _cpi_rows(series), ["idbank", "date"], ["released_at", "cpi_index"],
-        "date", table_dir, every, max_windows,
+        "date", table_dir, every,
     )
     return table.select("idbank", "category", "date", "cpi_index")

@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from squeezelab.functions import core
 from squeezelab.functions import (
     calendar_parts,
     direction,
@@ -132,3 +133,10 @@ def test_known_answers(spark):
     months = {r.date: r.price_usd for r in monthly_last(weeks, ["price_usd"], ["ticker"]).collect()}
     # the week of Monday 30 March ends in April but belongs to March
     assert months == {dt.date(2026, 3, 1): 3245.0, dt.date(2026, 4, 1): 3300.0}
+
+
+def test_only_decimal_text_and_nan_are_numbers(spark):
+    texts = ["1.08", " -2 ", "3e2", ".5", "1.08d", "1.08F", "0x1p3", "inf", "Infinity", "nan", "n/a", "", None, "NaN"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(core.parse_number("t")).collect()]
+    assert got[:4] == [1.08, -2.0, 300.0, 0.5] and got[4:13] == [None] * 9 and got[13] != got[13]

@@ -20,31 +20,39 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_upsert_bars_resumes_without_loss_or_duplicates(spark, odd_dir, tmp_path):
+def _until(df, arrival, share):
+    """Rows up to an arrival inside a window, half of that very instant's rows among them."""
+    cut = df.agg(F.expr(f"percentile_approx({arrival}, {share})")).first()[0]
+    at_cut = (F.col(arrival) == F.lit(cut)) & (F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 0)
+    return df.where((F.col(arrival) < F.lit(cut)) | at_cut)
+
+
+def test_upsert_bars_takes_what_a_growing_feed_adds(spark, odd_dir, tmp_path):
     bars, instruments = read_raw(spark, odd_dir, "price_bars"), read_raw(spark, odd_dir, "instruments")
     target = str(tmp_path / "bars")
     every = dt.timedelta(days=365)
-    first = upsert.upsert_price_bars(spark, bars, instruments, target, every, max_windows=3)
-    assert upsert.last_commit(spark, target)[0] == 3
-    partial = first.count()
-    final = upsert.upsert_price_bars(spark, bars, instruments, target, every)
-    assert final.count() > partial
-    _same(final, ingest.clean_price_bars(bars, instruments))
-    # a rerun after everything is merged finds nothing new and keeps the same table
-    seq = upsert.last_commit(spark, target)[0]
-    again = upsert.upsert_price_bars(spark, bars, instruments, target, every)
-    assert upsert.last_commit(spark, target)[0] == seq
-    _same(again, final)
-
-
-def test_upsert_cpi_resumes(spark, odd_dir, tmp_path):
+    for share in (0.3, 0.5, 0.55):
+        part = _until(bars, "received_at", share)
+        _same(upsert.upsert_price_bars(spark, part, instruments, target, every), ingest.clean_price_bars(part, instruments))
+    # new and corrected bars arrive in the window merged last, at its latest instant and after it
+    last = upsert.last_commit(spark, target)[1]
+    some = ingest.clean_price_bars(part, instruments).select("ticker").distinct().limit(3)
+    more = bars.join(some, "ticker", "left_semi").where("close > 0").withColumn("close", F.col("close") * 2)
+    grown = part.unionByName(more.withColumn("received_at", F.lit(last))).unionByName(
+        more.limit(20).withColumn("received_at", F.lit(last) + F.expr("INTERVAL 1 DAY")).withColumn("close", F.col("close") * 3)
+    )
+    final = upsert.upsert_price_bars(spark, grown, instruments, target, every)
+    _same(final, ingest.clean_price_bars(grown, instruments))
+    _same(upsert.upsert_price_bars(spark, grown, instruments, target, every), final)
+
+
+def test_upsert_cpi_takes_what_a_growing_feed_adds(spark, odd_dir, tmp_path):
     releases, series = read_raw(spark, odd_dir, "cpi_releases"), read_raw(spark, odd_dir, "cpi_series")
     target = str(tmp_path / "cpi")
     every = dt.timedelta(days=365)
-    upsert.upsert_cpi_vintages(spark, releases, series, target, every, max_windows=2)
-    upsert.upsert_cpi_vintages(spark, releases, series, target, every, max_windows=1)
-    final = upsert.upsert_cpi_vintages(spark, releases, series, target, every)
-    _same(final, ingest.clean_cpi_observations(releases, series))
+    for share in (0.4, 0.6, 0.63, 1.0):
+        part = _until(releases, "released_at", share) if share < 1 else releases
+        _same(upsert.upsert_cpi_vintages(spark, part, series, target, every), ingest.clean_cpi_observations(part, series))
 
 
 def test_weekly_close_stream_restart_picks_up_late_rows(spark, small_dir, tmp_path):
@@ -101,7 +109,7 @@ def test_upsert_recovers_from_a_stop_between_data_and_commit(spark, odd_dir, tmp
     bars, instruments = read_raw(spark, odd_dir, "price_bars"), read_raw(spark, odd_dir, "instruments")
     target = str(tmp_path / "bars")
     every = dt.timedelta(days=365)
-    upsert.upsert_price_bars(spark, bars, instruments, target, every, max_windows=2)
+    upsert.upsert_price_bars(spark, _until(bars, "received_at", 0.4), instruments, target, every)
     seq = upsert.last_commit(spark, target)[0]
     # a crash after the next window wrote data but before its commit record: made-up junk rows
     junk = ingest.clean_price_bars(bars, instruments).limit(5).withColumn("price_usd", F.lit(-1.0))
