@@ -62,7 +62,3 @@ DEFAULT_COUNTRY_TAG = "en:france"
 DEFAULT_TOP_PRODUCTS = 250
 SAMPLE_BRANDS = 5
 MISSING_ORIGIN = "Unknown"
-
-# Largest catalogue-bounded join side (in rows) that is broadcast after its size is checked;
-# about 10 MB for narrow rows, Spark's own default broadcast threshold.
-BROADCAST_MAX_ROWS = 200_000

@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squeezelab.sources.sinks import stage
 
 
 def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
@@ -29,16 +28,3 @@ def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
         raise ValueError(f"column names repeat across frames: {names}")
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return stacked.agg(*[F.any_value(c, ignoreNulls=True).alias(c) for c in names])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """`df` marked for a broadcast join when it holds at most `max_rows` rows, else left unmarked.
-
-    For a join side whose size is bounded by catalogues (one row per commodity and month, say)
-    but that the planner cannot size before running, because it comes out of windows and
-    aggregations. The side is written once to the shared work folder, which also cuts its lineage,
-    and counted there from the Parquet footers; under the bound it is broadcast, so the large side
-    of the join is never shuffled for it, and above the bound Spark plans a shuffle join as usual.
-    """
-    stored = stage(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored

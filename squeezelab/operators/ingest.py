@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squeezelab.defaults import BROADCAST_MAX_ROWS, MISSING_ORIGIN
+from squeezelab.defaults import MISSING_ORIGIN
 from squeezelab.functions import (
     first_token,
     monday_of,
@@ -27,8 +27,8 @@ from squeezelab.functions import (
     parse_number,
     parse_strict_date,
 )
-from squeezelab.operators.combine import broadcast_if_small
 from squeezelab.schemas import PRODUCT_DOC
+from squeezelab.sources.sinks import stage
 
 # ------------------------------------------------------------------ price bars
 
@@ -96,17 +96,16 @@ def clean_weekly_close(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def unknown_keys(rows: DataFrame, catalogue: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def unknown_keys(rows: DataFrame, catalogue: DataFrame, key: str) -> DataFrame:
     """The `key` values of `rows` that `catalogue` lacks, flagged `_unknown`, ready to join back.
 
     Found on reduced sides: the distinct keys of the rows (a partial aggregation on every task)
-    anti-joined with the catalogue's keys. Orphans are a small set, so it is broadcast after a size
-    check and the raw rows it flags are never shuffled, however hot one key is; a large set falls
-    back to a shuffle join.
+    anti-joined with the catalogue's keys. They are written first, so that Spark knows
+    their size: a small set is broadcast and the raw rows it flags are never shuffled.
     """
     seen = rows.select(key).distinct()
     missing = seen.join(catalogue.select(key), key, "left_anti").withColumn("_unknown", F.lit(True))
-    return broadcast_if_small(missing, max_rows)
+    return stage(missing)
 
 
 def price_bar_rejects(bars: DataFrame, instruments: DataFrame) -> DataFrame:

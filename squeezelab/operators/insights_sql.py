@@ -10,8 +10,6 @@ from squeezelab.operators.ingest_sql import (
     CLEAN_PRODUCTS_WITH_TAGS_SQL,
 )
 from squeezelab.operators.marts_sql import (
-    CATEGORY_PRESSURE_SQL,
-    DIM_PRODUCT_SQL,
     FACT_COMMODITIES_WITH_KIND_SQL,
     FACT_FX_SQL,
     FACT_INFLATION_SQL,
@@ -54,12 +52,12 @@ SELECT idbank, any_value(inflation_category) AS inflation_category, commodity, m
        arg_max(cost_squeeze_score, date) FILTER (WHERE cost_squeeze_score IS NOT NULL) AS cost_squeeze_score,
        arg_max(commodity_yoy_pct, date) FILTER (WHERE commodity_yoy_pct IS NOT NULL) AS commodity_yoy_pct,
        arg_max(yoy_inflation_pct, date) FILTER (WHERE yoy_inflation_pct IS NOT NULL) AS yoy_inflation_pct
-FROM ({CATEGORY_PRESSURE_SQL}) GROUP BY idbank, commodity
+FROM mart_category_pressure GROUP BY idbank, commodity
 """
 
 # Category × commodity mean score over all history, 0 for empty pairs.
 SQUEEZE_MATRIX_MEAN_SQL = f"""
-WITH p AS ({CATEGORY_PRESSURE_SQL})
+WITH p AS mart_category_pressure
 SELECT c.inflation_category, k.commodity, coalesce(avg(p.cost_squeeze_score), 0) AS mean_score
 FROM (SELECT DISTINCT inflation_category FROM p) c
 CROSS JOIN (SELECT DISTINCT commodity FROM p) k
@@ -84,18 +82,18 @@ SELECT underlying, strftime(date, '%Y-%m') AS month, sum(yoy_change_pct) AS yoy_
 FROM ({FACT_COMMODITIES_WITH_KIND_SQL}) WHERE yoy_change_pct IS NOT NULL GROUP BY 1, 2
 """
 
-LIST_CATEGORIES_SQL = f"SELECT DISTINCT inflation_category FROM ({CATEGORY_PRESSURE_SQL})"
+LIST_CATEGORIES_SQL = f"SELECT DISTINCT inflation_category FROM mart_category_pressure"
 
 CATEGORY_DRILLDOWN_SQL = f"""
 SELECT date, idbank, commodity, commodity_yoy_pct, yoy_inflation_pct, cost_squeeze_score
-FROM ({CATEGORY_PRESSURE_SQL}) WHERE inflation_category = 'Coffee, Tea, Cocoa'
+FROM mart_category_pressure WHERE inflation_category = 'Coffee, Tea, Cocoa'
 """
 
 PASS_THROUGH_POINTS_SQL = f"""
 SELECT date, idbank, inflation_category, commodity, commodity_yoy_pct, yoy_inflation_pct,
        CASE WHEN yoy_inflation_pct > commodity_yoy_pct THEN 'pass_through'
             WHEN yoy_inflation_pct < commodity_yoy_pct THEN 'squeeze' ELSE 'neutral' END AS regime
-FROM ({CATEGORY_PRESSURE_SQL})
+FROM mart_category_pressure
 WHERE commodity_yoy_pct IS NOT NULL AND yoy_inflation_pct IS NOT NULL
 """
 
@@ -107,7 +105,7 @@ COMMODITY_CPI_CORRELATION_SQL = f"""
 SELECT idbank, commodity, count(*)::BIGINT AS n_months,
        CASE WHEN count(*) >= 3 AND stddev_pop(commodity_yoy_pct) > 0 AND stddev_pop(yoy_inflation_pct) > 0
             THEN corr(commodity_yoy_pct, yoy_inflation_pct) END AS correlation
-FROM ({CATEGORY_PRESSURE_SQL})
+FROM mart_category_pressure
 WHERE commodity_yoy_pct IS NOT NULL AND yoy_inflation_pct IS NOT NULL
 GROUP BY 1, 2
 """
@@ -201,11 +199,11 @@ SELECT (SELECT max(date) FROM ({LATEST_COMMODITY_YOY_SQL})) AS commodities_as_of
 
 EXPOSURE_COUNTS_SQL = f"""
 SELECT primary_commodity_exposure AS commodity, count(product_id)::BIGINT AS product_count
-FROM ({DIM_PRODUCT_SQL}) GROUP BY 1
+FROM dim_product GROUP BY 1
 """
 
 SAMPLE_BRANDS_SQL = f"""
-WITH d AS ({DIM_PRODUCT_SQL}),
+WITH d AS dim_product,
 firsts AS (
     SELECT primary_commodity_exposure AS commodity, brand, min(product_id) AS pos
     FROM d WHERE brand IS NOT NULL GROUP BY 1, 2
@@ -260,7 +258,7 @@ SELECT 'fx', currency, max(date), count(*)::BIGINT FROM ({CLEAN_FX_RATES_SQL}) G
 
 # Squeeze score with the commodity YoY in the CPI series' own currency (monthly mean reference rates).
 FX_ADJUSTED_PRESSURE_SQL = f"""
-WITH p AS ({CATEGORY_PRESSURE_SQL}),
+WITH p AS mart_category_pressure,
 r AS (SELECT currency, date, fx_rate FROM ({FACT_FX_SQL})),
 l AS (
     SELECT p.*, s.currency,
@@ -302,7 +300,7 @@ FROM m
 # Best lag (0-12 pressure rows) of commodity YoY against CPI YoY per series and commodity.
 _LAGS = range(13)
 PASS_THROUGH_LAG_SQL = f"""
-WITH p AS ({CATEGORY_PRESSURE_SQL}),
+WITH p AS mart_category_pressure,
 s AS (
     SELECT idbank, commodity, yoy_inflation_pct AS y,
            {", ".join(f"lag(commodity_yoy_pct, {k}) OVER w AS x{k}" for k in _LAGS)}

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from squeezelab.defaults import (
     BASE_CURRENCY,
-    BROADCAST_MAX_ROWS,
     CONTINUOUS_KIND,
     EXPOSURE_RULES,
     MOMENTUM_HORIZONS,
@@ -34,7 +33,6 @@ from squeezelab.defaults import (
     WEEKS_PER_YEAR,
 )
 from squeezelab.functions import calendar_parts, safe_pct, squeeze_score
-from squeezelab.operators.combine import broadcast_if_small
 from squeezelab.operators.timeseries import (
     monthly_last,
     monthly_mean,
@@ -43,6 +41,7 @@ from squeezelab.operators.timeseries import (
     rolling_mean,
     series_window,
 )
+from squeezelab.sources.sinks import stage
 
 FACT_COMMODITY_COLUMNS = (
     "date", "ticker", "underlying", "price_usd", "wow_change_pct", "yoy_change_pct", "rolling_13w_avg",
@@ -135,7 +134,6 @@ def category_pressure(
     links: DataFrame,
     instruments: DataFrame | None = None,
     currency: str = BASE_CURRENCY,
-    broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Monthly cost squeeze score per CPI series and linked commodity.
 
@@ -144,8 +142,8 @@ def category_pressure(
     month when there is one. cost_squeeze_score = commodity YoY - CPI YoY, each null counted as 0,
     so the first year of a commodity scores minus the CPI YoY.
 
-    The commodity months (one row per underlying and month) are broadcast when they hold at most
-    `broadcast_rows` rows, checked on the materialised rows.
+    The commodity months (one row per underlying and month) are written first, so that Spark knows their
+    size and broadcasts them by its own threshold.
     """
     months = commodity_months(facts, instruments).where(F.col("price_usd").isNotNull()).select(
         F.col("underlying").alias("commodity"),
@@ -153,7 +151,7 @@ def category_pressure(
         F.col("price_usd").alias("commodity_price_usd"),
         F.col("yoy_change_pct").alias("commodity_yoy_pct"),
     )
-    months = broadcast_if_small(months, broadcast_rows)
+    months = stage(months)
     pairs = links.select(
         F.col("category").alias("inflation_category"), F.col("underlying").alias("commodity")
     ).distinct()

@@ -7,9 +7,7 @@ from squeezelab.operators.ingest_sql import (
     CLEAN_PRODUCTS_SQL,
 )
 from squeezelab.operators.marts_sql import (
-    CATEGORY_PRESSURE_SQL,
     DIM_DATE_SQL,
-    DIM_PRODUCT_SQL,
     FACT_COMMODITIES_SQL,
     FACT_FX_SQL,
     FACT_INFLATION_SQL,
@@ -22,8 +20,8 @@ SELECT 'fact_commodities' AS table_name, count(*)::BIGINT AS row_count FROM ({FA
 UNION ALL SELECT 'fact_inflation', count(*)::BIGINT FROM ({FACT_INFLATION_SQL})
 UNION ALL SELECT 'fact_fx', count(*)::BIGINT FROM ({FACT_FX_SQL})
 UNION ALL SELECT 'dim_date', count(*)::BIGINT FROM ({DIM_DATE_SQL})
-UNION ALL SELECT 'dim_product', count(*)::BIGINT FROM ({DIM_PRODUCT_SQL})
-UNION ALL SELECT 'mart_category_pressure', count(*)::BIGINT FROM ({CATEGORY_PRESSURE_SQL})
+UNION ALL SELECT 'dim_product', count(*)::BIGINT FROM dim_product
+UNION ALL SELECT 'mart_category_pressure', count(*)::BIGINT FROM mart_category_pressure
 UNION ALL SELECT 'mart_momentum', count(*)::BIGINT FROM ({MOMENTUM_SQL})
 """
 
@@ -62,7 +60,7 @@ FROM req r LEFT JOIN c ON c.underlying = r.subject
 EXPOSURE_LABELS_SQL = f"""
 SELECT 'accepted' AS "check", 'dim_product.primary_commodity_exposure' AS subject,
        count(*)::VARCHAR AS observed, count(*) = 0 AS passed
-FROM ({DIM_PRODUCT_SQL})
+FROM dim_product
 WHERE primary_commodity_exposure IS NULL
    OR primary_commodity_exposure NOT IN ('Cocoa', 'Coffee', 'Sugar', 'Wheat', 'Other')
 """

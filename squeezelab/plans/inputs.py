@@ -8,6 +8,7 @@ so Catalyst sees one plan and prunes columns down to the Parquet readers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squeezelab.operators import ingest, marts
 from squeezelab.sources.tables import read_raw
@@ -65,6 +66,16 @@ class RawInputs:
         """fact_commodities rows plus the contract `kind`, used to find continuous series."""
         return self._get("facts", lambda: marts.fact_commodities(self.weekly(), keep=("kind",)))
 
+    def continuous_facts(self) -> DataFrame:
+        """`facts` of the continuous series alone; the bars of dated contracts go before any aggregation."""
+
+        def build() -> DataFrame:
+            continuous = self.raw("instruments").where(F.col("kind") == marts.CONTINUOUS_KIND)
+            bars = self.raw("price_bars").join(continuous.select("ticker"), "ticker", "left_semi")
+            return marts.fact_commodities(ingest.clean_weekly_close(bars, continuous), keep=("kind",))
+
+        return self._get("continuous_facts", build)
+
     def inflation(self) -> DataFrame:
         return self._get("inflation", lambda: marts.fact_inflation(self.clean_cpi()))
 
@@ -75,7 +86,7 @@ class RawInputs:
     def pressure(self) -> DataFrame:
         return self._get(
             "pressure",
-            lambda: marts.category_pressure(self.inflation(), self.facts(), self.fx(), self.raw("category_links")),
+            lambda: marts.category_pressure(self.inflation(), self.continuous_facts(), self.fx(), self.raw("category_links")),
         )
 
     def momentum(self) -> DataFrame:

@@ -138,9 +138,9 @@ def build_fact_fx(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_category_pressure(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """mart_category_pressure, written sorted by date, category."""
+    """mart_category_pressure, written sorted by date, category, series and commodity."""
     pressure = RawInputs(spark, raw_dir).pressure()
-    return _write(spark, "build_category_pressure", "mart_category_pressure", pressure, ["date", "inflation_category"])
+    return _write(spark, "build_category_pressure", "mart_category_pressure", pressure, ["date", "inflation_category", "idbank", "commodity"])
 
 
 def build_momentum(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def yoy_trend_series(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def commodity_regime(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Underlyings with the highest and lowest latest YoY of their continuous series."""
-    return insights.commodity_regime(insights.latest_commodity_yoy(RawInputs(spark, raw_dir).facts()))
+    return insights.commodity_regime(insights.latest_commodity_yoy(RawInputs(spark, raw_dir).continuous_facts()))
 
 
 def momentum_leaders(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -248,15 +248,14 @@ def momentum_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def price_series_arrays(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly continuous price series as parallel arrays per underlying."""
-    raw = RawInputs(spark, raw_dir)
-    facts = raw.facts()
+    facts = RawInputs(spark, raw_dir).continuous_facts()
     monthly = timeseries.monthly_last_valid(facts, "price_usd", ["ticker", "underlying", "kind"])
     return insights.price_series_arrays(monthly)
 
 
 def rebased_price_index(spark: SparkSession, raw_dir: str, base_month: str | None = None) -> DataFrame:
     """Monthly continuous price series per underlying rebased to 100, comparable across units."""
-    facts = RawInputs(spark, raw_dir).facts()
+    facts = RawInputs(spark, raw_dir).continuous_facts()
     monthly = timeseries.monthly_last_valid(facts, "price_usd", ["ticker", "underlying", "kind"])
     return insights.rebased_price_index(monthly, base_month=base_month)
 
@@ -269,13 +268,13 @@ def fx_context(spark: SparkSession, raw_dir: str) -> DataFrame:
 def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest EUR/USD rate and cocoa, coffee and wheat prices."""
     raw = RawInputs(spark, raw_dir)
-    return insights.headline_kpis(raw.fx(), raw.facts())
+    return insights.headline_kpis(raw.fx(), raw.continuous_facts())
 
 
 def kpi_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Level, YoY and direction cards."""
     raw = RawInputs(spark, raw_dir)
-    return insights.kpi_cards(raw.fx(), raw.inflation(), raw.facts())
+    return insights.kpi_cards(raw.fx(), raw.inflation(), raw.continuous_facts())
 
 
 def source_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -306,7 +305,7 @@ def sample_brands(spark: SparkSession, raw_dir: str, n: int = defaults.SAMPLE_BR
 def risk_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per exposure: product count, sample brands, latest YoY and risk band."""
     raw = RawInputs(spark, raw_dir)
-    return insights.risk_table(raw.dim_product(), insights.latest_commodity_yoy(raw.facts()))
+    return insights.risk_table(raw.dim_product(), insights.latest_commodity_yoy(raw.continuous_facts()))
 
 
 def exposed_products(spark: SparkSession, raw_dir: str) -> DataFrame:

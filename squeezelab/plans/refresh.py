@@ -25,7 +25,7 @@ SORT_ORDER: dict[str, tuple[str, ...]] = {
     "fact_commodities": ("ticker", "date"),
     "fact_inflation": ("idbank", "date"),
     "fact_fx": ("currency", "date"),
-    "mart_category_pressure": ("date", "inflation_category"),
+    "mart_category_pressure": ("date", "inflation_category", "idbank", "commodity"),
     "mart_momentum": ("ticker", "date"),
 }
 

@@ -9,6 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
+from squeezelab.plans.inputs import RawInputs
+
 RAW_TABLES = (
     "underlyings", "category_links", "instruments", "price_bars", "fx_rates", "cpi_series", "cpi_releases", "product_docs",
 )
@@ -25,6 +27,18 @@ def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_with_marts(spark, raw_dir: str) -> duckdb.DuckDBPyConnection:
+    """As `duck`, with the pressure mart and the product dimension that the panels read.
+
+    Those two come from their own jobs, which `test_mart_values.py` tests with rows computed by hand.
+    """
+    con = duck(raw_dir)
+    inputs = RawInputs(spark, raw_dir)
+    for name, df in (("mart_category_pressure", inputs.pressure()), ("dim_product", inputs.dim_product())):
+        con.register(name, df.toArrow())
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from helpers import assert_same_rows, duck, duck_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, duck_with_marts, spark_rows
 from squeezelab.operators import quality_sql as qsql
 from squeezelab.plans import checks
 
@@ -26,4 +26,4 @@ CASES = {
 def test_check_matches_sql(spark, data_root, folder, name):
     raw_dir = os.path.join(data_root, folder)
     job, sql = CASES[name]
-    assert_same_rows(spark_rows(job(spark, raw_dir)), duck_rows(duck(raw_dir), sql))
+    assert_same_rows(spark_rows(job(spark, raw_dir)), duck_rows(duck_with_marts(spark, raw_dir), sql))

@@ -13,7 +13,6 @@ import pytest
 
 from helpers import assert_same_rows, spark_rows
 from squeezelab.operators import ingest, marts, timeseries
-from squeezelab.operators.combine import broadcast_if_small
 from squeezelab.plans import checks, jobs
 from squeezelab.plans.inputs import RawInputs
 from squeezelab.plans.report import report_payload
@@ -125,16 +124,6 @@ def test_pressure_mart_joins_are_broadcasts(spark, small_dir):
     assert plan.count("BroadcastHashJoin") >= 3, plan
 
 
-def test_checked_broadcast_falls_back_to_a_shuffle_join_above_its_bound(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        under = big.join(broadcast_if_small(small, 10), "k")
-        over = big.join(broadcast_if_small(small, 9), "k")
-        assert "BroadcastHashJoin" in _plan(under, "simple")
-        assert "BroadcastHashJoin" not in _plan(over, "simple")
-        assert under.count() == over.count() == 10
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+def test_panels_of_continuous_series_drop_other_contracts_before_aggregating(spark, small_dir):
+    plan = _plan(RawInputs(spark, small_dir).continuous_facts(), "simple")
+    assert "LeftSemi" in plan and plan.rindex("LeftSemi") > plan.rindex("Aggregate"), plan
