@@ -6,9 +6,9 @@ similarity of 0.8 or more agree on such a run with near certainty (a miss needs
 at exactly 0.8), while unrelated texts that share a few common shingles hardly ever do.
 
 Equal sets are one class from the start, so thousands of exact copies cost as much as one text. In
-each list the members are first paired with its smallest id alone; only members that this leaves in
-different components are then paired with each other. A large group of near copies therefore costs
-rows in proportion to its size.
+each list the members are first paired with a single one of them: the text that shares most with others,
+which in a group of edited copies is the original or close to it. Only members that this leaves in
+different components are then paired with each other.
 """
 
 from __future__ import annotations
@@ -121,11 +121,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("set_a", "set_b", "n_shingles", F.col("least.doc_id").alias("id"), F.col("least.sketch").alias("sketch"))
     )
     listed = sets.select("id", F.explode(list_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
-    shared = listed.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("top")).where("pivot < top").drop("top")
+    shared = listed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stage(listed.join(shared, "key"))
 
+    central = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    weighed = members.select("key", "id").join(central, "id")
+    pivots = weighed.groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
     first = (
-        members.where("id > pivot")
+        members.select("key", "id")
+        .join(pivots.select("key", (-F.col("top.minus")).alias("pivot")), "key")
+        .where("id != pivot")
         .groupBy("id", "pivot")
         .count()
         .groupBy("id")
