@@ -29,9 +29,10 @@ def read_fx_csv(spark: SparkSession, path: str) -> DataFrame:
     """SDMX CSV rate files (header row, any column order) as rows of the raw fx_rates table.
 
     Every column is read as text and picked by header name, case-insensitively, never by position;
-    headers the file lacks come out null.
+    headers the file lacks come out null. The files of one call share one header: a file with another
+    one fails the read instead of landing values in the wrong columns, and needs a call of its own.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
     present = {c.upper(): c for c in df.columns}
     cols = [
         (F.col(present[h.upper()]) if h.upper() in present else F.lit(None)).cast("string").alias(name)

@@ -3,6 +3,7 @@ then parsed back by the readers and compared with the tables they came from."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from squeezelab.operators import ingest
@@ -29,6 +30,15 @@ def test_fx_csv_round_trip_picks_columns_by_name(spark, small_dir, tmp_path):
     _same(ingest.clean_fx_rates(back), ingest.clean_fx_rates(fx))
 
 
+def test_fx_csv_files_with_different_headers_are_not_mixed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("KEY,TIME_PERIOD,OBS_VALUE\nk,2024-01-02,1.1\n")
+    (tmp_path / "b.csv").write_text("KEY,OBS_VALUE,TIME_PERIOD\nk,1.2,2024-01-03\n")
+    with pytest.raises(Exception, match="header"):
+        landed.read_fx_csv(spark, str(tmp_path)).collect()
+    rows = landed.read_fx_csv(spark, str(tmp_path / "a.csv")).unionByName(landed.read_fx_csv(spark, str(tmp_path / "b.csv")))
+    assert sorted((r.time_period, r.obs_value) for r in rows.collect()) == [("2024-01-02", "1.1"), ("2024-01-03", "1.2")]
+
+
 def test_cpi_xml_round_trip(spark, small_dir, tmp_path):
     releases = read_raw(spark, small_dir, "cpi_releases").where(F.col("released_at") == F.lit("2020-02-10 06:49:19").cast("timestamp"))
     releases = releases if releases.count() else read_raw(spark, small_dir, "cpi_releases").limit(5)
