@@ -72,6 +72,18 @@ def test_near_duplicates(spark, width):
     assert collections.Counter(map(tuple, got)) == expected_groups(documents(), width)
 
 
+def test_chains_of_similar_texts_across_blocks(spark, monkeypatch):
+    """Windows sliding over one stream of words: neighbours are similar, distant ones only through others."""
+    monkeypatch.setattr(neardup, "BLOCK", 7)
+    short = [" ".join(f"w{k}" for k in range(3 * i, 3 * i + 60)) for i in range(40) if i % 16 > 2]
+    long = [" ".join(f"v{k}" for k in range(50 * i, 50 * i + 600)) for i in range(30) if i % 11 > 1]
+    rows = [(i * 37 % 101, text) for i, text in enumerate(short + long)]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    expected = expected_groups(rows, 2)
+    assert 1 < sum(kept for *_, kept in expected) < len(rows) / 2
+    assert collections.Counter(map(tuple, got)) == expected
+
+
 def test_sampled_pieces_decode_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, library = pieces.load_pieces(path), sentencepiece.SentencePieceProcessor(model_file=path)
