@@ -72,17 +72,18 @@ def sketches(docs: DataFrame, width: int, size: int = SKETCH_SIZE) -> DataFrame:
     )
 
 
-def list_keys(sketch: Column, n: Column) -> Column:
-    """Keys of the inverted lists a sketch belongs to.
+def inverted_lists(sets: DataFrame) -> DataFrame:
+    """Each set (`id`, `n_shingles`, `sketch`) in all inverted lists it belongs to: columns `id`, `key`.
 
-    Runs of three neighbouring values. Sets of 4 and 5 shingles can be similar enough without a
-    common run, when the extra shingle lies in the middle; there the keys are the subsets of four.
+    The keys are runs of three neighbouring values. Sets of 4 and 5 shingles can be similar enough
+    without a common run, when the extra shingle lies in the middle; they also have their subsets of four.
     """
-    runs = F.transform(F.sequence(F.lit(1), F.size(sketch) - (RUN - 1)), lambda i: F.xxhash64(F.slice(sketch, i, RUN)))
-    fours = F.transform(F.sequence(F.lit(0), F.lit(4)), lambda i: F.xxhash64(F.filter(sketch, lambda _, j: j != i)))
-    return F.when(n < 4, F.array().cast("array<bigint>")).when(n == 4, F.array(F.xxhash64(sketch))).when(
-        n == 5, F.concat(fours, runs)
-    ).otherwise(runs)
+    last = F.least(F.size("sketch"), F.lit(LISTED)) - RUN
+    starts = sets.where("n_shingles > 4").select("id", "sketch", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    runs = starts.select("id", F.xxhash64(*(F.get("sketch", F.col("i") + j) for j in range(RUN))).alias("key"))
+    subsets = F.transform(F.sequence(F.lit(0), F.lit(4)), lambda i: F.xxhash64(F.filter("sketch", lambda _, j: j != i)))
+    fours = F.when(F.col("n_shingles") == 4, F.array(F.xxhash64("sketch"))).otherwise(subsets)
+    return runs.unionByName(sets.where("n_shingles IN (4, 5)").select("id", F.explode(fours).alias("key")))
 
 
 def estimate(a: Column, b: Column, size: int) -> Column:
@@ -130,7 +131,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("set_a", "set_b", "n_shingles", F.col("least.doc_id").alias("id"), F.col("least.sketch").alias("sketch"))
     )
     short = F.slice("sketch", 1, LISTED)
-    listed = sets.select("id", F.explode(list_keys(short, F.col("n_shingles"))).alias("key"))
+    listed = inverted_lists(sets)
     shared = listed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stage(listed.join(shared, "key"))
 
