@@ -103,7 +103,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 good = pa.array([100 * both >= percent * (total - both) for both, total in shared], pa.bool_())
                 yield part.select(["a", "b"]).filter(good)
 
-    text = docs.select("doc_id", "text")
+    pairs = stage(pairs)
+    paired = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    text = docs.select("doc_id", "text").join(paired, "doc_id", "left_semi")
     sided = pairs.join(text.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a").join(
         text.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"
     )
@@ -165,7 +167,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("a", "b")
         .join(nearest, ["a", "b"], "left_anti")
     )
-    group = _joined(group, confirmed(stage(left), docs, width, percent))
+    group = _joined(group, confirmed(left, docs, width, percent))
 
     classes = sets.join(group.withColumnRenamed("node", "id"), "id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id")

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -225,13 +226,10 @@ def test_links_of_small_sets_share_a_list(spark):
         odd = rng.sample(union, rng.randint(0, len(union) // 5))
         side = {x: rng.random() < 0.5 for x in odd}
         for keep in (True, False):
-            rows.append((pair, [x for x in union if side.get(x, keep) == keep]))
-    sets = spark.createDataFrame(rows, "pair long, sketch array<int>").selectExpr("*", "cast(size(sketch) AS long) AS n").where("n > 3")
-    from pyspark.sql import functions as F
-
-    keyed = sets.groupBy("pair").agg(
-        F.collect_list(neardup.list_keys(F.col("sketch"), F.col("n"))).alias("keys"), F.collect_set("sketch").alias("sets")
-    )
-    assert keyed.where("size(sets) = 2 AND size(array_intersect(keys[0], keys[1])) = 0").count() == 0
-
-
+            rows.append((len(rows), pair, [x for x in union if side.get(x, keep) == keep]))
+    sets = spark.createDataFrame(rows, "id long, pair long, sketch array<int>").selectExpr("*", "size(sketch) AS n_shingles")
+    sets = sets.where("n_shingles > 3")
+    lists = neardup.inverted_lists(sets)
+    linked = lists.join(sets, "id").groupBy("pair", "key").agg(F.countDistinct("id").alias("n")).where("n = 2").select("pair")
+    different = sets.groupBy("pair").agg(F.collect_set("sketch").alias("sets")).where("size(sets) = 2")
+    assert different.count() > 1000 and different.join(linked, "pair", "left_anti").count() == 0
