@@ -27,6 +27,8 @@ from squeezelab.llm.textarrays import byte_range_hashes, mix, portions, range_po
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Log-probability of a byte piece, for characters that the vocabulary lacks.
 BYTE_WEIGHT = -30.0
+#: Text that a task samples at a time; its lattice takes some hundred times as much memory.
+LATTICE_BYTES = 1 << 20
 
 
 @dataclass
@@ -202,7 +204,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, seed: int = 0) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch, "text"):
+            for part in portions(batch, "text", limit=LATTICE_BYTES):
                 keys = part.column("doc_id").fill_null(-(1 << 62)).to_numpy(zero_copy_only=False).astype(np.int64)
                 seeds = mix(mix(keys.view(np.uint64)) + np.uint64(seed))
                 ids, bounds = sample_segmentations(*text_bytes(part.column("text")), seeds, pieces)
