@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from squeezelab import defaults
 from squeezelab.operators import ingest, insights, marts, timeseries
 from squeezelab.plans.inputs import RawInputs
+from squeezelab.sources.landed import read_fx_csv
 from squeezelab.sources.sinks import write_if_rows, write_table
 from squeezelab.sources.tables import read_optional_or_empty
 from squeezelab.workspace import run_dir, table_path
@@ -48,6 +49,11 @@ def ingest_fx_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _write_clean(spark, "ingest_fx_rates", "clean_fx_rates", RawInputs(spark, raw_dir).clean_fx())
 
 
+def ingest_fx_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Clean FX from the central bank's CSV downloads in `landing_dir`."""
+    return _write_clean(spark, "ingest_fx_csv", "clean_fx_rates", ingest.clean_fx_rates(read_fx_csv(spark, landing_dir)))
+
+
 def quarantine_fx_observations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Landed FX rows dropped by the FX ingest, with the reason."""
     rejects = ingest.fx_rejects(RawInputs(spark, raw_dir).raw("fx_rates"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squeezelab.schemas import CPI_RELEASES, FX_RATES, PRODUCT_DOCS
+from squeezelab.sources.sinks import stage
 
 # Raw fx_rates column → SDMX CSV header that carries it.
 FX_CSV_COLUMNS = {
@@ -25,20 +26,32 @@ FX_CSV_COLUMNS = {
 }
 
 
+#: Cells read of each CSV line: more than such files have columns.
+CSV_CELLS = [f"c{i}" for i in range(64)]
+
+
 def read_fx_csv(spark: SparkSession, path: str) -> DataFrame:
-    """SDMX CSV rate files (header row, any column order) as rows of the raw fx_rates table.
+    """SDMX CSV rate files, each with its own header line, as rows of the raw fx_rates table.
 
-    Every column is read as text and picked by header name, case-insensitively, never by position;
-    headers the file lacks come out null. The files of one call share one header: a file with another
-    one fails the read instead of landing values in the wrong columns, and needs a call of its own.
+    Every file's columns are found by its own header, in any order and letter case; headers that the
+    library does not know are ignored, and columns that a file lacks come out null. A quoted empty text
+    stays empty and a missing one is null. A file without TIME_PERIOD and OBS_VALUE in a header fails the read.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
-    present = {c.upper(): c for c in df.columns}
-    cols = [
-        (F.col(present[h.upper()]) if h.upper() in present else F.lit(None)).cast("string").alias(name)
-        for name, h in FX_CSV_COLUMNS.items()
-    ]
-    return df.select(*cols).select(*FX_RATES.names)
+    lines = (
+        spark.read.schema(", ".join(f"{c} string" for c in CSV_CELLS))
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", "\0")
+        .csv(path)
+        .select(F.col("_metadata.file_path").alias("file"), F.array(*CSV_CELLS).alias("cells"))
+    )
+    names = F.transform("cells", lambda c: F.upper(F.trim(c)))
+    is_header = F.forall(F.array(F.lit("TIME_PERIOD"), F.lit("OBS_VALUE")), lambda h: F.exists(names, lambda n: n.eqNullSafe(h)))
+    headers = stage(lines.where(is_header).groupBy("file").agg(F.min(names).alias("header")))
+    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header line in "), "file")).cast("array<string>"))
+    rows = lines.where(~is_header).join(headers, "file", "left").select("cells", header.alias("header"))
+    cols = [F.get("cells", F.array_position("header", F.lit(h)).cast("int") - 1).alias(c) for c, h in FX_CSV_COLUMNS.items()]
+    return rows.select(*cols).select(*FX_RATES.names)
 
 
 # Row schema of one <Series> element: the IDBANK attribute and its <Obs> children's attributes.

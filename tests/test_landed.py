@@ -25,18 +25,21 @@ def test_fx_csv_round_trip_picks_columns_by_name(spark, small_dir, tmp_path):
         F.col("currency_denom").alias("CURRENCY_DENOM"), F.col("obs_status").alias("OBS_STATUS"),
     ).write.option("header", True).csv(out)
     back = landed.read_fx_csv(spark, out)
-    # CSV has no empty-versus-missing distinction: an empty value reads back as null
-    _same(back, fx.withColumn("obs_value", F.expr("nullif(obs_value, '')")))
+    _same(back, fx)
     _same(ingest.clean_fx_rates(back), ingest.clean_fx_rates(fx))
 
 
-def test_fx_csv_files_with_different_headers_are_not_mixed(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("KEY,TIME_PERIOD,OBS_VALUE\nk,2024-01-02,1.1\n")
-    (tmp_path / "b.csv").write_text("KEY,OBS_VALUE,TIME_PERIOD\nk,1.2,2024-01-03\n")
-    with pytest.raises(Exception, match="header"):
+def test_fx_csv_files_keep_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('KEY,TIME_PERIOD,OBS_VALUE,CURRENCY,TITLE\nk,2024-01-02,1.1,"","a, ""b""\nc "\n')
+    (tmp_path / "b.csv").write_text("obs_value,other,time_period\n1.2,x,2024-01-03\n")
+    rows = landed.read_fx_csv(spark, str(tmp_path)).orderBy("time_period").collect()
+    assert [(r.time_period, r.obs_value, r.currency, r.title) for r in rows] == [
+        ("2024-01-02", "1.1", "", 'a, "b"\nc '),
+        ("2024-01-03", "1.2", None, None),
+    ]
+    (tmp_path / "c.csv").write_text("2024-01-04,1.3\n")
+    with pytest.raises(Exception, match="no header line"):
         landed.read_fx_csv(spark, str(tmp_path)).collect()
-    rows = landed.read_fx_csv(spark, str(tmp_path / "a.csv")).unionByName(landed.read_fx_csv(spark, str(tmp_path / "b.csv")))
-    assert sorted((r.time_period, r.obs_value) for r in rows.collect()) == [("2024-01-02", "1.1"), ("2024-01-03", "1.2")]
 
 
 def test_cpi_xml_round_trip(spark, small_dir, tmp_path):
