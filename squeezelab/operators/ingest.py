@@ -10,7 +10,7 @@ many copies never sends them all through the shuffle. Lookups (instruments, CPI
 joined after that aggregation, on the reduced rows; Spark broadcasts them only when their measured
 size is under the broadcast threshold and otherwise uses a shuffle join. The reject lists keep every
 raw row, so they never join raw rows with a catalogue: the orphan keys are found on the distinct
-keys and the catalogue, and that small set is broadcast after a size check.
+keys and the catalogue and written, so that Spark knows their size and broadcasts them if they are few.
 """
 
 from __future__ import annotations
