@@ -1,4 +1,10 @@
-"""Combining results: one-row results side by side without a join."""
+"""Combining results: one-row results side by side without a join.
+
+Headline panels, coverage figures and report sections are each a global aggregation of at most one
+row. `side_by_side` stacks such frames with a union (each frame brings its own columns, null in
+the others' rows) and a single global aggregation keeps each column's one non-null value. No join
+runs, so nothing can multiply rows, and an empty frame only leaves its own columns null.
+"""
 
 from __future__ import annotations
 
