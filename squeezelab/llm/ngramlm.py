@@ -5,54 +5,63 @@ of all words, and one equal share for every word there could be. How much each c
 often the previous word was seen, in buckets of powers of two, and is learned by
 expectation-maximisation on a tenth of the training text whose own counts are deleted for that.
 
-Every word of the corpus is counted, so the unigram table grows with it and stays distributed. A pair of
-words enters the first estimate if it makes up at least `PAIR_SHARE` of all words. There can be no
-more than 1 / PAIR_SHARE such pairs whatever the corpus, which bounds the table that each task gets; in
-the same way, words above `WORD_SHARE` are looked up in the task and only the rarer ones by a join.
+Every word and every pair of words is counted, so both tables grow with the corpus and stay distributed.
+Each task gets the most frequent words and pairs, at most `WORDS_AT_HAND` and `PAIRS_AT_HAND`; the counts of
+all others are looked up where they lie. Pairs are sorted by their hash and cut into parts by its first
+bits. A part, and a task's questions to it, is one row of packed arrays, so that looking up a pair costs
+a few bytes and no row of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squeezelab.llm.textarrays import LOWER_ASCII, byte_range_hashes, portions, text_bytes, word_spans
 from squeezelab.sources.sinks import stage
 
-WORD_SHARE = 5e-7
-PAIR_SHARE = 1e-5
+WORDS_AT_HAND = 2_000_000
+PAIRS_AT_HAND = 2_000_000
 BUCKETS = 40
 END = np.uint64(0x5BD1E995C0FFEE11)
 _BINS = 8  # per factor of two, for held-out estimates
+_TOGETHER = 500_000  # tokens that are counted or asked for at once
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_TABLE, _QUESTION, _RESULT = range(3)
+_SUMS = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+_MESSAGE = f"part int, kind int, keys binary, rows binary, factors binary, {_SUMS}"
 
 
 @dataclass
 class NgramModel:
-    """Counts and mixture weights. `unigrams` (`word`, `n`) stays in Spark; the arrays hold its frequent part.
+    """Counts and mixture weights. `unigrams` (`word`, `n`) and `pairs` (`part`, `keys`, `counts`) stay in Spark.
 
-    `words` are sorted hashes, `pairs` sorted codes of two places in `heads`, the words frequent enough
-    to be in one.
+    The arrays hold the frequent part of both, sorted by hash; `all_words` and `all_pairs` tell whether that is everything.
     """
 
     unigrams: DataFrame
+    pairs: DataFrame
+    bits: int
     total: int
     distinct: int
     words: np.ndarray
     counts: np.ndarray
-    heads: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-    after: np.ndarray
+    all_words: bool
+    common: np.ndarray
+    common_counts: np.ndarray
+    all_pairs: bool
     weights: np.ndarray
 
     def __getstate__(self) -> dict:
-        """What tasks get: everything but the distributed table."""
-        return {**self.__dict__, "unigrams": None}
+        """What tasks get: everything but the distributed tables."""
+        return {**self.__dict__, "unigrams": None, "pairs": None}
 
 
 def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -63,28 +72,160 @@ def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(byte_range_hashes(data, starts, ends), first[1:], END), first + np.arange(len(first))
 
 
-def _place(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where each value stands in a sorted table, or -1."""
+def _find(table: np.ndarray, counts: np.ndarray, whole: bool, values: np.ndarray) -> np.ndarray:
+    """The count of each value by a sorted table; one that is not there has none if the table is whole, else -1."""
+    missing = 0 if whole else -1
     if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
+        return np.full(len(values), missing)
+    order = np.argsort(values)
+    ordered = values[order]
+    at = np.minimum(np.searchsorted(table, ordered), len(table) - 1)
+    out = np.empty(len(values), np.int64)
+    out[order] = np.where(table[at] == ordered, counts[at].astype(np.int64), missing)
+    return out
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.empty(0, int)
 
 
 def _counted(values: np.ndarray, names: list[str], *extra) -> pa.RecordBatch:
     values = np.sort(values)
-    heads = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.empty(0, int)
+    heads = _runs(values)
     n = np.diff(np.append(heads, len(values)))
     columns = [pa.array(values[heads].view(np.int64)), pa.array(n)]
     return pa.RecordBatch.from_arrays(columns + [pa.array(np.full(len(n), x)) for x in extra], names=names)
 
 
-def _pair_codes(words: np.ndarray, bounds: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """For each token the code of the pair it ends, or -1. A text begins after an end token."""
-    at = _place(heads, words)
-    before = np.concatenate(([-1], at[:-1]))
-    before[bounds[:-1]] = _place(heads, np.array([END]))[0]
-    return np.where((at >= 0) & (before >= 0), before * np.int64(len(heads)) + at, -1)
+def _before(words: np.ndarray) -> np.ndarray:
+    """The token before each one. A text begins after an end token."""
+    return np.concatenate((np.array([END]), words[:-1]))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: those that are mostly zero compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _by_part(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The parts that sorted keys fall into, each with its range."""
+    parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    heads = _runs(parts)
+    for a, b in zip(heads, np.append(heads[1:], len(keys))):
+        yield int(parts[a]), slice(a, b)
+
+
+def _together(batches: Iterator[pa.RecordBatch], tokens_together: int = _TOGETHER) -> Iterator[list[pa.RecordBatch]]:
+    """Portions of text in groups of about so many tokens."""
+    group, size = [], 0
+    for batch in batches:
+        for part in portions(batch, "text"):
+            group.append(part)
+            size += part.column("text").nbytes
+            if size >= 6 * tokens_together:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
+def _count_pairs(docs: DataFrame, bits: int) -> DataFrame:
+    """Every pair of words in `docs`, in parts: `part`, sorted `keys` and `counts`.
+
+    `other_keys` and `other_counts` are for the pairs of deleted text alone: how often they stand in the rest.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _together(batches, 3 * _TOGETHER):
+            keys, held = [], []
+            for part in group:
+                words, bounds = tokens(part)
+                keys.append(_before(words) * _PAIR + words)
+                held.append(np.repeat(part.column("deleted").to_numpy(zero_copy_only=False), np.diff(bounds)))
+            keys, held = np.concatenate(keys), np.concatenate(held)
+            for side in (False, True):
+                own = np.sort(keys[held == side])
+                heads = _runs(own)
+                n = np.diff(np.append(heads, len(own)))
+                own = own[heads]
+                rows = [(p, _packed_keys(own[at]), _packed(n[at]), side) for p, at in _by_part(own, bits)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.bool_()))],
+                        names=["part", "keys", "counts", "deleted"],
+                    )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (row for batch in batches for row in zip(*(batch.column(c) for c in ("part", "keys", "counts", "deleted"))))
+        for part, rows in groupby(each, lambda row: row[0].as_py()):
+            found = [(_unpacked_keys(k.as_py()), _unpacked(n.as_py(), np.int64), d.as_py()) for _, k, n, d in rows]
+            keys = np.concatenate([k for k, _, _ in found])
+            order = np.argsort(keys, kind="stable")
+            heads = _runs(keys[order])
+            n = np.add.reduceat(np.concatenate([n for _, n, _ in found])[order], heads)
+            others = np.add.reduceat(np.concatenate([n * (not d) for _, n, d in found])[order], heads)
+            keys, both = keys[order][heads], (others > 0) & (others < n)
+            blobs = (_packed_keys(keys), _packed(n), _packed_keys(keys[both]), _packed(others[both]))
+            columns = [pa.array([part], pa.int32()), *(pa.array([b], pa.binary()) for b in blobs)]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "keys", "counts", "other_keys", "other_counts"])
+
+    counted = docs.mapInArrow(count, "part int, keys binary, counts binary, deleted boolean")
+    parts = counted.repartition("part").sortWithinPartitions("part")
+    return stage(parts.mapInArrow(add, "part int, keys binary, counts binary, other_keys binary, other_counts binary"))
+
+
+def _least(levels: DataFrame, most: int) -> int:
+    """The lowest power of two that at most `most` entries reach, from the number `n` of entries at each `level`."""
+    least, room = 1 << 62, most
+    found = {r["level"]: r["n"] for r in levels.groupBy("level").agg(F.sum("n").alias("n")).collect()}
+    for level in range(61, -1, -1):
+        room -= found.get(level, 0)
+        if room < 0:
+            break
+        least = 1 << level
+    return least
+
+
+def _frequent_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Sorted keys of the pairs that each task gets, their counts, and whether these are all."""
+
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for counts in batch.column("counts"):
+                n = np.bincount(np.log2(_unpacked(counts.as_py(), np.int64)).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], names=["level", "n"])
+
+    least = _least(pairs.select("counts").mapInArrow(levels, "level long, n long"), PAIRS_AT_HAND)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column("keys"), batch.column("counts")):
+                n = _unpacked(counts.as_py(), np.int64)
+                columns = (_unpacked_keys(keys.as_py()).view(np.int64), n)
+                yield pa.RecordBatch.from_arrays([pa.array(c[n >= least]) for c in columns], names=["key", "n"])
+
+    found = pairs.mapInArrow(pick, "key long, n long").toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], _narrow(found["n"].to_numpy()[order]), least == 1
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
 def fit_ngrams(docs: DataFrame, deleted: Column) -> NgramModel:
@@ -92,7 +233,7 @@ def fit_ngrams(docs: DataFrame, deleted: Column) -> NgramModel:
 
     A null or empty text is one end token. An empty table gives a model that knows no word.
     """
-    docs = docs.select("text", F.coalesce(deleted, F.lit(False)).alias("deleted"))
+    docs = docs.select("doc_id", "text", F.coalesce(deleted, F.lit(False)).alias("deleted"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,59 +243,178 @@ def fit_ngrams(docs: DataFrame, deleted: Column) -> NgramModel:
                 for side in (False, True):
                     yield _counted(words[held == side], ["word", "n", "deleted"], side)
 
-    each = docs.mapInArrow(count_words, "word long, n long, deleted boolean")
+    each = docs.select("text", "deleted").mapInArrow(count_words, "word long, n long, deleted boolean")
     unigrams = stage(
         each.groupBy("word").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("deleted"), F.col("n")).otherwise(0)).alias("held"))
     )
     total, distinct, held_total = unigrams.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum("held"), F.lit(0))
     ).first()
-    frequent = unigrams.where(F.col("n") >= WORD_SHARE * total).toArrow()
+    least = _least(unigrams.select(F.floor(F.log2("n")).alias("level"), F.lit(1).alias("n")), WORDS_AT_HAND)
+    frequent = unigrams.where(F.col("n") >= least).toArrow()
     hashes = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     words, counts, held = hashes[order], frequent["n"].to_numpy()[order], frequent["held"].to_numpy()[order]
-    heads = words[counts >= PAIR_SHARE * total]
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch, "text"):
-                own, bounds = tokens(part)
-                codes = _pair_codes(own, bounds, heads)
-                off = np.repeat(part.column("deleted").to_numpy(zero_copy_only=False), np.diff(bounds))
-                for side in (False, True):
-                    yield _counted(codes[(codes >= 0) & (off == side)], ["pair", "n", "deleted"], side)
-
-    common = (
-        docs.mapInArrow(count_pairs, "pair long, n long, deleted boolean")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("deleted"), F.col("n")).otherwise(0)).alias("held"))
-        .where(F.col("n") >= PAIR_SHARE * total)
-        .toArrow()
-    )
-    order = np.argsort(common["pair"].to_numpy())
-    pairs, pair_counts, pair_held = (common[c].to_numpy()[order] for c in ("pair", "n", "held"))
+    bits = min(max(10, (total >> 20).bit_length()), 24)
+    pairs = _count_pairs(docs.select("text", "deleted"), bits)
 
-    def model(counts, pair_counts, total, weights) -> NgramModel:
-        after = np.bincount(pairs // max(len(heads), 1), weights=pair_counts, minlength=len(heads))
-        return NgramModel(unigrams, total, distinct, words, counts, heads, pairs, pair_counts, after, weights)
+    def model(unigrams, counts, pairs, total, weights) -> NgramModel:
+        return NgramModel(
+            unigrams, pairs, bits, total, distinct, words, _narrow(counts), least == 1, *_frequent_pairs(pairs), weights
+        )
 
     start = np.tile([0.3, 0.6, 0.1], (BUCKETS, 1))
-    without = model(counts - held, pair_counts - pair_held, total - held_total, start)
-    return model(counts, pair_counts, total, _mixture(docs.where("deleted"), without))
-
+    rest = unigrams.select("word", (F.col("n") - F.col("held")).alias("n"))
+    other_pairs = pairs.select("part", F.col("other_keys").alias("keys"), F.col("other_counts").alias("counts"))
+    weights = _mixture(docs.where("deleted"), model(rest, counts - held, other_pairs, total - held_total, start))
+    return model(unigrams.select("word", "n"), counts, pairs.select("part", "keys", "counts"), total, weights)
+
+
+def _bucket(seen: np.ndarray) -> np.ndarray:
+    return np.minimum(np.where(seen > 0, np.log2(np.maximum(seen, 1)).astype(np.int64) + 1, 0), BUCKETS - 1)
+
+
+def _summed(row: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row of `_SUMS` for each distinct `row`, with its sums of `values` and zeros elsewhere."""
+    low, high = (int(row.min()), int(row.max()) + 1) if len(row) else (0, 0)
+    if high - low <= 2 * len(row):
+        rows, at = np.arange(low, high), row - low
+    else:
+        rows, at = np.unique(row, return_inverse=True)
+    columns = {"row": rows, "doc_id": None, "n_tokens": 0, "n_known": 0, "base_score": 0.0, "score": 0.0}
+    for name, value in values.items():
+        total = np.bincount(at, weights=value, minlength=len(rows))
+        columns[name] = total.astype(np.int64) if name.startswith("n_") else total
+    kinds = (pa.int64(),) * 4 + (pa.float64(),) * 2
+    arrays = [
+        pa.nulls(len(rows), t) if c is None else pa.array(c if isinstance(c, np.ndarray) else np.full(len(rows), c), t)
+        for c, t in zip(columns.values(), kinds)
+    ]
+    return pa.RecordBatch.from_arrays(arrays, names=list(columns))
+
+
+def _as_message(kind: int, part: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
+    n = len(part)
+    empty = {"keys": pa.binary(), "rows": pa.binary(), "factors": pa.binary(), "row": pa.int64(), "doc_id": pa.int64()}
+    empty |= {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    arrays = [pa.array(part, pa.int32()), pa.array(np.full(n, kind), pa.int32())]
+    return pa.RecordBatch.from_arrays(arrays + [columns.get(c, pa.nulls(n, t)) for c, t in empty.items()], names=["part", "kind", *empty])
+
+
+def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Callable, end: Callable) -> DataFrame:
+    """Sums over all tokens of `docs` from the counts of each one, its previous word and both as a pair.
+
+    `sent` is the model `m` as tasks get it.
+
+    `begin(row, seen, count)` gets the count of the previous word and of the word itself. It returns a batch
+    of sums or None, a number to sum by and a factor for each token; `end(rows, products)` makes sums from these
+    numbers and the factors times the pairs' counts. The result has the columns of `_SUMS`, several rows for each
+    `row`, among them one with the `doc_id` for each row of `docs`.
+    """
+    bits = m.bits
+
+    def ask(row: np.ndarray, pair: np.ndarray, seen: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Finish the tokens whose pair is at hand, and put the others' questions to the parts."""
+        m = sent.value
+        sums, row, factor = begin(row, seen, count)
+        n = _find(m.common, m.common_counts, m.all_pairs, pair)
+        n = np.where((seen > 0) & (count > 0), n, 0)
+        known = n >= 0
+        for batch in (sums, end(row[known], factor[known] * n[known])):
+            if batch is not None:
+                part = batch.column("row").to_numpy() % (1 << bits)
+                yield _as_message(_RESULT, part, **dict(zip(batch.schema.names, batch.columns)))
+        order = np.flatnonzero(~known)
+        order = order[np.argsort(pair[order])]
+        pair, row, factor = pair[order], row[order].astype(np.int64), factor[order].astype(np.float32)
+        asked = [(p, _packed_keys(pair[at]), _packed(row[at]), _packed(factor[at])) for p, at in _by_part(pair, bits)]
+        if asked:
+            part, *blobs = zip(*asked)
+            yield _as_message(_QUESTION, np.array(part), **{c: pa.array(b, pa.binary()) for c, b in zip(("keys", "rows", "factors"), blobs)})
+
+    def known_words(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        m = sent.value
+        words, bounds = tokens(part)
+        count = _find(m.words, m.counts, m.all_words, words)
+        seen = np.concatenate((_find(m.words, m.counts, m.all_words, np.array([END])), count[:-1]))
+        row = np.repeat(part.column("row").to_numpy(), np.diff(bounds))
+        return row, words, _before(words), seen, count
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _together(batches):
+            found = []
+            for part in group:
+                ids = part.column("row").to_numpy()
+                yield _as_message(_RESULT, ids % (1 << bits), **{**dict(zip(names, _summed(ids).columns)), "doc_id": part.column("doc_id")})
+                row, words, before, seen, count = known_words(part)
+                here = (seen >= 0) & (count >= 0)
+                found.append([c[here] for c in (row, before * _PAIR + words, seen, count)])
+            joined = [np.concatenate(c) for c in zip(*found)]
+            del found
+            yield from ask(*joined)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch, "text"):
+                row, words, before, seen, count = known_words(part)
+                there = (seen < 0) | (count < 0)
+                columns = (row, before.view(np.int64), words.view(np.int64), seen, count)
+                yield pa.RecordBatch.from_arrays([pa.array(c[there]) for c in columns], names=["row", "before", "word", "seen", "count"])
 
-def _estimates(words: np.ndarray, bounds: np.ndarray, m: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its bucket, its share after the previous word, and its count, -1 if that needs the join."""
-    codes = _pair_codes(words, bounds, m.heads)
-    at = _place(m.pairs, codes)
-    head = _place(m.heads, words)
-    before = np.concatenate(([-1], head[:-1]))
-    before[bounds[:-1]] = _place(m.heads, np.array([END]))[0]
-    seen = np.where(before >= 0, m.after[before], 0) if len(m.after) else np.zeros(len(words))
-    share = np.where(at >= 0, m.pair_counts[at], 0) / np.maximum(seen, 1) if len(m.pairs) else np.zeros(len(words))
-    bucket = np.where(seen > 0, np.log2(np.maximum(seen, 1)).astype(np.int64) + 1, 0)
-    place = _place(m.words, words)
-    return np.minimum(bucket, BUCKETS - 1), share, np.where(place >= 0, m.counts[place], -1) if len(m.words) else place
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, size = [], 0
+        for batch in batches:
+            row, before, words, seen, count = (batch.column(c).to_numpy() for c in ("row", "before", "word", "seen", "count"))
+            group.append((row, before.view(np.uint64) * _PAIR + words.view(np.uint64), seen, count))
+            size += batch.num_rows
+            if size >= _TOGETHER:
+                yield from ask(*(np.concatenate(c) for c in zip(*group)))
+                group, size = [], 0
+        if size:
+            yield from ask(*(np.concatenate(c) for c in zip(*group)))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each part's pairs come before the questions to it."""
+        at, table, counts, done, size = None, None, None, [], 0
+        for batch in batches:
+            kinds = batch.column("kind").to_numpy()
+            results = batch.filter(pa.array(kinds == _RESULT))
+            if results.num_rows:
+                yield results.select(names)
+            for i in np.flatnonzero(kinds != _RESULT):
+                part, keys, rows, factors = (batch.column(c)[i].as_py() for c in ("part", "keys", "rows", "factors"))
+                keys = _unpacked_keys(keys)
+                if kinds[i] == _TABLE:
+                    at, table, counts = part, keys, _unpacked(rows, np.int64)
+                    continue
+                n = _find(table, counts, True, keys) if part == at else np.zeros(len(keys), np.int64)
+                done.append((_unpacked(rows, np.int64), _unpacked(factors, np.float32).astype(float) * n))
+                size += len(keys)
+                if size >= _TOGETHER:
+                    yield end(*(np.concatenate(c) for c in zip(*done)))
+                    done, size = [], 0
+        if size:
+            yield end(*(np.concatenate(c) for c in zip(*done)))
+
+    names = [c.split()[0] for c in _SUMS.split(", ")]
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    messages = docs.mapInArrow(frequent, _MESSAGE)
+    if not m.all_words:
+        open_tokens = docs.mapInArrow(rare, "row long, before long, word long, seen long, count long")
+        for key, own in (("before", "seen"), ("word", "count")):
+            # Tokens that need no look-up here are spread by both words, so that no frequent word gathers them.
+            wanted = F.when(F.col(own) < 0, F.col(key)).otherwise(F.col("before").bitwiseXOR(F.col("word")))
+            counts = m.unigrams.select(F.col("word").alias("entry"), "n")
+            found = F.when(F.col(own) < 0, F.coalesce("n", F.lit(0))).otherwise(F.col(own))
+            open_tokens = open_tokens.withColumn("wanted", wanted).join(counts, F.col("wanted") == F.col("entry"), "left")
+            open_tokens = open_tokens.withColumn(own, found).drop("wanted", "entry", "n")
+        messages = messages.unionByName(open_tokens.mapInArrow(looked_up, _MESSAGE))
+    if m.all_words and m.all_pairs:
+        return messages.select(*names)
+    table = m.pairs.select("part", F.lit(_TABLE).alias("kind"), "keys", F.col("counts").alias("rows"))
+    messages = messages.unionByName(table, allowMissingColumns=True)
+    return messages.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(answer, _SUMS)
 
 
 def _mixture(held: DataFrame, m: NgramModel) -> np.ndarray:
@@ -165,33 +425,20 @@ def _mixture(held: DataFrame, m: NgramModel) -> np.ndarray:
     """
     total = max(m.total, 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch, "text"):
-                words, bounds = tokens(part)
-                bucket, share, count = _estimates(words, bounds, m)
-                step = np.where(share > 0, np.round(_BINS * np.log2(np.maximum(share, 1e-12))), -1000).astype(np.int64)
-                code = bucket * 4096 + step + 2048
-                known = count >= 0
-                rare = np.where(known, np.uint64(0), words)
-                order = np.lexsort((np.where(known, count, -1), code, rare))
-                table = np.stack([rare.view(np.int64), code, np.where(known, count, -1)])[:, order]
-                new = np.flatnonzero(np.concatenate(([True], (table[:, 1:] != table[:, :-1]).any(axis=0))))
-                n = np.diff(np.append(new, len(words)))
-                columns = [*(pa.array(c[new]) for c in table), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, names=["word", "code", "count", "n"])
-
-    gathered = held.select("text").mapInArrow(run, "word long, code long, count long, n long")
-    gathered = gathered.groupBy("word", "code", "count").agg(F.sum("n").alias("n"))
-    rest = m.unigrams.select("word", (F.col("n") - F.col("held")).alias("other"))
-    looked_up = gathered.where("count < 0").join(rest, "word", "left").select("code", F.coalesce("other", F.lit(0)).alias("count"), "n")
-    level = F.when(F.col("count") > 0, F.round(_BINS * F.log2("count"))).otherwise(-1).cast("long")
-    cells = (
-        gathered.where("count >= 0").select("code", "count", "n").unionByName(looked_up)
-        .groupBy("code", level.alias("level")).agg(F.sum("n").alias("n")).toArrow()
-    )
-    code, level, n = (cells[c].to_numpy() for c in ("code", "level", "n"))
-    bucket, step = code // 4096, code % 4096 - 2048
+    def begin(row: np.ndarray, seen: np.ndarray, count: np.ndarray) -> tuple:
+        level = np.where(count > 0, np.round(_BINS * np.log2(np.maximum(count, 1))), -1).astype(np.int64)
+        return None, _bucket(seen) * 1024 + level + 1, 1 / np.maximum(seen, 1)
+
+    def end(cell: np.ndarray, share: np.ndarray) -> pa.RecordBatch:
+        step = np.where(share > 0, np.round(_BINS * np.log2(np.maximum(share, 1e-18))), -1000).astype(np.int64)
+        return _summed(cell * 4096 + step + 2048, n_tokens=np.ones(len(cell)))
+
+    sent = held.sparkSession.sparkContext.broadcast(m)
+    sums = _sums_over_tokens(held, m, sent, begin, end).where("n_tokens > 0")
+    cells = sums.groupBy("row").agg(F.sum("n_tokens").alias("n")).toArrow()
+    sent.destroy()
+    code, n = cells["row"].to_numpy(), cells["n"].to_numpy()
+    bucket, level, step = code // 4096 // 1024, code // 4096 % 1024 - 1, code % 4096 - 2048
     parts = np.stack(
         [
             np.where(step > -1000, 2.0 ** (step / _BINS), 0.0),
@@ -216,81 +463,25 @@ def score_texts(docs: DataFrame, m: NgramModel) -> DataFrame:
 
     Returns one row per input row: `doc_id`, `n_tokens` (words and one end), `n_known` (tokens seen in
     training), `train_tokens`, `base_score` (each token's share of all, with 0.1 added to every count)
-    and `score` (the model's). A null or empty text is one end token.
+    and `score` (the model's). A null or empty text is one end token. Rows are known by their place, so `docs`
+    must have the same rows in the same order each time it is read, as a stored table has.
     """
     total, distinct = max(m.total, 1), m.distinct
     room = total + 0.1 * (distinct + 1) if m.total else 0.1 * (distinct + 1)
     weights = m.weights
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch, "text"):
-                words, bounds = tokens(part)
-                bucket, share, count = _estimates(words, bounds, m)
-                known = count >= 0
-                w = weights[bucket]
-                chance = w[:, 0] * share + w[:, 1] * count / total + w[:, 2] / (distinct + 1)
-                score = np.where(known, np.log10(np.where(known, chance, 1.0)), 0.0)
-                base = np.where(known, np.log10((np.maximum(count, 0) + 0.1) / room), 0.0)
-                heads = bounds[:-1]
-                row = np.repeat(np.arange(part.num_rows), np.diff(bounds))[~known]
-                sizes = np.bincount(row, minlength=part.num_rows)
-                rare = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
-                    pa.StructArray.from_arrays(
-                        [pa.array(words[~known].view(np.int64)), pa.array(bucket[~known].astype(np.int8))], ["word", "bucket"]
-                    ),
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        part.column("text_hash"),
-                        pa.array(np.diff(bounds)),
-                        pa.array(np.add.reduceat(known & (count > 0), heads, dtype=np.int64)),
-                        pa.array(np.add.reduceat(base, heads)),
-                        pa.array(np.add.reduceat(score, heads)),
-                        rare,
-                    ],
-                    names=["doc_id", "text_hash", "n_tokens", "n_known", "base_score", "score", "rare"],
-                )
-
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    direct = stage(
-        keyed.mapInArrow(
-            run,
-            "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double, "
-            "rare array<struct<word: long, bucket: tinyint>>",
-        )
-    )
-    by_bucket = F.array(*(F.array(*(F.lit(float(x)) for x in w)) for w in weights))
-    n = F.coalesce("n", F.lit(0))
-    mix = F.get(by_bucket, F.col("bucket").cast("int"))
-    sums = (
-        direct.select("doc_id", "text_hash", F.inline("rare"))
-        .join(m.unigrams.select("word", "n"), "word", "left")
-        .groupBy("doc_id", "text_hash")
-        .agg(
-            F.sum((n > 0).cast("long")).alias("more_known"),
-            F.sum(F.log10((n + 0.1) / room)).alias("more_base"),
-            F.sum(F.log10(F.get(mix, F.lit(1)) * n / total + F.get(mix, F.lit(2)) / (distinct + 1))).alias("more_score"),
-        )
-    )
-    key = ["doc_id", "text_hash"]
-    alike = direct.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("rows"), *(F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))
+    def begin(row: np.ndarray, seen: np.ndarray, count: np.ndarray) -> tuple:
+        w = weights[_bucket(seen)]
+        chance = w[:, 1] * count / total + w[:, 2] / (distinct + 1)
+        base = np.log10((count + 0.1) / room)
+        sums = _summed(row, n_tokens=np.ones(len(row)), n_known=count > 0, base_score=base, score=np.log10(chance))
+        return sums, row, w[:, 0] / np.maximum(seen, 1) / chance
+
+    def end(row: np.ndarray, gain: np.ndarray) -> pa.RecordBatch:
+        return _summed(row[gain > 0], score=np.log1p(gain[gain > 0]) / np.log(10))
+
+    sent = docs.sparkSession.sparkContext.broadcast(m)
+    sums = _sums_over_tokens(docs, m, sent, begin, end).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))
     )
-    left, right = alike.alias("l"), sums.alias("r")
-    joined = left.join(right, F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")) & F.col("l.text_hash").eqNullSafe(F.col("r.text_hash")), "left")
-
-    def whole(own: str, more: str) -> Column:
-        return (F.col(own) + F.coalesce(F.col(more) / F.col("rows"), F.lit(0))).alias(own)
-
-    return joined.select(
-        "l.doc_id",
-        "n_tokens",
-        whole("n_known", "more_known").cast("long").alias("n_known"),
-        F.lit(m.total).cast("long").alias("train_tokens"),
-        whole("base_score", "more_base"),
-        whole("score", "more_score"),
-        F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("copy"),
-    ).drop("copy")
+    return sums.select("doc_id", "n_tokens", "n_known", F.lit(m.total).cast("long").alias("train_tokens"), "base_score", "score")

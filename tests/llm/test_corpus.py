@@ -68,6 +68,32 @@ def test_text_scores(spark):
     assert all(r.score < 0 for r in got)
 
 
+@pytest.mark.parametrize("at_hand", [None, 20, 0])
+def test_scores_use_every_pair_of_words(spark, monkeypatch, at_hand):
+    """Also those that are a few millionths of all, and however many counts each task has at hand."""
+    from pyspark.sql import functions as F
+
+    if at_hand is not None:
+        monkeypatch.setattr(ngramlm, "WORDS_AT_HAND", at_hand)
+        monkeypatch.setattr(ngramlm, "PAIRS_AT_HAND", at_hand)
+    rows = documents() + [(5000, "word " * 300_000, None, None, 1)]
+    docs = frame(spark, rows)
+    model = ngramlm.fit_ngrams(docs, F.col("doc_id") % 5 == 1)
+    texts = [(i, [*words(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""]) for i, t, *_ in rows]
+    count = collections.Counter(w for _, t in texts for w in t)
+    pairs = collections.Counter(p for _, t in texts for p in zip(["", *t], t))
+    total = sum(count.values())
+
+    def chance(before, word):
+        w = model.weights[int(math.log2(count[before])) + 1]
+        return w[0] * pairs[before, word] / count[before] + w[1] * count[word] / total + w[2] / (len(count) + 1)
+
+    expected = sorted((i or -1, len(t), sum(math.log10(chance(*p)) for p in zip(["", *t], t))) for i, t in texts)
+    got = sorted((r.doc_id or -1, r.n_tokens, r.score) for r in ngramlm.score_texts(docs, model).collect())
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in expected], rel=1e-6)
+
+
 def test_rare_words_score_alike_in_the_task_and_by_the_join(spark, monkeypatch):
     docs = frame(spark)
     from pyspark.sql import functions as F
@@ -77,10 +103,10 @@ def test_rare_words_score_alike_in_the_task_and_by_the_join(spark, monkeypatch):
         return sorted((r.doc_id or -1, r.n_known, r.base_score, r.score) for r in ngramlm.score_texts(docs, model).collect())
 
     near = scores()
-    monkeypatch.setattr(ngramlm, "WORD_SHARE", 1e-3)
-    monkeypatch.setattr(ngramlm, "PAIR_SHARE", 1e-3)
+    monkeypatch.setattr(ngramlm, "WORDS_AT_HAND", 30)
+    monkeypatch.setattr(ngramlm, "PAIRS_AT_HAND", 30)
     far = scores()
-    assert [(a, b, round(c, 6)) for a, b, c, _ in near] == [(a, b, round(c, 6)) for a, b, c, _ in far]
+    assert [(a, b, round(c, 6), round(d, 3)) for a, b, c, d in near] == [(a, b, round(c, 6), round(d, 3)) for a, b, c, d in far]
 
 
 def test_held_out_texts_score_above_the_base(spark, data_root):
