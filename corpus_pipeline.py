@@ -28,8 +28,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    found = decontaminate.benchmark_matches(docs, jobs.read(spark, sf_dir, "benchmark"))
+    """Documents that contain no benchmark item and no 13 words in a row of one, as are left when lines were taken out."""
+    found = decontaminate.benchmark_matches(docs, jobs.read(spark, sf_dir, "benchmark"), run=13)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -70,7 +70,7 @@ def template_windows(texts: DataFrame, key: str, width: int) -> DataFrame:
     return words.select(key, F.inline(windows))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8, run: int | None = None) -> DataFrame:
     """Benchmark items that a document contains: one row per `doc_id` and `item_id`, with the `share` found.
 
     `docs` has `doc_id` and `text`, `benchmark` has `item_id` and `text`; other columns are ignored. An
@@ -78,6 +78,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, sha
     together when they lie at the same distance from their place in the item, and only if no value
     of the item meets two different values of the document there.
 
+    With `run`, an item is also found, whatever its share, when at least that many of its words in a row stand
+    in the document as they are, numbers and names included. `run` must be at least twice `width`.
+
     Null and empty texts, and items shorter than `width` words, match nothing. Rows without an id are
     ignored; rows that repeat an id are taken together.
     """
@@ -89,15 +92,30 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, sha
         F.array(*(F.struct(F.col(f"item_{c}").alias("was"), F.col(c).alias("now")) for c in ("first", "last"))),
         lambda s: s["was"].isNotNull(),
     )
+    sums = [F.collect_set("item_pos").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")]
+    verbatim = F.lit(False)
+    if run is not None:
+        if run < 2 * width:
+            raise ValueError("run must be at least twice width")
+        # Each word in a long run of windows begins or ends one of them, so equal outer values make all words equal.
+        equal = F.col("first").eqNullSafe(F.col("item_first")) & F.col("last").eqNullSafe(F.col("item_last"))
+        sums.append(F.collect_set(F.when(equal, F.col("item_pos"))).alias("same"))
+        verbatim = F.exists("same", lambda p: F.size(F.array_intersect("same", F.sequence(p, p + (run - width)))) > run - width)
+    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["was"])))
     aligned = (
         found.groupBy("doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
-        .agg(F.collect_set("item_pos").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-        .where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["was"]))))
+        .agg(*sums)
+        .withColumn("verbatim", verbatim)
+        .where(consistent | F.col("verbatim"))
     )
     return (
         aligned.groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"))
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list(F.when(consistent, F.col("places")))))).alias("n_found"),
+            F.max("verbatim").alias("verbatim"),
+        )
         .join(sizes, "item_id")
-        .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"))
-        .where(F.col("share") >= share)
+        .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"), "verbatim")
+        .where((F.col("share") >= share) | F.col("verbatim"))
+        .drop("verbatim")
     )

@@ -177,6 +177,17 @@ def test_benchmark_matches(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 10), (2, 10), (5, 11)}
 
 
+def test_long_verbatim_parts_of_benchmark_items(spark):
+    """An item made up for the test, of which documents hold a part: as it is, too short, and with another number."""
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    words[25] = "7"
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    parts = [words[20:33], words[20:32], [*words[20:25], "8", *words[26:33]], words[:12] + ["x"] + words[12:24]]
+    docs = frame(spark, [(i, f"before it {' '.join(p)} after it", None, None, 1) for i, p in enumerate(parts)])
+    assert decontaminate.benchmark_matches(docs, items).count() == 0
+    assert [r.doc_id for r in decontaminate.benchmark_matches(docs, items, run=13).collect()] == [0]
+
+
 def test_languages(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = "crc32(cast(doc_id AS string)) % 5 = 0"
