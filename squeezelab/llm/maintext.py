@@ -162,6 +162,9 @@ def fit_page_model(pages: DataFrame) -> dict[str, list[float]]:
     each child's label. Two things are rare in the labelled pages but common elsewhere: prose in page
     furniture, and furniture inside the main text. The frequencies for them are therefore mixed with a
     tenth of equal shares, so that the rest of the evidence can outvote them. The pages are counted where they lie; a few dozen sums reach the driver.
+
+    Raises ValueError if there are pages but none of them marks its main text; a model learned from other
+    pages can be used for those.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,6 +183,8 @@ def fit_page_model(pages: DataFrame) -> dict[str, list[float]]:
 
     usable = pages.where("html IS NOT NULL AND page_id IS NOT NULL").select("page_id", "html")
     sums = usable.mapInPandas(count, "key string, label int, n long").groupBy("key", "label").agg(F.sum("n")).collect()
+    if not sums and not usable.isEmpty():
+        raise ValueError("no page marks its main text by an article or main element")
     # The labels exclude furniture from content by rule, so its count there starts from next to nothing.
     counts: dict[str, list[float]] = {}
     for key, label, n in sums:

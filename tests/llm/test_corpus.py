@@ -187,6 +187,12 @@ def test_main_text(spark, data_root):
         assert r.text == "\n\n".join(maintext.html.unescape(b) for b in blocks if b)
 
 
+def test_pages_without_any_marked_text_teach_nothing(spark):
+    plain = PAGE.replace("ARTICLE{mark}", "div").replace("ARTICLE{end}", "div")
+    with pytest.raises(ValueError, match="no page marks"):
+        maintext.fit_page_model(spark.createDataFrame([(1, "u", plain)], "page_id long, url string, html string"))
+
+
 def test_marginals_are_exact():
     """Messages against the sum over all labellings of a small tree."""
     import itertools
