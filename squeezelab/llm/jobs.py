@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squeezelab.llm import decontaminate, langid, linededup, maintext, neardup, ngramlm, passages, pieces, tokenstore, vectordup
+from squeezelab.llm import decontaminate, langid, linededup, maintext, neardup, ngramlm, passages, pieces, tokenstore, vectordup, wordruns
 from squeezelab.workspace import run_dir, table_path
 
 
@@ -107,3 +107,18 @@ def repeated_passages(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every document without the passages of 35 words that stand in another place too, as counts and a digest."""
     rest = passages.drop_repeated_passages(read(spark, raw_dir, "documents"))
     return rest.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic word runs, the strongest one, and digests of all runs and of the rest."""
+    found = wordruns.word_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(best[c].alias(c) for c in ("start", "length", "period")),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
