@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squeezelab.llm import decontaminate, langid, linededup, maintext, neardup, ngramlm, passages, pieces, tokenstore, vectordup, wordruns
+from squeezelab.llm import chatrepair, decontaminate, langid, linededup, maintext, neardup, ngramlm, passages, pieces, tokenstore, vectordup, wordruns
 from squeezelab.workspace import run_dir, table_path
 
 
@@ -122,3 +122,23 @@ def word_run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with every one of the `conversations`, and the cheapest repair of its `turns`."""
+    span = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
+    gaps = turns.groupBy("conv_id").agg(F.coalesce(span, F.lit(0)).alias("gaps"))
+    repaired = chatrepair.conversation_digests(chatrepair.repair_conversations(turns))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (
+        conversations.select("conv_id")
+        .distinct()
+        .join(gaps, "conv_id", "left")
+        .join(repaired, "conv_id", "left")
+        .select(
+            "conv_id",
+            *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+            F.coalesce("audit", F.lit("")).alias("audit"),
+            F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+        )
+    )
