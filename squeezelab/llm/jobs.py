@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squeezelab.llm import chatrepair, decontaminate, langid, linededup, maintext, neardup, ngramlm, passages, pieces, tokenstore, vectordup, wordruns
+from squeezelab.llm import chatrepair, decontaminate, langid, linededup, maintext, neardup, ngramlm, passages, pieces, secretscan, tokenstore, vectordup, wordruns
 from squeezelab.workspace import run_dir, table_path
 
 
@@ -142,3 +142,19 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
             F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
         )
     )
+
+
+def secret_spans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts and a digest of the certain forms, and all spans as text."""
+    found = secretscan.scan_secrets(read(spark, raw_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*secretscan.BASE))
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secretscan.BASE
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
