@@ -151,10 +151,11 @@ def secret_spans(spark: SparkSession, raw_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = F.filter("spans", lambda s: s["kind"].isin(*secretscan.BASE))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secretscan.BASE
-    ]
+    def of_kind(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    base = of_kind(*secretscan.BASE)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secretscan.BASE]
     return found.select(
         "doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
