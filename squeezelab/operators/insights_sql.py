@@ -57,7 +57,7 @@ FROM mart_category_pressure GROUP BY idbank, commodity
 
 # Category × commodity mean score over all history, 0 for empty pairs.
 SQUEEZE_MATRIX_MEAN_SQL = f"""
-WITH p AS mart_category_pressure
+WITH p AS (FROM mart_category_pressure)
 SELECT c.inflation_category, k.commodity, coalesce(avg(p.cost_squeeze_score), 0) AS mean_score
 FROM (SELECT DISTINCT inflation_category FROM p) c
 CROSS JOIN (SELECT DISTINCT commodity FROM p) k
@@ -203,7 +203,7 @@ FROM dim_product GROUP BY 1
 """
 
 SAMPLE_BRANDS_SQL = f"""
-WITH d AS dim_product,
+WITH d AS (FROM dim_product),
 firsts AS (
     SELECT primary_commodity_exposure AS commodity, brand, min(product_id) AS pos
     FROM d WHERE brand IS NOT NULL GROUP BY 1, 2
@@ -258,7 +258,7 @@ SELECT 'fx', currency, max(date), count(*)::BIGINT FROM ({CLEAN_FX_RATES_SQL}) G
 
 # Squeeze score with the commodity YoY in the CPI series' own currency (monthly mean reference rates).
 FX_ADJUSTED_PRESSURE_SQL = f"""
-WITH p AS mart_category_pressure,
+WITH p AS (FROM mart_category_pressure),
 r AS (SELECT currency, date, fx_rate FROM ({FACT_FX_SQL})),
 l AS (
     SELECT p.*, s.currency,
@@ -300,7 +300,7 @@ FROM m
 # Best lag (0-12 pressure rows) of commodity YoY against CPI YoY per series and commodity.
 _LAGS = range(13)
 PASS_THROUGH_LAG_SQL = f"""
-WITH p AS mart_category_pressure,
+WITH p AS (FROM mart_category_pressure),
 s AS (
     SELECT idbank, commodity, yoy_inflation_pct AS y,
            {", ".join(f"lag(commodity_yoy_pct, {k}) OVER w AS x{k}" for k in _LAGS)}

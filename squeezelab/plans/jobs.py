@@ -2,7 +2,8 @@
 
 Jobs that own a table (the ingests, quarantines and builders) write it into a fresh run folder
 under the shared work folder (`spark.checkpoint.dir`) and return its scan, which also cuts the
-lineage. Read-only report jobs return their lazy plan.
+lineage. The ingests and the product dimension also take the folder of lasting tables (`tables_dir`): there, a
+delivery without rows leaves the table of earlier runs in force. Read-only report jobs return their lazy plan.
 """
 
 from __future__ import annotations
@@ -12,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from squeezelab import defaults
 from squeezelab.operators import ingest, insights, marts, timeseries
 from squeezelab.plans.inputs import RawInputs
+from squeezelab.schemas import DIM_PRODUCT, PRODUCT_DOCS
 from squeezelab.sources.landed import read_fx_csv
-from squeezelab.sources.sinks import write_if_rows, write_table
-from squeezelab.sources.tables import read_optional_or_empty
+from squeezelab.sources.lasting import read_lasting, replace_table
+from squeezelab.sources.sinks import write_table
+from squeezelab.sources.tables import read_optional
 from squeezelab.workspace import run_dir, table_path
 
 
-def _write_clean(spark: SparkSession, job: str, name: str, df: DataFrame) -> DataFrame:
-    """Write a clean raw table only if the batch has rows, then return the stored table."""
-    path = table_path(run_dir(spark, job), name)
-    write_if_rows(df, path)
-    return read_optional_or_empty(spark, path, df.schema)
+def _write_clean(spark: SparkSession, job: str, name: str, df: DataFrame, tables_dir: str | None) -> DataFrame:
+    """Replace the clean table only if the batch has rows, then return the table in force."""
+    path = f"{tables_dir or run_dir(spark, job)}/{name}"
+    written = replace_table(df, path, allow_empty=False)
+    return written if written is not None else read_lasting(spark, path, df.schema) or spark.createDataFrame([], df.schema)
 
 
 def _write(spark: SparkSession, job: str, name: str, df: DataFrame, order_by=None) -> DataFrame:
@@ -32,9 +35,9 @@ def _write(spark: SparkSession, job: str, name: str, df: DataFrame, order_by=Non
 # ------------------------------------------------------------------ ingest and quarantine
 
 
-def ingest_price_bars(spark: SparkSession, raw_dir: str) -> DataFrame:
+def ingest_price_bars(spark: SparkSession, raw_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Clean bars: one USD price per contract and bar day, latest correction winning."""
-    return _write_clean(spark, "ingest_price_bars", "clean_price_bars", RawInputs(spark, raw_dir).clean_bars())
+    return _write_clean(spark, "ingest_price_bars", "clean_price_bars", RawInputs(spark, raw_dir).clean_bars(), tables_dir)
 
 
 def quarantine_price_bars(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -44,14 +47,14 @@ def quarantine_price_bars(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _write(spark, "quarantine_price_bars", "price_bar_quarantine", rejects)
 
 
-def ingest_fx_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+def ingest_fx_rates(spark: SparkSession, raw_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Clean FX: one rate per currency and day."""
-    return _write_clean(spark, "ingest_fx_rates", "clean_fx_rates", RawInputs(spark, raw_dir).clean_fx())
+    return _write_clean(spark, "ingest_fx_rates", "clean_fx_rates", RawInputs(spark, raw_dir).clean_fx(), tables_dir)
 
 
-def ingest_fx_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_fx_csv(spark: SparkSession, landing_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Clean FX from the central bank's CSV downloads in `landing_dir`."""
-    return _write_clean(spark, "ingest_fx_csv", "clean_fx_rates", ingest.clean_fx_rates(read_fx_csv(spark, landing_dir)))
+    return _write_clean(spark, "ingest_fx_csv", "clean_fx_rates", ingest.clean_fx_rates(read_fx_csv(spark, landing_dir)), tables_dir)
 
 
 def quarantine_fx_observations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -60,9 +63,9 @@ def quarantine_fx_observations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _write(spark, "quarantine_fx_observations", "fx_quarantine", rejects)
 
 
-def ingest_cpi_observations(spark: SparkSession, raw_dir: str) -> DataFrame:
+def ingest_cpi_observations(spark: SparkSession, raw_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Clean CPI: one current index value per listed series and month."""
-    return _write_clean(spark, "ingest_cpi_observations", "clean_cpi_observations", RawInputs(spark, raw_dir).clean_cpi())
+    return _write_clean(spark, "ingest_cpi_observations", "clean_cpi_observations", RawInputs(spark, raw_dir).clean_cpi(), tables_dir)
 
 
 def quarantine_cpi_observations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -72,9 +75,9 @@ def quarantine_cpi_observations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _write(spark, "quarantine_cpi_observations", "cpi_quarantine", rejects)
 
 
-def ingest_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+def ingest_products(spark: SparkSession, raw_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Clean catalogue: one product row per barcode."""
-    return _write_clean(spark, "ingest_products", "clean_products", RawInputs(spark, raw_dir).clean_products())
+    return _write_clean(spark, "ingest_products", "clean_products", RawInputs(spark, raw_dir).clean_products(), tables_dir)
 
 
 # ------------------------------------------------------------------ resampling and latest values
@@ -159,9 +162,13 @@ def build_dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _write(spark, "build_dim_date", "dim_date", RawInputs(spark, raw_dir).dim_date(), ["date"])
 
 
-def build_dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """dim_product with each product's primary commodity exposure."""
-    return _write(spark, "build_dim_product", "dim_product", RawInputs(spark, raw_dir).dim_product())
+def build_dim_product(spark: SparkSession, raw_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """dim_product with each product's primary commodity exposure; without a catalogue, the table as it was."""
+    path = f"{tables_dir or run_dir(spark, 'build_dim_product')}/dim_product"
+    docs = read_optional(spark, table_path(raw_dir, "product_docs"), PRODUCT_DOCS)
+    if docs is None:
+        return read_lasting(spark, path, DIM_PRODUCT) or spark.createDataFrame([], DIM_PRODUCT)
+    return replace_table(marts.dim_product(ingest.clean_products(docs)), path)
 
 
 # ------------------------------------------------------------------ pressure views

@@ -8,6 +8,8 @@ replaces, never appends). With no catalogue dump, dim_product is skipped and an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,30 +32,40 @@ SORT_ORDER: dict[str, tuple[str, ...]] = {
 }
 
 
+def build_tables(
+    write: Callable[[str, DataFrame], DataFrame],
+    facts: DataFrame,
+    inflation: DataFrame,
+    fx: DataFrame,
+    products: DataFrame | None,
+    links: DataFrame,
+    instruments: DataFrame,
+) -> None:
+    """Hand the seven tables to `write`, which stores a table and returns its scan; without `products`, all but dim_product."""
+    facts = write("fact_commodities", facts.select(*marts.FACT_COMMODITY_COLUMNS))
+    inflation = write("fact_inflation", inflation)
+    fx = write("fact_fx", fx)
+
+    # Fact rows are one-to-one with CPI months and price weeks, so the calendar reads them back.
+    write("dim_date", marts.dim_date(inflation, facts))
+    if products is not None:
+        write("dim_product", marts.dim_product(products))
+    write("mart_category_pressure", marts.category_pressure(inflation, facts, fx, links, instruments))
+    write("mart_momentum", marts.momentum(facts))
+
+
 def refresh_tables(spark: SparkSession, raw_dir: str, marts_dir: str) -> dict[str, DataFrame]:
     """Rebuild the tables under `marts_dir`; returns the scans of the tables written by this run."""
     raw = RawInputs(spark, raw_dir)
     written: dict[str, DataFrame] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        order = SORT_ORDER.get(name)
-        written[name] = write_table(df, table_path(marts_dir, name), list(order) if order else None)
+        written[name] = write_table(df, table_path(marts_dir, name), SORT_ORDER.get(name))
         return written[name]
 
-    facts = write("fact_commodities", raw.facts().select(*marts.FACT_COMMODITY_COLUMNS))
-    inflation = write("fact_inflation", raw.inflation())
-    fx = write("fact_fx", raw.fx())
-
-    # Fact rows are one-to-one with CPI months and price weeks, so the calendar reads them back.
-    write("dim_date", marts.dim_date(inflation, facts))
-
     docs = read_optional(spark, table_path(raw_dir, "product_docs"), PRODUCT_DOCS)
-    if docs is not None:
-        write("dim_product", marts.dim_product(clean_products(docs)))
-
-    instruments = raw.raw("instruments")
-    write("mart_category_pressure", marts.category_pressure(inflation, facts, fx, raw.raw("category_links"), instruments))
-    write("mart_momentum", marts.momentum(facts))
+    products = clean_products(docs) if docs is not None else None
+    build_tables(write, raw.facts(), raw.inflation(), raw.fx(), products, raw.raw("category_links"), raw.raw("instruments"))
     return written
 
 

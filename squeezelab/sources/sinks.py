@@ -36,19 +36,6 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_if_rows(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> bool:
-    """Overwrite `path` only when the new batch has rows; an empty batch keeps the old table.
-
-    The batch is staged once (`stage`), so the plan runs once: the emptiness test reads a single
-    row group of that copy and the table is written from it.
-    """
-    batch = stage(df)
-    if batch.isEmpty():
-        return False
-    write_table(batch, path, order_by)
-    return True
-
-
 def write_report(df: DataFrame, path: str) -> None:
     """Write one-row report frames as compact JSON lines, keeping null fields as explicit nulls."""
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from squeezelab import schemas
 from squeezelab.operators import ingest, timeseries
 from squeezelab.plans.refresh import refresh_marts
-from squeezelab.sources.sinks import write_if_rows
 from squeezelab.sources.tables import read_raw, read_table
 from squeezelab.streaming import upsert
 from squeezelab.streaming.weekly import read_weekly_close, start_weekly_close
@@ -79,14 +78,6 @@ def test_weekly_close_stream_restart_picks_up_late_rows(spark, small_dir, tmp_pa
     _same(read_weekly_close(spark, updates), timeseries.weekly_close(ingest.clean_price_bars(bars, instruments)))
 
 
-def test_write_if_rows_keeps_old_table_on_empty_batch(spark, tmp_path):
-    path = str(tmp_path / "t")
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    assert write_if_rows(df, path)
-    assert not write_if_rows(df.where("x > 5"), path)
-    assert sorted(r.x for r in spark.read.parquet(path).collect()) == [1, 2]
-
-
 def test_refresh_without_catalogue_keeps_dim_product(spark, small_dir, tmp_path):
     marts = str(tmp_path / "marts")
     first = {r.table_name: r.row_count for r in refresh_marts(spark, small_dir, marts).collect()}
