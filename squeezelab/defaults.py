@@ -23,6 +23,16 @@ EXPOSURE_LABELS: tuple[str, ...] = ("Cocoa", "Coffee", "Sugar", "Wheat", "Other"
 RISK_BANDS: tuple[tuple[float, str], ...] = ((30.0, "Critical"), (10.0, "High"), (0.0, "Moderate"))
 RISK_FLOOR_LABEL = "Low"
 
+# A commodity more than this % above the year before is a price shock: the start of the band High.
+SHOCK_YOY_PCT = 10.0
+
+# Forecasts look this many months ahead, and need this many past pairs of months.
+FORECAST_MONTHS = 6
+FORECAST_PAIRS = 12
+
+# Instants (UTC) for which past squeeze scores are rebuilt: the first days of twelve months.
+BACKTEST_VINTAGES: tuple[str, ...] = tuple(f"{2025 + m // 12}-{m % 12 + 1:02d}-01 00:00:00" for m in range(6, 18))
+
 # Underlyings every price feed must cover, and the three headline prices of the report.
 REQUIRED_UNDERLYINGS: tuple[str, ...] = ("Cocoa", "Coffee", "Sugar", "Wheat")
 HEADLINE_PRICES: tuple[tuple[str, str], ...] = (

@@ -11,6 +11,7 @@ from squeezelab.functions.core import (
     first_token,
     format_day,
     format_period,
+    month_number,
     month_start,
     monday_of,
     nan_to_null,
@@ -30,6 +31,7 @@ __all__ = [
     "first_token",
     "format_day",
     "format_period",
+    "month_number",
     "month_start",
     "monday_of",
     "nan_to_null",

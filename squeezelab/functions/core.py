@@ -41,6 +41,11 @@ def monday_of(d: ColumnOrName) -> Column:
     return F.trunc(_col(d), "week")
 
 
+def month_number(d: ColumnOrName) -> Column:
+    """Months counted through all years: neighbouring months differ by 1."""
+    return F.year(_col(d)) * 12 + F.month(_col(d))
+
+
 def format_day(d: ColumnOrName) -> Column:
     """`yyyy-MM-dd` label of a DATE."""
     return F.date_format(_col(d), "yyyy-MM-dd")

@@ -243,13 +243,13 @@ def latest_product_versions(docs: DataFrame) -> DataFrame:
     )
 
 
-def parse_product_doc(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_product_doc(versions: DataFrame, keep: tuple[str, ...] = (), complete: bool = True) -> DataFrame:
     """Cleaned product columns from the JSON document of each kept version.
 
     The document is parsed as map<string,string>, so an absent key and a JSON null stay apart:
     origin_country is 'Unknown' only when `origins` is absent. brand and category are the first
     comma-separated item, trimmed; nutriscore is upper-cased. Rows without product_name or brand
-    are dropped; empty strings survive.
+    are dropped if only `complete` ones are wanted; empty strings survive.
     """
     m = F.from_json("doc", PRODUCT_DOC)
 
@@ -270,7 +270,7 @@ def parse_product_doc(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         "popularity_key",
         *keep,
     )
-    return cleaned.where(F.col("product_name").isNotNull() & F.col("brand").isNotNull())
+    return cleaned.where(F.col("product_name").isNotNull() & F.col("brand").isNotNull()) if complete else cleaned
 
 
 def clean_products(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -61,11 +61,11 @@ def latest_fact_values(facts: DataFrame) -> DataFrame:
     return out.select("ticker", "date", *values)
 
 
-def latest_squeeze(pressure: DataFrame) -> DataFrame:
-    """Per (idbank, commodity): latest non-null score, commodity YoY and CPI YoY, each separately."""
+def latest_squeeze(pressure: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (idbank, commodity) and columns `by`: latest non-null score, commodity YoY and CPI YoY, each separately."""
     values = ["cost_squeeze_score", "commodity_yoy_pct", "yoy_inflation_pct"]
-    out = latest_non_null(pressure, ["idbank", "commodity"], values + ["inflation_category"])
-    return out.select("idbank", "inflation_category", "commodity", "date", *values)
+    out = latest_non_null(pressure, [*by, "idbank", "commodity"], values + ["inflation_category"])
+    return out.select(*by, "idbank", "inflation_category", "commodity", "date", *values)
 
 
 # ------------------------------------------------------------------ matrices and bins
@@ -479,6 +479,15 @@ def sample_brands(dim_product: DataFrame, n: int = SAMPLE_BRANDS) -> DataFrame:
     )
 
 
+def exposure_yoy(latest_yoy: DataFrame, instruments: DataFrame | None = None) -> DataFrame:
+    """Latest YoY change of each commodity's continuous series, rounded half to even to one decimal."""
+    return (
+        continuous_series(latest_yoy, instruments)
+        .groupBy(F.col("underlying").alias("commodity"))
+        .agg(round_half_even(F.max_by("yoy_change_pct", "date"), 1).alias("commodity_yoy_pct"))
+    )
+
+
 def risk_table(
     dim_product: DataFrame,
     latest_yoy: DataFrame,
@@ -492,14 +501,10 @@ def risk_table(
     """
     counts = exposure_counts(dim_product)
     brands = sample_brands(dim_product, n_brands)
-    yoy = continuous_series(latest_yoy, instruments).groupBy(F.col("underlying").alias("commodity")).agg(
-        F.max_by("yoy_change_pct", "date").alias("_yoy")
-    )
-    rounded = round_half_even(F.coalesce(F.col("_yoy"), F.lit(0.0)), 1)
     return (
         counts.join(brands, "commodity", "left")
-        .join(yoy, "commodity", "left")
-        .select("commodity", "product_count", "sample_brands", rounded.alias("commodity_yoy_pct"))
+        .join(exposure_yoy(latest_yoy, instruments), "commodity", "left")
+        .select("commodity", "product_count", "sample_brands", F.coalesce("commodity_yoy_pct", F.lit(0.0)).alias("commodity_yoy_pct"))
         .withColumn("risk_level", risk_level("commodity_yoy_pct", bands))
     )
 

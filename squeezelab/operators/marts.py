@@ -8,10 +8,9 @@
 Each builder is a pure DataFrame function. The three facts each use one window specification, so
 each is one exchange on the series key plus one sort. The pressure mart reduces commodity weeks to
 months (one row per underlying and month) before it joins, so its joins take the inflation fact on
-one side and month-grain frames on the other. The commodity months are materialised and counted
-first and broadcast under a row bound, so the inflation rows, which grow with the number of CPI
-series, are never shuffled for that join; the bridge and the FX months are small scans or
-aggregates that Spark sizes and broadcasts itself.
+one side and month-grain frames on the other. The commodity months are written first, so that Spark knows
+their size and need not shuffle the inflation rows, which grow with the number of CPI series, while
+they are few; the bridge and the FX months are small scans or aggregates that Spark sizes itself.
 """
 
 from __future__ import annotations
@@ -59,14 +58,15 @@ MOMENTUM_COLUMNS = (
 # ------------------------------------------------------------------ facts
 
 
-def fact_commodities(weekly: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def fact_commodities(weekly: DataFrame, keep: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """Weekly price fact per contract: week-over-week %, year-over-year % (52 rows) and 13-week mean.
 
     Offsets count rows, not calendar weeks: a missing week shifts the base. Columns as
-    FACT_COMMODITY_COLUMNS plus any input columns named in `keep` (e.g. kind).
+    FACT_COMMODITY_COLUMNS plus any input columns named in `keep` (e.g. kind). Columns `by` are further keys of a series.
     """
-    keys = ["ticker"]
+    keys = [*by, "ticker"]
     return weekly.select(
+        *by,
         "date",
         "ticker",
         "underlying",
@@ -78,13 +78,14 @@ def fact_commodities(weekly: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def fact_inflation(cpi: DataFrame) -> DataFrame:
+def fact_inflation(cpi: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Monthly CPI fact per series: YoY % (12 rows earlier) and month-over-month %.
 
     Null index rows stay in the series and give null changes; a missing month shifts the base.
     """
-    keys = ["idbank"]
+    keys = [*by, "idbank"]
     return cpi.select(
+        *by,
         "date",
         "idbank",
         "category",
@@ -118,13 +119,13 @@ def continuous_series(facts: DataFrame, instruments: DataFrame | None = None) ->
     return facts.join(cont, "ticker", "left_semi")
 
 
-def commodity_months(facts: DataFrame, instruments: DataFrame | None = None) -> DataFrame:
+def commodity_months(facts: DataFrame, instruments: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Continuous weekly facts reduced to (underlying, month): price and YoY of the month's last week.
 
     A week belongs to the month of its Monday; the last week's values are kept even when null.
     """
     cont = continuous_series(facts, instruments)
-    return monthly_last(cont, ["price_usd", "yoy_change_pct"], ["underlying"])
+    return monthly_last(cont, ["price_usd", "yoy_change_pct"], [*by, "underlying"])
 
 
 def category_pressure(
@@ -134,18 +135,20 @@ def category_pressure(
     links: DataFrame,
     instruments: DataFrame | None = None,
     currency: str = BASE_CURRENCY,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Monthly cost squeeze score per CPI series and linked commodity.
 
     Each inflation row fans out to every underlying linked to its category (unlinked categories
     vanish), keeps the pairs whose commodity month has a price, and picks up the base-currency FX
     month when there is one. cost_squeeze_score = commodity YoY - CPI YoY, each null counted as 0,
-    so the first year of a commodity scores minus the CPI YoY.
+    so the first year of a commodity scores minus the CPI YoY. Columns `by`, which both facts have, are further keys.
 
     The commodity months (one row per underlying and month) are written first, so that Spark knows their
     size and broadcasts them by its own threshold.
     """
-    months = commodity_months(facts, instruments).where(F.col("price_usd").isNotNull()).select(
+    months = commodity_months(facts, instruments, by).where(F.col("price_usd").isNotNull()).select(
+        *by,
         F.col("underlying").alias("commodity"),
         "date",
         F.col("price_usd").alias("commodity_price_usd"),
@@ -156,6 +159,7 @@ def category_pressure(
         F.col("category").alias("inflation_category"), F.col("underlying").alias("commodity")
     ).distinct()
     infl = inflation.select(
+        *by,
         "date",
         "idbank",
         F.col("category").alias("inflation_category"),
@@ -167,10 +171,11 @@ def category_pressure(
     )
     joined = (
         infl.join(pairs, "inflation_category", "inner")
-        .join(months, ["commodity", "date"], "inner")
+        .join(months, [*by, "commodity", "date"], "inner")
         .join(fx_month, "date", "left")
     )
     return joined.select(
+        *by,
         *[c for c in PRESSURE_COLUMNS if c != "cost_squeeze_score"],
         squeeze_score("commodity_yoy_pct", "yoy_inflation_pct").alias("cost_squeeze_score"),
     )

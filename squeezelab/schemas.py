@@ -62,6 +62,7 @@ CPI_SERIES = _struct(
     ("base_year", I),
     ("title", S),
 )
+BASKET_WEIGHTS = _struct(("country", S), ("weight_year", I), ("category", S), ("weight", D), ("published_on", DT))
 CPI_OBSERVATION = _struct(("time_period", S), ("obs_value", S), ("obs_status", S))
 CPI_RELEASES = _struct(("idbank", S), ("released_at", TS), ("obs", T.ArrayType(CPI_OBSERVATION)))
 PRODUCT_DOCS = _struct(
@@ -84,6 +85,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "cpi_series": CPI_SERIES,
     "cpi_releases": CPI_RELEASES,
     "product_docs": PRODUCT_DOCS,
+    "basket_weights": BASKET_WEIGHTS,
 }
 
 # ------------------------------------------------------------------ clean inputs

@@ -13,6 +13,7 @@ from squeezelab.plans.inputs import RawInputs
 
 RAW_TABLES = (
     "underlyings", "category_links", "instruments", "price_bars", "fx_rates", "cpi_series", "cpi_releases", "product_docs",
+    "basket_weights",
 )
 
 
