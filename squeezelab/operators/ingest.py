@@ -15,7 +15,7 @@ keys and the catalogue and written, so that Spark knows their size and broadcast
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squeezelab.defaults import MISSING_ORIGIN
@@ -129,6 +129,11 @@ def price_bar_rejects(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def fail_if(malformed: Column, value: Column, message: str, text: Column) -> Column:
+    """`value`, or an error that stops the job where `malformed` holds."""
+    return F.when(malformed, F.raise_error(F.concat(F.lit(f"{message}: "), F.coalesce(text, F.lit("null"))))).otherwise(value)
+
+
 # ------------------------------------------------------------------ FX reference rates
 
 
@@ -146,13 +151,17 @@ def fx_fields(fx: DataFrame) -> DataFrame:
     )
 
 
-def clean_fx_rates(fx: DataFrame) -> DataFrame:
+def clean_fx_rates(fx: DataFrame, strict: bool = False) -> DataFrame:
     """One rate per (currency, date): drops impossible dates and null/non-numeric/NaN values.
 
-    Exact repeats collapse; when different valid rates remain for a day, the smallest is kept.
-    Columns: currency, date, rate.
+    Exact repeats collapse; when different valid rates remain for a day, the smallest is kept. If `strict`, an
+    impossible date stops the job. Columns: currency, date, rate.
     """
-    valid = fx_fields(fx).where(F.col("date").isNotNull() & F.col("rate").isNotNull())
+    fields = fx_fields(fx)
+    if strict:
+        date = fail_if(F.col("date").isNull(), F.col("date"), "malformed TIME_PERIOD", F.col("time_period"))
+        fields = fields.withColumn("date", date)
+    valid = fields.where(F.col("date").isNotNull() & F.col("rate").isNotNull())
     return valid.groupBy("currency", "date").agg(F.min("rate").alias("rate"))
 
 
@@ -190,15 +199,27 @@ def cpi_observation_fields(releases: DataFrame) -> DataFrame:
     )
 
 
-def clean_cpi_observations(releases: DataFrame, series: DataFrame) -> DataFrame:
+def malformed_cpi(releases: DataFrame, series: DataFrame) -> DataFrame:
+    """Observations of listed series that give a period and a value, with `bad_period` and `bad_value`."""
+    given = F.col("time_period").isNotNull() & (F.col("time_period") != "") & F.col("obs_value").isNotNull() & (F.col("obs_value") != "")
+    fields = cpi_observation_fields(releases.join(series.select("idbank"), "idbank", "left_semi"))
+    return fields.select("*", (given & F.col("date").isNull()).alias("bad_period"), (given & ~F.col("value_ok")).alias("bad_value"))
+
+
+def clean_cpi_observations(releases: DataFrame, series: DataFrame, strict: bool = False) -> DataFrame:
     """One current index value per listed series and month.
 
     Keeps observations of idbanks listed in the series catalogue (text compare), with a parseable
     month and a numeric (or 'NaN', kept as null) value. Per (idbank, date) the observation of the
-    latest release wins; repeated releases act as one; equal release times take the largest value.
-    Columns: idbank, category, date, cpi_index.
+    latest release wins; repeated releases act as one; equal release times take the largest value. If `strict`, a period
+    or value of a listed series that is given but malformed stops the job. Columns: idbank, category, date, cpi_index.
     """
-    valid = cpi_observation_fields(releases).where(F.col("date").isNotNull() & F.col("value_ok"))
+    fields = cpi_observation_fields(releases)
+    if strict:
+        text = F.concat_ws(" ", "idbank", "time_period", "obs_value")
+        bad = F.col("bad_period") | F.col("bad_value")
+        fields = malformed_cpi(releases, series).withColumn("date", fail_if(bad, F.col("date"), "malformed observation", text))
+    valid = fields.where(F.col("date").isNotNull() & F.col("value_ok"))
     current = valid.groupBy("idbank", "date").agg(
         F.max(F.struct("released_at", "value")).getField("value").alias("cpi_index")
     )

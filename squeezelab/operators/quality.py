@@ -21,6 +21,7 @@ from squeezelab.defaults import (
     REQUIRED_UNDERLYINGS,
 )
 from squeezelab.functions import as_text
+from squeezelab.operators import ingest
 from squeezelab.operators.combine import side_by_side
 from squeezelab.schemas import CHECK_RESULT
 
@@ -55,6 +56,17 @@ def check_shape(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFr
     return _union(frames)
 
 
+def check_strict(fx: DataFrame, releases: DataFrame, series: DataFrame) -> DataFrame:
+    """How many malformed dates and index values a strict ingest would stop at, repeated rows included."""
+    cpi = ingest.malformed_cpi(releases, series)
+    counted = {
+        "fx.time_period": (ingest.fx_fields(fx), F.col("date").isNull()),
+        "cpi.time_period": (cpi, F.col("bad_period")),
+        "cpi.obs_value": (cpi, F.col("bad_value")),
+    }
+    return _union([df.agg(*_row("strict", subject, F.count_if(bad), F.count_if(bad) == 0)) for subject, (df, bad) in counted.items()])
+
+
 def check_positive(columns: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per subject: the minimum non-null value is above zero (false when there is no value)."""
     frames = []

@@ -87,3 +87,21 @@ WHERE u.plausible_low IS NOT NULL AND u.plausible_high IS NOT NULL
 UNION ALL
 SELECT 'latest_in_range', 'EUR/USD', v::VARCHAR, coalesce(v BETWEEN 0.85 AND 1.30, false) FROM fx
 """
+
+
+# Malformed values at which a strict ingest stops: impossible rate dates, and given CPI periods and values that are none.
+STRICT_INGEST_SQL = """
+WITH given AS (
+    SELECT o.time_period AS period, o.obs_value AS value
+    FROM (SELECT idbank, unnest(obs) AS o FROM cpi_releases) JOIN cpi_series USING (idbank)
+    WHERE o.time_period <> '' AND o.obs_value <> ''
+), counts AS (
+    SELECT 'fx.time_period' AS subject, count(*) AS n FROM fx_rates
+    WHERE try_cast(time_period AS DATE) IS NULL OR NOT regexp_full_match(time_period, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    UNION ALL SELECT 'cpi.time_period', count(*) FROM given
+    WHERE NOT regexp_full_match(period, '[0-9]{4}-[0-9]{2}(-[0-9]{2})?')
+       OR try_cast(CASE WHEN length(period) = 7 THEN period || '-01' ELSE period END AS DATE) IS NULL
+    UNION ALL SELECT 'cpi.obs_value', count(*) FROM given WHERE value <> 'NaN' AND try_cast(value AS DOUBLE) IS NULL
+)
+SELECT 'strict' AS "check", subject, n::VARCHAR AS observed, n = 0 AS passed FROM counts
+"""

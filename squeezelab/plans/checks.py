@@ -32,6 +32,12 @@ def check_table_shapes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.check_shape(tables)
 
 
+def check_strict_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Malformed dates and index values, at which the strict ingests would stop."""
+    raw = RawInputs(spark, raw_dir)
+    return quality.check_strict(raw.raw("fx_rates"), raw.raw("cpi_releases"), raw.raw("cpi_series"))
+
+
 def check_positive_values(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Minimum rate, price and index of the clean inputs are above zero."""
     raw = RawInputs(spark, raw_dir)
@@ -130,6 +136,7 @@ __all__ = [
     "check_report_contract",
     "check_required_underlyings",
     "check_sorted_output",
+    "check_strict_ingest",
     "check_table_shapes",
     "refresh_marts",
     "report_summary",

@@ -14,10 +14,10 @@ from squeezelab import defaults
 from squeezelab.operators import ingest, insights, marts, timeseries
 from squeezelab.plans.inputs import RawInputs
 from squeezelab.schemas import DIM_PRODUCT, PRODUCT_DOCS
-from squeezelab.sources.landed import read_fx_csv
+from squeezelab.sources.landed import read_cpi_sdmx_xml, read_fx_csv, read_products_json
 from squeezelab.sources.lasting import read_lasting, replace_table
 from squeezelab.sources.sinks import write_table
-from squeezelab.sources.tables import read_optional
+from squeezelab.sources.tables import read_optional, read_raw
 from squeezelab.workspace import run_dir, table_path
 
 
@@ -47,9 +47,9 @@ def quarantine_price_bars(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _write(spark, "quarantine_price_bars", "price_bar_quarantine", rejects)
 
 
-def ingest_fx_rates(spark: SparkSession, raw_dir: str, tables_dir: str | None = None) -> DataFrame:
-    """Clean FX: one rate per currency and day."""
-    return _write_clean(spark, "ingest_fx_rates", "clean_fx_rates", RawInputs(spark, raw_dir).clean_fx(), tables_dir)
+def ingest_fx_rates(spark: SparkSession, raw_dir: str, tables_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Clean FX: one rate per currency and day. A strict run fails on an impossible date and changes nothing."""
+    return _write_clean(spark, "ingest_fx_rates", "clean_fx_rates", ingest.clean_fx_rates(read_raw(spark, raw_dir, "fx_rates"), strict), tables_dir)
 
 
 def ingest_fx_csv(spark: SparkSession, landing_dir: str, tables_dir: str | None = None) -> DataFrame:
@@ -57,15 +57,28 @@ def ingest_fx_csv(spark: SparkSession, landing_dir: str, tables_dir: str | None
     return _write_clean(spark, "ingest_fx_csv", "clean_fx_rates", ingest.clean_fx_rates(read_fx_csv(spark, landing_dir)), tables_dir)
 
 
+def ingest_cpi_xml(spark: SparkSession, landing_dir: str, series: DataFrame, tables_dir: str | None = None) -> DataFrame:
+    """Clean CPI from the statistics office's XML messages in `landing_dir` and the catalogue of `series`."""
+    current = ingest.clean_cpi_observations(read_cpi_sdmx_xml(spark, landing_dir), series)
+    return _write_clean(spark, "ingest_cpi_xml", "clean_cpi_observations", current, tables_dir)
+
+
+def ingest_products_json(spark: SparkSession, landing_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Clean catalogue from the search pages in `landing_dir`."""
+    products = ingest.clean_products(read_products_json(spark, landing_dir))
+    return _write_clean(spark, "ingest_products_json", "clean_products", products, tables_dir)
+
+
 def quarantine_fx_observations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Landed FX rows dropped by the FX ingest, with the reason."""
     rejects = ingest.fx_rejects(RawInputs(spark, raw_dir).raw("fx_rates"))
     return _write(spark, "quarantine_fx_observations", "fx_quarantine", rejects)
 
 
-def ingest_cpi_observations(spark: SparkSession, raw_dir: str, tables_dir: str | None = None) -> DataFrame:
-    """Clean CPI: one current index value per listed series and month."""
-    return _write_clean(spark, "ingest_cpi_observations", "clean_cpi_observations", RawInputs(spark, raw_dir).clean_cpi(), tables_dir)
+def ingest_cpi_observations(spark: SparkSession, raw_dir: str, tables_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Clean CPI: one current index value per listed series and month. A strict run fails on malformed text and changes nothing."""
+    releases, series = (read_raw(spark, raw_dir, name) for name in ("cpi_releases", "cpi_series"))
+    return _write_clean(spark, "ingest_cpi_observations", "clean_cpi_observations", ingest.clean_cpi_observations(releases, series, strict), tables_dir)
 
 
 def quarantine_cpi_observations(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -42,6 +42,29 @@ def test_fx_csv_files_keep_their_own_headers(spark, tmp_path):
         landed.read_fx_csv(spark, str(tmp_path)).collect()
 
 
+def test_fx_csv_with_many_columns(spark, tmp_path):
+    """The needed columns come last of a hundred, in a file beside one with three."""
+    names = [f"EXTRA_{i}" for i in range(97)] + ["TIME_PERIOD", "OBS_VALUE", "CURRENCY"]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + "x," * 97 + "2024-01-02,1.1,USD\n")
+    (tmp_path / "narrow.csv").write_text("CURRENCY,TIME_PERIOD,OBS_VALUE\nGBP,2024-01-03,0.9\n")
+    rows = landed.read_fx_csv(spark, str(tmp_path)).orderBy("time_period").collect()
+    assert [(r.time_period, r.obs_value, r.currency) for r in rows] == [("2024-01-02", "1.1", "USD"), ("2024-01-03", "0.9", "GBP")]
+
+
+def test_cpi_xml_prefixes_and_release_times(spark, tmp_path):
+    (tmp_path / "a.xml").write_text(
+        '<d:DataSet xmlns:d="urn:a"><d:Series IDBANK="001" RELEASED_AT="2025-01-02T03:04:05.123456Z">'
+        '<d:Obs TIME_PERIOD="2024-01" OBS_VALUE="1.5"/><d:Obs TIME_PERIOD="2024-02" OBS_STATUS="A"/></d:Series></d:DataSet>'
+    )
+    (tmp_path / "b.xml").write_text('<DataSet><Series IDBANK="002"/><Series IDBANK="003"><Obs TIME_PERIOD="2024-01" OBS_VALUE="2"/></Series></DataSet>')
+    rows = landed.read_cpi_sdmx_xml(spark, str(tmp_path), "2025-02-01 00:00:00").orderBy("idbank").collect()
+    assert [(r.idbank, str(r.released_at), [tuple(o) for o in r.obs]) for r in rows] == [
+        ("001", "2025-01-02 03:04:05.123456", [("2024-01", "1.5", None), ("2024-02", None, "A")]),
+        ("002", "2025-02-01 00:00:00", []),
+        ("003", "2025-02-01 00:00:00", [("2024-01", "2", None)]),
+    ]
+
+
 def test_cpi_xml_round_trip(spark, small_dir, tmp_path):
     releases = read_raw(spark, small_dir, "cpi_releases").where(F.col("released_at") == F.lit("2020-02-10 06:49:19").cast("timestamp"))
     releases = releases if releases.count() else read_raw(spark, small_dir, "cpi_releases").limit(5)

@@ -85,3 +85,30 @@ def test_marts_without_any_price(spark, delivery, tmp_path):
     run = figures(scheduled.run_refresh(spark, only_rates, str(tmp_path / "tables")))
     expected = marts.fact_fx(scheduled.ingest.clean_fx_rates(delivery["fx_rates"])).count()
     assert {name: n for name, (n, _) in run.items()} == dict.fromkeys(schemas.MART_TABLES, 0) | {"fact_fx": expected}
+
+
+def test_a_strict_ingest_fails_on_malformed_text_and_changes_nothing(spark, tmp_path):
+    raw, tables = str(tmp_path / "raw"), str(tmp_path / "tables")
+    columns = "series_key string, currency string, currency_denom string, time_period string, obs_value string, obs_status string, title string"
+
+    def deliver(*rates):
+        rows = [("k", "USD", "EUR", day, value, "A", "t") for day, value in rates]
+        spark.createDataFrame(rows, columns).write.mode("overwrite").parquet(f"{raw}/fx_rates.parquet")
+        return spark_rows(jobs.ingest_fx_rates(spark, raw, tables, strict=True).select("rate"))
+
+    assert deliver(("2025-01-02", "1.1"), ("2025-01-03", None), ("2025-01-03", "n/a")) == [(1.1,)]
+    with pytest.raises(Exception, match="malformed TIME_PERIOD: 2025-01-32"):
+        deliver(("2025-01-04", "1.2"), ("2025-01-32", "1.3"))
+    assert spark_rows(read_lasting(spark, f"{tables}/clean_fx_rates", schemas.CLEAN_FX).select("rate")) == [(1.1,)]
+
+    series = spark.createDataFrame([("1", "Coffee")], "idbank string, category string")
+
+    def release(idbank, period, value):
+        obs = "idbank string, released_at timestamp, obs array<struct<time_period: string, obs_value: string, obs_status: string>>"
+        return spark.createDataFrame([(idbank, None, [(period, value, "A")])], obs)
+
+    for idbank, period, value in (("2", "June", "x"), ("1", "June", None), ("1", "", "x"), ("1", "2025-06", "NaN")):
+        scheduled.ingest.clean_cpi_observations(release(idbank, period, value), series, strict=True).collect()
+    for period, value in (("June", "1.0"), ("2025-06", "x")):
+        with pytest.raises(Exception, match="malformed observation: 1"):
+            scheduled.ingest.clean_cpi_observations(release("1", period, value), series, strict=True).collect()

@@ -15,6 +15,7 @@ CASES = {
     "check_table_shapes": (checks.check_table_shapes, qsql.TABLE_SHAPES_SQL),
     "check_positive_values": (checks.check_positive_values, qsql.POSITIVE_VALUES_SQL),
     "check_required_underlyings": (checks.check_required_underlyings, qsql.REQUIRED_UNDERLYINGS_SQL),
+    "check_strict_ingest": (checks.check_strict_ingest, qsql.STRICT_INGEST_SQL),
     "check_exposure_labels": (checks.check_exposure_labels, qsql.EXPOSURE_LABELS_SQL),
     "check_min_history": (checks.check_min_history, qsql.MIN_HISTORY_SQL),
     "check_latest_in_range": (checks.check_latest_in_range, qsql.LATEST_IN_RANGE_SQL),
