@@ -8,8 +8,9 @@ expectation-maximisation on a tenth of the training text whose own counts are de
 Every word and every pair of words is counted, so both tables grow with the corpus and stay distributed.
 Each task gets the most frequent words and pairs, at most `WORDS_AT_HAND` and `PAIRS_AT_HAND`; the counts of
 all others are looked up where they lie. Pairs are sorted by their hash and cut into parts by its first
-bits. A part, and a task's questions to it, is one row of packed arrays, so that looking up a pair costs
-a few bytes and no row of its own.
+bits. A part, a task's questions to it and the sums that come of them are rows of packed arrays, so that looking up a
+pair costs about ten bytes and no row of its own. Hashes are as long as the corpus needs: for any size, one in two million pairs
+that were never seen is taken for one that was.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ _BINS = 8  # per factor of two, for held-out estimates
 _TOGETHER = 500_000  # tokens that are counted or asked for at once
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _TABLE, _QUESTION, _RESULT = range(3)
-_SUMS = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
-_MESSAGE = f"part int, kind int, keys binary, rows binary, factors binary, {_SUMS}"
+_MESSAGE = "part int, kind int, block long, keys binary, rows binary, factors binary"
+_SUMS = "block long, keys binary, rows binary, factors binary"
+_BLOCK = 13  # bits of a row number that tell the rows of one block of sums apart
 
 
 @dataclass
@@ -49,6 +51,7 @@ class NgramModel:
     unigrams: DataFrame
     pairs: DataFrame
     bits: int
+    width: int
     total: int
     distinct: int
     words: np.ndarray
@@ -103,6 +106,11 @@ def _before(words: np.ndarray) -> np.ndarray:
     return np.concatenate((np.array([END]), words[:-1]))
 
 
+def _pairs(before: np.ndarray, words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of `width` bits of both tokens in their order."""
+    return (before * _PAIR + words) >> np.uint64(64 - width)
+
+
 def _packed(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on: those that are mostly zero compress to nothing."""
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
@@ -121,9 +129,33 @@ def _unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def _by_part(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
-    """The parts that sorted keys fall into, each with its range."""
-    parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+def _packed_rows(rows: np.ndarray) -> bytes:
+    """Numbers as distances from the least one, in as few bytes as these take."""
+    low = rows.min()
+    return np.int64(low).tobytes() + _packed(_narrow(rows - low))
+
+
+def _unpacked_rows(data: bytes, n: int) -> np.ndarray:
+    kind = np.dtype(f"u{(len(data) - 8) // n}")
+    return _unpacked(data[8:], kind).astype(np.int64) + np.frombuffer(data[:8], np.int64)
+
+
+def _packed_factors(factors: np.ndarray) -> bytes:
+    """Numbers above 0 in three bytes each, exact to one part in a million; those under 2^-63 of the largest read as that."""
+    bits = factors.astype(np.float32).view(np.uint32).astype(np.int64)
+    low = max(int(bits.max() >> 23) - 63, 0)
+    steps = np.clip((bits - (low << 23) + 16) >> 5, 0, (1 << 24) - 1).astype(np.uint32)
+    return bytes([low]) + _packed(steps)[: 3 * len(steps)]
+
+
+def _unpacked_factors(data: bytes) -> np.ndarray:
+    steps = _unpacked(data[1:] + bytes(len(data) // 3), np.uint32)
+    return ((steps << np.uint32(5)) + np.uint32(data[0] << 23)).view(np.float32).astype(float)
+
+
+def _by_part(keys: np.ndarray, shift: int) -> Iterator[tuple[int, slice]]:
+    """The parts that sorted keys fall into by their bits above `shift`, each with its range."""
+    parts = (keys >> np.uint64(shift)).astype(np.int64)
     heads = _runs(parts)
     for a, b in zip(heads, np.append(heads[1:], len(keys))):
         yield int(parts[a]), slice(a, b)
@@ -143,7 +175,7 @@ def _together(batches: Iterator[pa.RecordBatch], tokens_together: int = _TOGETHE
         yield group
 
 
-def _count_pairs(docs: DataFrame, bits: int) -> DataFrame:
+def _count_pairs(docs: DataFrame, bits: int, width: int) -> DataFrame:
     """Every pair of words in `docs`, in parts: `part`, sorted `keys` and `counts`.
 
     `other_keys` and `other_counts` are for the pairs of deleted text alone: how often they stand in the rest.
@@ -154,7 +186,7 @@ def _count_pairs(docs: DataFrame, bits: int) -> DataFrame:
             keys, held = [], []
             for part in group:
                 words, bounds = tokens(part)
-                keys.append(_before(words) * _PAIR + words)
+                keys.append(_pairs(_before(words), words, width))
                 held.append(np.repeat(part.column("deleted").to_numpy(zero_copy_only=False), np.diff(bounds)))
             keys, held = np.concatenate(keys), np.concatenate(held)
             for side in (False, True):
@@ -162,7 +194,7 @@ def _count_pairs(docs: DataFrame, bits: int) -> DataFrame:
                 heads = _runs(own)
                 n = np.diff(np.append(heads, len(own)))
                 own = own[heads]
-                rows = [(p, _packed_keys(own[at]), _packed(n[at]), side) for p, at in _by_part(own, bits)]
+                rows = [(p, _packed_keys(own[at]), _packed(n[at]), side) for p, at in _by_part(own, width - bits)]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.bool_()))],
@@ -257,11 +289,12 @@ def fit_ngrams(docs: DataFrame, deleted: Column) -> NgramModel:
     words, counts, held = hashes[order], frequent["n"].to_numpy()[order], frequent["held"].to_numpy()[order]
 
     bits = min(max(10, (total >> 20).bit_length()), 24)
-    pairs = _count_pairs(docs.select("text", "deleted"), bits)
+    width = min(total.bit_length() + 21, 64)
+    pairs = _count_pairs(docs.select("text", "deleted"), bits, width)
 
     def model(unigrams, counts, pairs, total, weights) -> NgramModel:
         return NgramModel(
-            unigrams, pairs, bits, total, distinct, words, _narrow(counts), least == 1, *_frequent_pairs(pairs), weights
+            unigrams, pairs, bits, width, total, distinct, words, _narrow(counts), least == 1, *_frequent_pairs(pairs), weights
         )
 
     start = np.tile([0.3, 0.6, 0.1], (BUCKETS, 1))
@@ -275,31 +308,77 @@ def _bucket(seen: np.ndarray) -> np.ndarray:
     return np.minimum(np.where(seen > 0, np.log2(np.maximum(seen, 1)).astype(np.int64) + 1, 0), BUCKETS - 1)
 
 
-def _summed(row: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """One row of `_SUMS` for each distinct `row`, with its sums of `values` and zeros elsewhere."""
-    low, high = (int(row.min()), int(row.max()) + 1) if len(row) else (0, 0)
-    if high - low <= 2 * len(row):
-        rows, at = np.arange(low, high), row - low
+def _messages(rows: list[dict]) -> pa.RecordBatch:
+    kinds = (("part", pa.int32()), ("kind", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("rows", pa.binary()), ("factors", pa.binary()))
+    return pa.RecordBatch.from_arrays([pa.array([r.get(c) for r in rows], t) for c, t in kinds], names=[c for c, _ in kinds])
+
+
+def _sums(row: np.ndarray, values: list[np.ndarray], bits: int, ids: np.ndarray | None = None) -> pa.RecordBatch:
+    """`values` added up by `row`, and `ids` (number and whether there is one) in the rows' order, as messages by block."""
+    if ids is None and len(row):
+        low = int(row.min())
+        if int(row.max()) - low < 4 * len(row):
+            n = np.bincount(row - low)
+            at, rows = row - low, np.flatnonzero(n) + low
+            sums = [np.bincount(at, weights=v)[rows - low] for v in values]
+        else:
+            rows, at = np.unique(row, return_inverse=True)
+            sums = [np.bincount(at, weights=v) for v in values]
     else:
-        rows, at = np.unique(row, return_inverse=True)
-    columns = {"row": rows, "doc_id": None, "n_tokens": 0, "n_known": 0, "base_score": 0.0, "score": 0.0}
-    for name, value in values.items():
-        total = np.bincount(at, weights=value, minlength=len(rows))
-        columns[name] = total.astype(np.int64) if name.startswith("n_") else total
-    kinds = (pa.int64(),) * 4 + (pa.float64(),) * 2
-    arrays = [
-        pa.nulls(len(rows), t) if c is None else pa.array(c if isinstance(c, np.ndarray) else np.full(len(rows), c), t)
-        for c, t in zip(columns.values(), kinds)
-    ]
-    return pa.RecordBatch.from_arrays(arrays, names=list(columns))
-
-
-def _as_message(kind: int, part: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
-    n = len(part)
-    empty = {"keys": pa.binary(), "rows": pa.binary(), "factors": pa.binary(), "row": pa.int64(), "doc_id": pa.int64()}
-    empty |= {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
-    arrays = [pa.array(part, pa.int32()), pa.array(np.full(n, kind), pa.int32())]
-    return pa.RecordBatch.from_arrays(arrays + [columns.get(c, pa.nulls(n, t)) for c, t in empty.items()], names=["part", "kind", *empty])
+        rows, sums = row, values
+    found = []
+    for block, at in _by_part(rows.astype(np.uint64), _BLOCK):
+        kept = [_packed(v[at] if len(sums) > 1 else v[at].astype(np.float32)) for v in sums]
+        found.append(
+            {
+                "part": block % (1 << bits),
+                "kind": _RESULT,
+                "block": block,
+                "keys": _packed((rows[at] - (block << _BLOCK)).astype(np.uint16)),
+                "rows": None if ids is None else _packed(ids[0][at]) + ids[1][at].tobytes(),
+                "factors": b"".join(kept),
+            }
+        )
+    return _messages(found)
+
+
+def _totals(sums: DataFrame) -> DataFrame:
+    """One row for each row number in the packed sums: `row`, `doc_id`, `n_tokens`, `n_known`, `base_score`, `score`.
+
+    The last column also takes the sums that came without the others.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, total, ids, has_id, there = None, None, None, None, None
+
+        def rows() -> pa.RecordBatch:
+            at = np.flatnonzero(there)
+            columns = [pa.array(at + (block << _BLOCK)), pa.array(ids[at], mask=~has_id[at])]
+            columns += [pa.array(np.rint(total[i][at]).astype(np.int64)) for i in (0, 1)] + [pa.array(total[i][at]) for i in (2, 3)]
+            return pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+        for batch in batches:
+            for of, keys, own, values in zip(*(batch.column(c).to_pylist() for c in ("block", "keys", "rows", "factors"))):
+                if of != block:
+                    if block is not None:
+                        yield rows()
+                    size = 1 << _BLOCK
+                    block, total, ids = of, np.zeros((4, size)), np.zeros(size, np.int64)
+                    has_id, there = np.zeros(size, bool), np.zeros(size, bool)
+                at = _unpacked(keys, np.uint16)
+                there[at] = True
+                if own is not None:
+                    ids[at], has_id[at] = _unpacked(own[: 8 * len(at)], np.int64), np.frombuffer(own[8 * len(at) :], bool)
+                elif len(values) == 4 * len(at):
+                    total[3][at] += _unpacked(values, np.float32)
+                else:
+                    for i in range(4):
+                        total[i][at] += _unpacked(values[8 * len(at) * i : 8 * len(at) * (i + 1)], np.float64)
+        if block is not None:
+            yield rows()
+
+    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return sums.repartition("block").sortWithinPartitions("block").mapInArrow(add, schema)
 
 
 def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Callable, end: Callable) -> DataFrame:
@@ -307,31 +386,32 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
 
     `sent` is the model `m` as tasks get it.
 
-    `begin(row, seen, count)` gets the count of the previous word and of the word itself. It returns a batch
-    of sums or None, a number to sum by and a factor for each token; `end(rows, products)` makes sums from these
-    numbers and the factors times the pairs' counts. The result has the columns of `_SUMS`, several rows for each
-    `row`, among them one with the `doc_id` for each row of `docs`.
+    `begin(row, seen, count)` gets the count of the previous word and of the word itself. It returns four values to add up
+    or None, a number to sum by and a factor for each token; `end(rows, products)` makes of these numbers and of the factors times
+    the pairs' counts the rows and values of the last sum. The result is that of `_totals`, with each row of `docs` among its rows.
     """
-    bits = m.bits
+    bits, width = m.bits, m.width
 
     def ask(row: np.ndarray, pair: np.ndarray, seen: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Finish the tokens whose pair is at hand, and put the others' questions to the parts."""
         m = sent.value
-        sums, row, factor = begin(row, seen, count)
+        values, to, factor = begin(row, seen, count)
+        if values is not None:
+            yield _sums(row, values, bits)
         n = _find(m.common, m.common_counts, m.all_pairs, pair)
         n = np.where((seen > 0) & (count > 0), n, 0)
         known = n >= 0
-        for batch in (sums, end(row[known], factor[known] * n[known])):
-            if batch is not None:
-                part = batch.column("row").to_numpy() % (1 << bits)
-                yield _as_message(_RESULT, part, **dict(zip(batch.schema.names, batch.columns)))
+        rows, value = end(to[known], factor[known] * n[known])
+        yield _sums(rows, [value], bits)
         order = np.flatnonzero(~known)
         order = order[np.argsort(pair[order])]
-        pair, row, factor = pair[order], row[order].astype(np.int64), factor[order].astype(np.float32)
-        asked = [(p, _packed_keys(pair[at]), _packed(row[at]), _packed(factor[at])) for p, at in _by_part(pair, bits)]
-        if asked:
-            part, *blobs = zip(*asked)
-            yield _as_message(_QUESTION, np.array(part), **{c: pa.array(b, pa.binary()) for c, b in zip(("keys", "rows", "factors"), blobs)})
+        pair, to, factor = pair[order], to[order].astype(np.int64), factor[order]
+        yield _messages(
+            [
+                {"part": p, "kind": _QUESTION, "keys": _packed_keys(pair[at]), "rows": _packed_rows(to[at]), "factors": _packed_factors(factor[at])}
+                for p, at in _by_part(pair, width - bits)
+            ]
+        )
 
     def known_words(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         m = sent.value
@@ -345,11 +425,12 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
         for group in _together(batches):
             found = []
             for part in group:
-                ids = part.column("row").to_numpy()
-                yield _as_message(_RESULT, ids % (1 << bits), **{**dict(zip(names, _summed(ids).columns)), "doc_id": part.column("doc_id")})
+                ids = part.column("doc_id")
+                named = ids.is_valid().to_numpy(zero_copy_only=False)
+                yield _sums(part.column("row").to_numpy(), [], bits, (ids.fill_null(0).to_numpy(), named))
                 row, words, before, seen, count = known_words(part)
                 here = (seen >= 0) & (count >= 0)
-                found.append([c[here] for c in (row, before * _PAIR + words, seen, count)])
+                found.append([c[here] for c in (row, _pairs(before, words, width), seen, count)])
             joined = [np.concatenate(c) for c in zip(*found)]
             del found
             yield from ask(*joined)
@@ -366,7 +447,7 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
         group, size = [], 0
         for batch in batches:
             row, before, words, seen, count = (batch.column(c).to_numpy() for c in ("row", "before", "word", "seen", "count"))
-            group.append((row, before.view(np.uint64) * _PAIR + words.view(np.uint64), seen, count))
+            group.append((row, _pairs(before.view(np.uint64), words.view(np.uint64), width), seen, count))
             size += batch.num_rows
             if size >= _TOGETHER:
                 yield from ask(*(np.concatenate(c) for c in zip(*group)))
@@ -377,6 +458,11 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each part's pairs come before the questions to it."""
         at, table, counts, done, size = None, None, None, [], 0
+
+        def answered() -> pa.RecordBatch:
+            rows, value = end(*(np.concatenate(c) for c in zip(*done)))
+            return _sums(rows, [value], bits).select(names)
+
         for batch in batches:
             kinds = batch.column("kind").to_numpy()
             results = batch.filter(pa.array(kinds == _RESULT))
@@ -389,13 +475,13 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
                     at, table, counts = part, keys, _unpacked(rows, np.int64)
                     continue
                 n = _find(table, counts, True, keys) if part == at else np.zeros(len(keys), np.int64)
-                done.append((_unpacked(rows, np.int64), _unpacked(factors, np.float32).astype(float) * n))
+                done.append((_unpacked_rows(rows, len(keys)), _unpacked_factors(factors) * n))
                 size += len(keys)
-                if size >= _TOGETHER:
-                    yield end(*(np.concatenate(c) for c in zip(*done)))
+                if size >= 4 * _TOGETHER:
+                    yield answered()
                     done, size = [], 0
         if size:
-            yield end(*(np.concatenate(c) for c in zip(*done)))
+            yield answered()
 
     names = [c.split()[0] for c in _SUMS.split(", ")]
     docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
@@ -411,10 +497,10 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
             open_tokens = open_tokens.withColumn(own, found).drop("wanted", "entry", "n")
         messages = messages.unionByName(open_tokens.mapInArrow(looked_up, _MESSAGE))
     if m.all_words and m.all_pairs:
-        return messages.select(*names)
+        return _totals(messages.select(*names))
     table = m.pairs.select("part", F.lit(_TABLE).alias("kind"), "keys", F.col("counts").alias("rows"))
     messages = messages.unionByName(table, allowMissingColumns=True)
-    return messages.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(answer, _SUMS)
+    return _totals(messages.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(answer, _SUMS))
 
 
 def _mixture(held: DataFrame, m: NgramModel) -> np.ndarray:
@@ -429,15 +515,14 @@ def _mixture(held: DataFrame, m: NgramModel) -> np.ndarray:
         level = np.where(count > 0, np.round(_BINS * np.log2(np.maximum(count, 1))), -1).astype(np.int64)
         return None, _bucket(seen) * 1024 + level + 1, 1 / np.maximum(seen, 1)
 
-    def end(cell: np.ndarray, share: np.ndarray) -> pa.RecordBatch:
+    def end(cell: np.ndarray, share: np.ndarray) -> tuple:
         step = np.where(share > 0, np.round(_BINS * np.log2(np.maximum(share, 1e-18))), -1000).astype(np.int64)
-        return _summed(cell * 4096 + step + 2048, n_tokens=np.ones(len(cell)))
+        return cell * 4096 + step + 2048, np.ones(len(cell))
 
     sent = held.sparkSession.sparkContext.broadcast(m)
-    sums = _sums_over_tokens(held, m, sent, begin, end).where("n_tokens > 0")
-    cells = sums.groupBy("row").agg(F.sum("n_tokens").alias("n")).toArrow()
+    cells = _sums_over_tokens(held, m, sent, begin, end).where("score > 0").toArrow()
     sent.destroy()
-    code, n = cells["row"].to_numpy(), cells["n"].to_numpy()
+    code, n = cells["row"].to_numpy(), cells["score"].to_numpy()
     bucket, level, step = code // 4096 // 1024, code // 4096 % 1024 - 1, code % 4096 - 2048
     parts = np.stack(
         [
@@ -474,14 +559,11 @@ def score_texts(docs: DataFrame, m: NgramModel) -> DataFrame:
         w = weights[_bucket(seen)]
         chance = w[:, 1] * count / total + w[:, 2] / (distinct + 1)
         base = np.log10((count + 0.1) / room)
-        sums = _summed(row, n_tokens=np.ones(len(row)), n_known=count > 0, base_score=base, score=np.log10(chance))
-        return sums, row, w[:, 0] / np.maximum(seen, 1) / chance
+        return [np.ones(len(row)), count > 0, base, np.log10(chance)], row, w[:, 0] / np.maximum(seen, 1) / chance
 
-    def end(row: np.ndarray, gain: np.ndarray) -> pa.RecordBatch:
-        return _summed(row[gain > 0], score=np.log1p(gain[gain > 0]) / np.log(10))
+    def end(row: np.ndarray, gain: np.ndarray) -> tuple:
+        return row[gain > 0], np.log1p(gain[gain > 0]) / np.log(10)
 
     sent = docs.sparkSession.sparkContext.broadcast(m)
-    sums = _sums_over_tokens(docs, m, sent, begin, end).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))
-    )
+    sums = _sums_over_tokens(docs, m, sent, begin, end)
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(m.total).cast("long").alias("train_tokens"), "base_score", "score")
