@@ -75,8 +75,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
         .agg(F.collect_set("pos").alias("dropped"))
     )
     split = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("dropped"))
-    rest = F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # The lines are bound to a variable: used as an expression, they would be split again for each line kept.
+    rest = F.get(F.transform(F.array(split), without_dropped), F.lit(0))
     columns = {
         "doc_id": F.col("doc_id"),
         "text": F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rest),
