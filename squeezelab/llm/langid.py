@@ -64,12 +64,17 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, clusters: int =
     """Learn from `doc_id`, `text` and `lang`; rows with a null or empty text or no `lang` teach nothing.
 
     The sample is bounded: at most `per_language` rows of each language, those with the smallest hash
-    of their id, so it is the same in every run. The labels are read first and only the chosen rows'
+    of their id, so it is the same in every run. The hash is even, so three times as many rows as needed lie under a limit
+    that follows from a language's row count; only these are ranked. The labels are read first and only the chosen rows'
     texts. Each language is clustered in its own task. Raises ValueError if no row can teach.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text <> ''")
+    able = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text <> ''").select("doc_id", "lang")
+    sizes = stage(able.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = stage(
+        able.join(sizes, "lang")
+        .where(place * F.col("n") <= 3 * per_language)
         .select("doc_id", "lang")
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_language)
@@ -90,7 +95,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, clusters: int =
                     names=["lang", "codes", "counts"],
                 )
 
-    texts = labelled.where("text <> ''").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = labelled.where("text <> ''").select("doc_id", "text").join(chosen, "doc_id")
     sample = stage(texts.select("lang", "text").mapInArrow(features, "lang string, codes array<int>, counts array<int>"))
     seen = sample.select(F.explode("codes").alias("code")).groupBy("code").count().collect()
     if not seen:
