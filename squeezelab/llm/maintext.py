@@ -43,7 +43,8 @@ FURNITURE_WORDS = re.compile(
 )
 CONTENT_WORDS = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|story|entry|body|text)(?:$|[\s_-])")
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+#: Comments, declarations and tags. Only a closed value after an equals sign can hide the end of a tag.
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|$)", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that an opening tag of the same kind ends.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -53,13 +54,13 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 class Page:
     """Elements in document order (parents first) and the text pieces with the element that holds each.
 
-    A piece `None` is a line break inside a block.
+    A piece `None` is the place of an element that ends the block before it.
     """
 
     tags: list[str] = field(default_factory=lambda: ["#page"])
     names: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
-    texts: list[tuple[int, str]] = field(default_factory=list)
+    texts: list[tuple[int, str | None]] = field(default_factory=list)
 
 
 def parse(source: str) -> Page:
@@ -98,6 +99,7 @@ def parse(source: str) -> Page:
                     break
                 if open_tag not in INLINE:
                     break
+            page.texts.append((stack[-1], None))
         page.tags.append(tag)
         page.names.append(" ".join("".join(m) for m in NAMED.findall(found[3])).lower())
         page.parents.append(stack[-1])
@@ -109,11 +111,12 @@ def parse(source: str) -> Page:
 def features(page: Page, masked: bool = False) -> list[tuple[str, ...]]:
     """What is seen of each element: its kind, how its names speak, and its text and links.
 
-    `masked` reads `article` and `main` as plain containers.
+    `masked` reads `article` and `main` as plain containers. Nothing is seen of empty elements and of those inside a line
+    of text, whose links count for the block: they leave the judgement to their parents and children.
     """
     size, linked = [0] * len(page.tags), [0] * len(page.tags)
     for node, text in page.texts:
-        size[node] += len(text)
+        size[node] += len(text or "")
     for node in range(len(page.tags) - 1, 0, -1):
         up = page.parents[node]
         if page.tags[node] == "a":
@@ -122,14 +125,15 @@ def features(page: Page, masked: bool = False) -> list[tuple[str, ...]]:
         linked[up] += linked[node]
     out = []
     for tag, name, n, links in zip(page.tags, page.names, size, linked):
+        if out and (not n or tag in INLINE):
+            out.append(())
+            continue
         if tag in FURNITURE_TAGS:
             kind = "furniture"
         elif tag in ("article", "main"):
             kind = "box" if masked else "marked"
         elif tag in ("p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"):
             kind = "prose"
-        elif tag in INLINE:
-            kind = "inline"
         else:
             kind = "box"
         speaks = "furniture" if FURNITURE_WORDS.search(name) else "content" if CONTENT_WORDS.search(name) else "none"
@@ -137,12 +141,15 @@ def features(page: Page, masked: bool = False) -> list[tuple[str, ...]]:
     return out
 
 
+def is_furniture(tag: str, name: str) -> bool:
+    return tag in FURNITURE_TAGS or bool(FURNITURE_WORDS.search(name))
+
+
 def labels(page: Page) -> list[int] | None:
     """1 for elements at or under the page's `article` or `main` outside of its furniture, else 0; None without one."""
     out = [0]
     for tag, name, up in zip(page.tags[1:], page.names[1:], page.parents[1:]):
-        furniture = tag in FURNITURE_TAGS or FURNITURE_WORDS.search(name)
-        out.append(int((out[up] or tag in ("article", "main")) and not furniture))
+        out.append(int((out[up] or tag in ("article", "main")) and not is_furniture(tag, name)))
     return out if any(out) else None
 
 
@@ -151,7 +158,7 @@ def relations(page: Page) -> list[str]:
     out, inside = ["plain"], [False]
     for tag, name, up in zip(page.tags[1:], page.names[1:], page.parents[1:]):
         out.append("furniture" if inside[up] else "plain")
-        inside.append(inside[up] or tag in FURNITURE_TAGS or bool(FURNITURE_WORDS.search(name)))
+        inside.append(inside[up] or is_furniture(tag, name))
     return out
 
 
@@ -159,9 +166,10 @@ def fit_page_model(pages: DataFrame) -> dict[str, list[float]]:
     """Learn the potentials from all `pages` (`page_id`, `html`) that mark their main text.
 
     Returns log-potentials: per feature one for each label, and per kind and label of the parent one for
-    each child's label. Two things are rare in the labelled pages but common elsewhere: prose in page
-    furniture, and furniture inside the main text. The frequencies for them are therefore mixed with a
-    tenth of equal shares, so that the rest of the evidence can outvote them. The pages are counted where they lie; a few dozen sums reach the driver.
+    each child's label. Much that is rare in the labelled pages is common elsewhere, such as prose in page
+    furniture, furniture inside the main text, and tables or links in it. The frequencies are therefore mixed with a
+    tenth of equal shares, so that the rest of the evidence can outvote them. The pages are counted where they lie; a few
+    dozen sums reach the driver.
 
     Raises ValueError if there are pages but none of them marks its main text; a model learned from other
     pages can be used for those.
@@ -177,6 +185,8 @@ def fit_page_model(pages: DataFrame) -> dict[str, list[float]]:
                     continue
                 seen_here = features(page, masked=bool(int(number) % 2))
                 for node, (own, kind, up) in enumerate(zip(seen_here, relations(page), page.parents)):
+                    if not own:
+                        continue
                     for key in (*own, f"under {kind} {truth[up]}" if up >= 0 else "page"):
                         seen[key, truth[node]] = seen.get((key, truth[node]), 0) + 1
             yield pd.DataFrame([(k, v, n) for (k, v), n in seen.items()], columns=["key", "label", "n"])
@@ -193,7 +203,10 @@ def fit_page_model(pages: DataFrame) -> dict[str, list[float]]:
     for group in ("kind", "names", "links", "size"):
         own = {k: v for k, v in counts.items() if k.startswith(f"{group} ")}
         total = np.sum(list(own.values()), axis=0) if own else np.ones(2)
-        model |= {k: np.log([0.9 * v[0] / total[0] + 0.1 / len(own), v[1] / total[1]]).tolist() for k, v in own.items()}
+        for key, v in own.items():
+            # A marked element is content and furniture is none, however many there are; everything else may be met anywhere.
+            mixed = np.array([0.0 if key == "kind marked" else 0.1, 0.0 if "furniture" in key else 0.1])
+            model[key] = np.log((1 - mixed) * v / total + mixed / len(own)).tolist()
     for key in (*(f"under {kind} {label}" for kind in ("plain", "furniture") for label in (0, 1)), "page"):
         v = np.array(counts.get(key, [1.0, 1.0]))
         mixed = 0.1 if key == "under plain 1" else 0.0
@@ -230,16 +243,26 @@ def _log_sum(a: float, b: float) -> float:
 
 
 def main_text(source: str | None, model: dict[str, list[float]]) -> str:
-    """The blocks of content text in page order, two newlines between them; empty if there is none."""
+    """The blocks of content text in page order, two newlines between them; empty if there is none.
+
+    What stands inside a content element is content too unless it is page furniture: a caption, a table cell or a
+    line of links says too little about itself to be judged alone.
+    """
     page = parse(source or "")
-    chance = marginals(page, model)
+    content = [p > 0.5 for p in marginals(page, model)]
+    for node in range(1, len(page.tags)):
+        if content[page.parents[node]] and not is_furniture(page.tags[node], page.names[node]):
+            content[node] = True
     home = [0] * len(page.tags)
     for node in range(1, len(page.tags)):
         home[node] = home[page.parents[node]] if page.tags[node] in INLINE else node
     blocks: list[list[str]] = []
     last = -1
     for node, text in page.texts:
-        if chance[home[node]] > 0.5:
+        if text is None:
+            last = -1
+            continue
+        if content[home[node]]:
             if home[node] != last:
                 blocks.append([])
             blocks[-1].append(text)

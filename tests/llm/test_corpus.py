@@ -187,6 +187,20 @@ def test_main_text(spark, data_root):
         assert r.text == "\n\n".join(maintext.html.unescape(b) for b in blocks if b)
 
 
+ARTICLE = """<body><nav><a href="/">Home</a></nav><article><h1 class="a"">Title of it</h1><p title='x>y'>One long paragraph, with quite a few words in it.</p>
+First line<hr>second line<div></div>third line<figure><img src=x><figcaption>A caption</figcaption></figure>
+<table><tr><td>Cell 1<td>Cell 2</table><p><a href="/b">A paragraph that is nothing but a link</a></p>
+<div class="share-links"><a href="/c">Share this</a></div><p id="unclosed>Last words of the article.</p></article><footer>Imprint</footer></body>"""
+
+
+def test_main_text_keeps_every_word_of_the_article(spark, data_root):
+    """An article made up for the test, with stray quotes, rules, captions, cells and links."""
+    model = maintext.fit_page_model(spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet")))
+    blocks = ["Title of it", "One long paragraph, with quite a few words in it.", "First line", "second line", "third line", "A caption"]
+    blocks += ["Cell 1", "Cell 2", "A paragraph that is nothing but a link", "Last words of the article."]
+    assert maintext.main_text(ARTICLE, model).split("\n\n") == blocks
+
+
 def test_pages_without_any_marked_text_teach_nothing(spark):
     plain = PAGE.replace("ARTICLE{mark}", "div").replace("ARTICLE{end}", "div")
     with pytest.raises(ValueError, match="no page marks"):
