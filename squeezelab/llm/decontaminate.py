@@ -20,26 +20,30 @@ UNITS = (
     "percent dollar dollars cent cents euro euros usd eur gbp kmh mph kw kwh w v hz mb gb tb"
 ).split()
 
-# Marks put before a name or a unit; both lie in the private-use area, outside of written text.
-NAME, UNIT = "\ue001", "\ue002"
-_NOT_WORD = rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}]+"
+# Marks put before a name or a unit and inside of what counts as one word; all lie in the private-use area, outside of
+# written text.
+NAME, UNIT, JOINED = "\ue001", "\ue002", "\ue003"
+_WORD = rf"\p{{L}}\p{{N}}{JOINED}"
 
 
 def marked(text: Column) -> Column:
     """The text in lower case with a mark before each name and unit and one space between words.
 
-    A name is a capitalised word that follows another word and not the end of a sentence. A unit is
-    one of `UNITS` right after a number.
+    A name is a capitalised word that follows another word and not the end of a sentence; several in a row are one. A unit is
+    one of `UNITS` right after a number. Points and commas between digits belong to the number. The patterns begin with
+    what is rare, which makes them several times as fast as those that look back from every place.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
-    with_units = F.regexp_replace(F.lower(named), rf"(?<=[0-9])( ?)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", f" {UNIT}")
-    return F.btrim(F.regexp_replace(with_units, _NOT_WORD, " "))
+    numbers = F.regexp_replace(text, r"[.,](?=\p{N})(?<=\p{N}.)", JOINED)
+    named = F.regexp_replace(numbers, r" (?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;] )", f" {NAME}")
+    whole = F.regexp_replace(named, rf" {NAME}(?<={NAME}\p{{L}}{{2,40}} {NAME})", JOINED)
+    with_units = F.regexp_replace(F.lower(whole), rf"([0-9]) ?(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", f"$1 {UNIT}")
+    return F.btrim(F.regexp_replace(with_units, rf"[^{_WORD}{NAME}{UNIT}]+", " "))
 
 
 def template(marked_text: Column) -> Column:
     """Each number, name and unit of a marked text replaced by its type."""
-    names = F.regexp_replace(marked_text, rf"([{NAME}{UNIT}])[\p{{L}}\p{{N}}]+", "$1")
-    return F.regexp_replace(names, r"\p{N}+", "0")
+    names = F.regexp_replace(marked_text, rf"([{NAME}{UNIT}])[{_WORD}]+", "$1")
+    return F.regexp_replace(names, rf"\p{{N}}[\p{{N}}{JOINED}]*", "0")
 
 
 def template_windows(texts: DataFrame, key: str, width: int) -> DataFrame:
@@ -75,8 +79,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, sha
 
     `docs` has `doc_id` and `text`, `benchmark` has `item_id` and `text`; other columns are ignored. An
     item is found when at least `share` of its template windows stand in the document. Windows count
-    together when they lie at the same distance from their place in the item, and only if no value
-    of the item meets two different values of the document there.
+    together when they lie at the same distance from their place in the item. Where a value of the item meets
+    two different values of the document there, the windows that begin or end with it do not count.
 
     With `run`, an item is also found, whatever its share, when at least that many of its words in a row stand
     in the document as they are, numbers and names included. `run` must be at least twice `width`.
@@ -88,11 +92,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, sha
     sizes = items.groupBy("item_id").agg(F.countDistinct("pos").alias("n_windows"))
     items = items.select("hash", "item_id", *(F.col(c).alias(f"item_{c}") for c in ("pos", "first", "last"))).distinct()
     found = template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", width).join(items, "hash")
-    slots = F.filter(
-        F.array(*(F.struct(F.col(f"item_{c}").alias("was"), F.col(c).alias("now")) for c in ("first", "last"))),
-        lambda s: s["was"].isNotNull(),
-    )
-    sums = [F.collect_set("item_pos").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")]
+    slots = F.array(*(F.struct(F.col(f"item_{c}").alias("was"), F.col(c).alias("now")) for c in ("first", "last")))
+    sums = [F.collect_set(F.struct(F.col("item_pos").alias("place"), slots.alias("slots"))).alias("windows")]
     verbatim = F.lit(False)
     if run is not None:
         if run < 2 * width:
@@ -101,17 +102,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, sha
         equal = F.col("first").eqNullSafe(F.col("item_first")) & F.col("last").eqNullSafe(F.col("item_last"))
         sums.append(F.collect_set(F.when(equal, F.col("item_pos"))).alias("same"))
         verbatim = F.exists("same", lambda p: F.size(F.array_intersect("same", F.sequence(p, p + (run - width)))) > run - width)
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["was"])))
+    values = F.filter(F.array_distinct(F.flatten(F.col("windows.slots"))), lambda s: s["was"].isNotNull())
+    was = F.transform("values", lambda s: s["was"])
+    mixed = F.filter(F.array_distinct(was), lambda v: F.size(F.filter("values", lambda s: s["was"] == v)) > 1)
+    clear = F.filter("windows", lambda w: ~F.exists(w["slots"], lambda s: F.coalesce(F.array_contains("mixed", s["was"]), F.lit(False))))
     aligned = (
         found.groupBy("doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
         .agg(*sums)
         .withColumn("verbatim", verbatim)
-        .where(consistent | F.col("verbatim"))
+        .withColumn("values", values)
+        .withColumn("mixed", mixed)
+        .withColumn("places", F.transform(clear, lambda w: w["place"]))
     )
     return (
         aligned.groupBy("doc_id", "item_id")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list(F.when(consistent, F.col("places")))))).alias("n_found"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
             F.max("verbatim").alias("verbatim"),
         )
         .join(sizes, "item_id")

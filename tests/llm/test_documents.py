@@ -43,6 +43,15 @@ def test_repeated_lines(spark):
     assert sum(r.n_dropped for r in got) > 5
 
 
+def test_lines_of_a_very_long_text(spark):
+    lines = [f"this is line number {i} of a long text" for i in range(100_000)]
+    lines[5::1000] = ["the same line stands in all the texts"] * 100
+    rows = [(i, "\n".join(lines) if i == 0 else lines[5], None, None, 1) for i in range(4)]
+    found = linededup.drop_repeated_lines(frame(spark, rows)).where("doc_id = 0").first()
+    assert (found.n_lines, found.n_dropped) == (100_000, 100)
+    assert found.text == "\n".join(x for x in lines if x != lines[5])
+
+
 def shingle_set(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text or ""))
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))} if words else set()
@@ -177,6 +186,16 @@ def test_benchmark_matches(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 10), (2, 10), (5, 11)}
 
 
+def test_forms_of_numbers_and_names(spark):
+    """A question made up for the test, copied with values of another form, and with one of two equal numbers changed."""
+    ask = "The shop of {} sells {} boxes of tea on every market day and {} boxes of tea on every other day, so how many boxes does {} sell in a week of the year with only {} of them left for the storehouse at the river"
+    question = ask.format("Anna", 12, 7, "Anna", 7)
+    texts = [ask.format("Anna Maria Lopez", "12.50", "1,250", "Anna Maria Lopez", "1,250"), ask.format("Anna", 12, 7, "Anna", 8), ask.format("Anna", 1, 2, "Boris", 3)[:90]]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(frame(spark, [(i, t, None, None, 1) for i, t in enumerate(texts)]), items)
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1]
+
+
 def test_long_verbatim_parts_of_benchmark_items(spark):
     """An item made up for the test, of which documents hold a part: as it is, too short, and with another number."""
     words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
