@@ -33,7 +33,8 @@ PAIRS_AT_HAND = 2_000_000
 BUCKETS = 40
 END = np.uint64(0x5BD1E995C0FFEE11)
 _BINS = 8  # per factor of two, for held-out estimates
-_TOGETHER = 500_000  # tokens that are counted or asked for at once
+_TOGETHER = 250_000  # tokens that are counted or asked for at once
+_PORTION_BYTES = 1 << 20
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _TABLE, _QUESTION, _RESULT = range(3)
 _MESSAGE = "part int, kind int, block long, keys binary, rows binary, factors binary"
@@ -165,7 +166,7 @@ def _together(batches: Iterator[pa.RecordBatch], tokens_together: int = _TOGETHE
     """Portions of text in groups of about so many tokens."""
     group, size = [], 0
     for batch in batches:
-        for part in portions(batch, "text"):
+        for part in portions(batch, "text", limit=_PORTION_BYTES):
             group.append(part)
             size += part.column("text").nbytes
             if size >= 6 * tokens_together:
@@ -182,7 +183,7 @@ def _count_pairs(docs: DataFrame, bits: int, width: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _together(batches, 3 * _TOGETHER):
+        for group in _together(batches, 2 * _TOGETHER):
             keys, held = [], []
             for part in group:
                 words, bounds = tokens(part)
@@ -269,7 +270,7 @@ def fit_ngrams(docs: DataFrame, deleted: Column) -> NgramModel:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch, "text"):
+            for part in portions(batch, "text", limit=_PORTION_BYTES):
                 words, bounds = tokens(part)
                 held = np.repeat(part.column("deleted").to_numpy(zero_copy_only=False), np.diff(bounds))
                 for side in (False, True):
@@ -288,7 +289,7 @@ def fit_ngrams(docs: DataFrame, deleted: Column) -> NgramModel:
     order = np.argsort(hashes)
     words, counts, held = hashes[order], frequent["n"].to_numpy()[order], frequent["held"].to_numpy()[order]
 
-    bits = min(max(10, (total >> 20).bit_length()), 24)
+    bits = min(max(9, (total >> 20).bit_length()), 24)
     width = min(total.bit_length() + 21, 64)
     pairs = _count_pairs(docs.select("text", "deleted"), bits, width)
 
@@ -437,7 +438,7 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch, "text"):
+            for part in portions(batch, "text", limit=_PORTION_BYTES):
                 row, words, before, seen, count = known_words(part)
                 there = (seen < 0) | (count < 0)
                 columns = (row, before.view(np.int64), words.view(np.int64), seen, count)
