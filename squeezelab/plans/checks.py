@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squeezelab.defaults import BASE_CURRENCY, MONTHS_PER_YEAR
-from squeezelab.operators import quality
+from squeezelab.operators import marts, quality
 from squeezelab.plans.inputs import RawInputs
 from squeezelab.plans.refresh import SORT_ORDER, refresh_tables
 from squeezelab.plans.refresh import refresh_marts as refresh_all
@@ -14,13 +14,20 @@ from squeezelab.plans.report import REQUIRED_REPORT_KEYS, report_json, report_pa
 from squeezelab.plans.report import report_summary as summary_of
 from squeezelab.schemas import CLEAN_TABLES, MART_TABLES
 from squeezelab.sources.sinks import write_report
-from squeezelab.workspace import run_dir
+from squeezelab.workspace import run_dir, table_path
 
 
-def check_table_shapes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each table of a full refresh, and each clean input, has rows and its declared columns."""
+def _tables(spark: SparkSession, raw_dir: str, job: str, marts_dir: str | None) -> dict[str, DataFrame]:
+    """The tables stored under `marts_dir`, or those of a refresh made for the check."""
+    if marts_dir is None:
+        return refresh_tables(spark, raw_dir, run_dir(spark, job))
+    return {name: spark.read.parquet(table_path(marts_dir, name)) for name in MART_TABLES}
+
+
+def check_table_shapes(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Each table stored under `marts_dir` (else: of a full refresh), and each clean input, has rows and its declared columns."""
     raw = RawInputs(spark, raw_dir)
-    written = refresh_tables(spark, raw_dir, run_dir(spark, "check_table_shapes"))
+    written = _tables(spark, raw_dir, "check_table_shapes", marts_dir)
     tables = {name: (df, MART_TABLES[name].names) for name, df in written.items()}
     clean = {
         "clean_price_bars": raw.clean_bars(),
@@ -77,12 +84,12 @@ def check_min_history(spark: SparkSession, raw_dir: str, currency: str = BASE_CU
 def check_latest_in_range(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest continuous prices and the latest EUR/USD rate lie in their plausible ranges."""
     raw = RawInputs(spark, raw_dir)
-    return quality.check_latest_in_range(raw.clean_bars(), raw.raw("underlyings"), raw.clean_fx())
+    return quality.check_latest_in_range(raw.continuous_bars(), raw.raw("underlyings"), raw.clean_fx())
 
 
-def check_sorted_output(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A full refresh stores every sorted table in its declared order."""
-    written = refresh_tables(spark, raw_dir, run_dir(spark, "check_sorted_output"))
+def check_sorted_output(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Every sorted table under `marts_dir` (else: of a full refresh) is stored in its declared order."""
+    written = _tables(spark, raw_dir, "check_sorted_output", marts_dir)
     frames = [
         quality.check_sorted(df, name, SORT_ORDER[name]) for name, df in written.items() if name in SORT_ORDER
     ]
@@ -95,7 +102,9 @@ def check_sorted_output(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _report_inputs(spark: SparkSession, raw_dir: str):
     # the report reads the weekly facts in many sections and in the pressure mart's size check
     raw = RawInputs(spark, raw_dir, stored=("facts",))
-    return raw.facts(), raw.inflation(), raw.pressure(), raw.fx(), raw.momentum(), raw.raw("instruments")
+    # Momentum names commodities, which the continuous series stand for, and not single contracts.
+    momentum = marts.momentum(raw.continuous_facts())
+    return raw.facts(), raw.inflation(), raw.pressure(), raw.fx(), momentum, raw.raw("instruments")
 
 
 def report_summary(spark: SparkSession, raw_dir: str) -> DataFrame:

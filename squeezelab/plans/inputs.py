@@ -76,6 +76,24 @@ class RawInputs:
 
         return self._get("continuous_facts", build)
 
+    def continuous_bars(self) -> DataFrame:
+        """`clean_bars` of the continuous series alone, dropped from the raw bars before these are aggregated."""
+
+        def build() -> DataFrame:
+            continuous = self.raw("instruments").where(F.col("kind") == marts.CONTINUOUS_KIND)
+            bars = self.raw("price_bars").join(continuous.select("ticker"), "ticker", "left_semi")
+            return ingest.clean_price_bars(bars, continuous)
+
+        return self._get("continuous_bars", build)
+
+    def of_category(self, category: str) -> RawInputs:
+        """These inputs with the CPI series of one category alone, so that no other release is read further."""
+        series = self.raw("cpi_series").where(F.col("category") == category)
+        narrowed = RawInputs(self.spark, self.raw_dir, self.stored)
+        narrowed._memo["raw:cpi_series"] = series
+        narrowed._memo["raw:cpi_releases"] = self.raw("cpi_releases").join(series.select("idbank"), "idbank", "left_semi")
+        return narrowed
+
     def inflation(self) -> DataFrame:
         return self._get("inflation", lambda: marts.fact_inflation(self.clean_cpi()))
 

@@ -8,7 +8,10 @@ delivery without rows leaves the table of earlier runs in force. Read-only repor
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squeezelab import defaults
 from squeezelab.operators import ingest, insights, marts, timeseries
@@ -102,8 +105,15 @@ def weekly_close(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def history_window(spark: SparkSession, raw_dir: str, as_of: str = defaults.DEFAULT_AS_OF, days: int = defaults.HISTORY_DAYS) -> DataFrame:
-    """Clean bars of the trailing `days` days up to `as_of`, both bounds inclusive."""
-    return timeseries.history_window(RawInputs(spark, raw_dir).clean_bars(), as_of, days=days, date="bar_date")
+    """Clean bars of the trailing `days` days up to `as_of`, both bounds inclusive.
+
+    Bar times begin with the day as text, so the bounds reach the scan of the raw bars as text too.
+    """
+    end = dt.date.fromisoformat(as_of)
+    first, after = (str(end + dt.timedelta(days=n)) for n in (-days, 1))
+    bars = read_raw(spark, raw_dir, "price_bars").where((F.col("bar_time") >= first) & (F.col("bar_time") < after))
+    clean = ingest.clean_price_bars(bars, read_raw(spark, raw_dir, "instruments"))
+    return timeseries.history_window(clean, as_of, days=days, date="bar_date")
 
 
 def monthly_last_price(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -209,7 +219,7 @@ def list_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def category_drilldown(spark: SparkSession, raw_dir: str, category: str = defaults.DEFAULT_DRILLDOWN_CATEGORY) -> DataFrame:
     """One category's pressure rows."""
-    return insights.category_drilldown(RawInputs(spark, raw_dir).pressure(), category)
+    return insights.category_drilldown(RawInputs(spark, raw_dir).of_category(category).pressure(), category)
 
 
 def pass_through_points(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -300,7 +310,8 @@ def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
 def kpi_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Level, YoY and direction cards."""
     raw = RawInputs(spark, raw_dir)
-    return insights.kpi_cards(raw.fx(), raw.inflation(), raw.continuous_facts())
+    headline = raw.of_category(defaults.HEADLINE_CPI_CATEGORY).inflation()
+    return insights.kpi_cards(raw.fx(), headline, raw.continuous_facts())
 
 
 def source_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from helpers import spark_rows
 from squeezelab.operators import insights, quality
 from squeezelab.plans import checks, jobs
 from squeezelab.plans.inputs import RawInputs
+from squeezelab.plans.refresh import refresh_tables
 from squeezelab.plans.report import REQUIRED_REPORT_KEYS, report_json, report_payload, report_summary
 
 
@@ -186,3 +188,9 @@ def test_report_file_is_one_json_line(spark, small_dir, tmp_path):
     assert len(parts) == 1
     lines = (out / parts[0]).read_text().splitlines()
     assert len(lines) == 1 and _strict(lines[0])["metadata"]["last_updated"].endswith("Z")
+
+
+def test_stored_tables_are_checked_without_a_refresh(spark, small_dir, tmp_path):
+    refresh_tables(spark, small_dir, str(tmp_path))
+    for check in (checks.check_table_shapes, checks.check_sorted_output):
+        assert spark_rows(check(spark, small_dir, str(tmp_path))) == spark_rows(check(spark, small_dir))
