@@ -6,11 +6,13 @@ and equal passages get the same symbols inside, whatever surrounds them. For eac
 also track the words that decided it. A window that holds all of those contains the symbol wherever
 else the window stands.
 
-Each window of the wanted length is therefore represented by one such symbol, the highest and among
-equals the one with the smallest hash, and neighbouring windows mostly share theirs: about one row for
-nine words leaves a task. Symbols found once end the matter for their windows. Where the text around
-all copies of a symbol is equal too, all its windows repeat. Only the windows of the remaining symbols,
-where copies begin, end or differ, are compared one by one.
+Each window of the wanted length is therefore represented by a phrase of such symbols: one symbol and those
+of its round that follow it, as far as a given number of words decides them. Of the phrases in a
+window it is one of the highest round, and among those the one with the smallest name. Neighbouring
+windows mostly share theirs: about one row for nine words leaves a task. Texts meet on the names of
+phrases. Phrases found once end the matter for their windows. Where the words around all copies of a
+phrase are equal too, all its windows repeat. Only the windows of the remaining phrases, where copies
+begin, end or differ, are compared one by one.
 """
 
 from __future__ import annotations
@@ -29,11 +31,11 @@ ROUNDS = 3
 _RUN, _PAIR, _WALL = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25), np.uint64(0xD1B54A32D192ED03)
 
 
-def _symbols(words: np.ndarray, reach: int) -> np.ndarray:
-    """For each position the best symbol decided by words from there on, at most `reach` of them.
+def _phrases(words: np.ndarray, reach: int) -> np.ndarray:
+    """For each position the name of the best phrase of symbols decided by words from there on, at most `reach` of them.
 
-    Smaller is better: later rounds come first, then hashes in ascending order. Every position has at
-    least the symbol of its own word.
+    Smaller is better: names start with the round, later ones first, and go on with a hash of the phrase's
+    symbols. Every position has at least its own word, which only stands for long repetitions of one symbol.
     """
     best = np.full(len(words), ROUNDS << 58, np.uint64) | (mix(words) >> np.uint64(6))
     name, low, high = words, np.arange(len(words)), np.arange(1, len(words) + 1)
@@ -58,7 +60,9 @@ def _symbols(words: np.ndarray, reach: int) -> np.ndarray:
         near = np.flatnonzero(high - low <= reach)
         if not len(near):
             break
-        at, rank = low[near], np.uint64((ROUNDS - level) << 58) | (mix(name[near]) >> np.uint64(6))
+        at = low[near]
+        phrase = range_hashes(name, near, np.searchsorted(high, at + reach, side="right"))
+        rank = np.uint64((ROUNDS - level) << 58) | (phrase >> np.uint64(6))
         first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
         best[at[first]] = np.minimum(best[at[first]], np.minimum.reduceat(rank, first))
     return best
@@ -76,14 +80,15 @@ def _leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchors(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share their symbol: row, first window, number of windows, symbol key, hash of their text."""
+    """Runs of windows that share their phrase: row, first window, number of windows, phrase, hash of their text."""
     rows = len(first) - 1
     walls = np.arange(rows + 1) + first
     fenced = np.insert(words, first, mix(np.arange(rows + 1, dtype=np.uint64) + _WALL))
     reach = length * 4 // 7
     if len(fenced) < length:
         return tuple(np.empty(0, np.int64) for _ in range(5))
-    at = _leftmost_least(_symbols(fenced, reach), length - reach + 1)[: len(fenced) - length + 1]
+    phrases = _phrases(fenced, reach)
+    at = _leftmost_least(phrases, length - reach + 1)[: len(fenced) - length + 1]
     row = np.searchsorted(walls, np.arange(len(at)), side="right") - 1
     inside = np.ones(len(at), dtype=bool)
     inside[walls[walls < len(at)]] = False
@@ -91,10 +96,9 @@ def _anchors(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndar
     new = np.concatenate(([True], (at[1:] != at[:-1]) | ~inside[:-1])) & inside
     begin = np.flatnonzero(new)
     count = np.add.reduceat(inside, begin) if len(begin) else np.empty(0, np.int64)
-    symbol = at[begin]
-    key = range_hashes(fenced, symbol, symbol + reach)
-    text = mix(range_hashes(fenced, begin, begin + count + length - 1) + (symbol - begin).astype(np.uint64))
-    return row[begin], begin - walls[row[begin]] - 1, count, key.view(np.int64), text.view(np.int64)
+    phrase = at[begin]
+    text = mix(range_hashes(fenced, begin, begin + count + length - 1) + (phrase - begin).astype(np.uint64))
+    return row[begin], begin - walls[row[begin]] - 1, count, phrases[phrase].view(np.int64), text.view(np.int64)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
