@@ -4,7 +4,10 @@ On unit vectors a cosine of at least c is a distance of at most r = sqrt(2 - 2c)
 into cells, each vector's home being that of its nearest pivot. By the triangle inequality a vector
 within r of another one's cell lies within r of the plane between the two pivots, so each vector also
 visits the cells of earlier pivots that it may have partners in. Every pair then meets in exactly one
-cell, and the cells are joined independently, large ones in blocks.
+cell, where one of the two is at home. The cells are joined independently, large ones in blocks.
+
+Inside a cell only the vectors at home look for partners, and only among those whose distance to the
+pivot differs from their own by at most r, which the triangle inequality demands of every link.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from squeezelab.sources.sinks import stage
 #: Vectors in one block of a cell; two blocks are compared at a time.
 BLOCK = 2000
 
+#: Vectors that look for partners together, and vectors among which each pivot is chosen.
+_STRIP, _CANDIDATES = 128, 32
+
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.98, pivots: int = 16) -> DataFrame:
     """Link the vectors of equal label whose cosine is at least `cosine`, and group what is linked.
@@ -45,8 +51,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, pivots: int = 16)
     classes = stage(
         rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n"))
     )
-    chosen = classes.orderBy(F.xxhash64("embedding"), "id").limit(pivots).select("embedding").collect()
-    links = stage(_links(classes, [np.array(r[0]) for r in chosen], cosine))
+    candidates = classes.orderBy(F.xxhash64("embedding"), "id").limit(pivots * _CANDIDATES).select("embedding").collect()
+    links = stage(_links(classes, _far_apart([np.array(r[0]) for r in candidates], pivots), cosine))
     group = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("id", "class").agg(F.sum("n_links").alias("n_links"))
     found = (
@@ -73,6 +79,30 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, pivots: int = 16)
     )
 
 
+def _far_apart(vectors: list[np.ndarray], count: int) -> list[np.ndarray]:
+    """Unit vectors, each the farthest from those before it; another length is farther than anything.
+
+    Near copies would make poor pivots: most vectors lie close to the plane between them.
+    """
+    units = [v / np.linalg.norm(v) for v in vectors]
+    gap, chosen = np.full(len(units), np.inf), []
+    while len(chosen) < count and gap.any():
+        chosen.append(units[int(gap.argmax())])
+        gap = np.minimum(gap, [np.linalg.norm(u - chosen[-1]) if len(u) == len(chosen[-1]) else np.inf for u in units])
+    return chosen
+
+
+def partner_ranges(near: np.ndarray, home: np.ndarray, reach: float) -> Iterator[tuple[slice, slice]]:
+    """Strips of the positions in `home`, each with the stretch of all vectors that it can have partners in.
+
+    `near` holds the distances to the pivot in ascending order.
+    """
+    for start in range(0, len(home), _STRIP):
+        strip = home[start : start + _STRIP]
+        low, high = np.searchsorted(near, near[strip[0]] - reach), np.searchsorted(near, near[strip[-1]] + reach, side="right")
+        yield slice(start, start + len(strip)), slice(int(low), int(high))
+
+
 def _links(classes: DataFrame, pivots: list[np.ndarray], cosine: float) -> DataFrame:
     """`id`, `class`, `n_links` within one pair of blocks, and `root`, the smallest id linked there."""
     reach = float(np.sqrt(max(2 - 2 * cosine, 0.0))) + 1e-6
@@ -86,7 +116,7 @@ def _links(classes: DataFrame, pivots: list[np.ndarray], cosine: float) -> DataF
                     homes.append(-1)
                     cells.append([-1])
                     continue
-                points = np.array([pivots[k] / np.linalg.norm(pivots[k]) for k in same])
+                points = np.array([pivots[k] for k in same])
                 unit = vector / np.linalg.norm(vector)
                 square = ((points - unit) ** 2).sum(axis=1)
                 own = int(square.argmin())
@@ -118,24 +148,33 @@ def _links(classes: DataFrame, pivots: list[np.ndarray], cosine: float) -> DataF
         frame = frame.sort_values(["id", "class"], ignore_index=True)
         x = np.stack(frame["embedding"].to_numpy()).astype(np.float64)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        linked = x @ x.T >= cosine
-        home = (frame["home"] == frame["cell"]).to_numpy()
-        linked &= home[:, None] | home[None, :]
+        cell = int(frame["cell"].iloc[0])
+        near = np.linalg.norm(x - pivots[cell], axis=1) if cell >= 0 else np.zeros(len(x))
+        # `order` holds positions by id, so that the smallest of them stands for the smallest id.
+        order = np.argsort(near, kind="stable")
+        x, near = x[order], near[order]
+        n, side = frame["n"].to_numpy()[order], frame["own"].to_numpy()[order]
+        at_home = (frame["home"] == frame["cell"]).to_numpy()[order]
+        home = np.flatnonzero(at_home)
+        linked = np.zeros((len(home), len(x)), dtype=bool)
+        for strip, stretch in partner_ranges(near, home, reach):
+            linked[strip, stretch] = x[home[strip]] @ x[stretch].T >= cosine
         if frame["first"].iloc[0] != frame["second"].iloc[0]:
-            side = frame["own"].to_numpy()
-            linked &= side[:, None] != side[None, :]
-        np.fill_diagonal(linked, False)
-        some = linked.any(axis=1)
-        linked, frame = linked[np.ix_(some, some)], frame[some]
-        links = linked @ frame["n"].to_numpy()
-        root = np.arange(len(frame))
+            linked &= side[home][:, None] != side
+        linked[np.arange(len(home)), home] = False
+        links = np.where(at_home, 0, n[home] @ linked)
+        links[home] = linked @ n
         a, b = np.nonzero(linked)
+        a, b = order[home[a]], order[b]
+        root = np.arange(len(frame))
         while len(a):
             low = root.copy()
             np.minimum.at(low, a, root[b])
+            np.minimum.at(low, b, root[a])
             if (low == root).all():
                 break
             root = low
-        return pd.DataFrame({"id": frame["id"], "class": frame["class"], "n_links": links, "root": frame["id"].to_numpy()[root]})
+        some, ids = order[links > 0], frame["id"].to_numpy()
+        return pd.DataFrame({"id": ids[some], "class": frame["class"].to_numpy()[some], "n_links": links[links > 0], "root": ids[root[some]]})
 
     return met.groupBy(*key, "first", "second").applyInPandas(compare, "id long, class long, n_links long, root long")

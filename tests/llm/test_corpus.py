@@ -41,6 +41,20 @@ def test_repeated_passages(spark, length):
     assert collections.Counter(map(tuple, got)) == expected_passages(rows, length)
 
 
+def test_equal_passages_share_a_phrase_of_symbols():
+    """Whatever stands around them; and the phrase comes from a round, not from single words."""
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        passage = rng.integers(1, 40, 35).astype(np.uint64)
+        keys = set()
+        for before in (0, 7, 60):
+            text = np.concatenate([rng.integers(1, 40, before), passage, rng.integers(1, 40, 20)]).astype(np.uint64)
+            _, begin, count, key, _ = passages._anchors(text, np.array([0, len(text)]), 35)
+            keys |= set(key[(begin <= before) & (before < begin + count)].tolist())
+        assert len(keys) == 1
+        assert keys.pop() >> 58 < passages.ROUNDS
+
+
 def test_text_scores(spark):
     rows = documents()
     docs = frame(spark, rows)
@@ -145,6 +159,19 @@ def test_similar_vectors(spark):
     assert got == expected
 
 
+def test_partners_lie_within_few_comparisons():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(40, 6)).repeat(25, axis=0) + rng.normal(size=(1000, 6)) * 0.05
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = np.linalg.norm(x - vectordup._far_apart(list(x), 1)[0], axis=1)
+    x, near = x[np.argsort(near)], np.sort(near)
+    compared = np.zeros((1000, 1000), dtype=bool)
+    for strip, stretch in vectordup.partner_ranges(near, np.arange(1000), 0.2):
+        compared[strip, stretch] = True
+    assert compared[np.linalg.norm(x[:, None] - x[None], axis=2) <= 0.2].all()
+    assert compared.mean() < 0.6
+
+
 def test_blocks_of_one_cell_find_the_same_links(spark, monkeypatch):
     rng = np.random.default_rng(6)
     base = rng.normal(size=8)
