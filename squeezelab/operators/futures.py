@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squeezelab.operators.timeseries import series_window
+from squeezelab.sources.sinks import stage
 
 
 def roll_adjusted_index(clean_bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -16,15 +17,20 @@ def roll_adjusted_index(clean_bars: DataFrame, instruments: DataFrame) -> DataFr
     never moves it. A contract without an earlier price leaves the index where it was. Only contracts of kind 'future'
     with a month count, on days with a price above 0.
     Columns: underlying, bar_date, ticker and price_usd of the front contract, price_index.
+
+    Contracts are numbered in the order they are due. The front one of a day is then the least number, which each task finds
+    without sorting its bars, and only contracts that are in front some day are put in order for their earlier prices.
     """
-    due = instruments.where((F.col("kind") == "future") & F.col("contract_month").isNotNull()).select("ticker", "contract_month")
-    priced = clean_bars.where((F.col("kind") == "future") & (F.col("price_usd") > 0)).join(due, "ticker")
-    gain = F.col("price_usd") / F.lag("price_usd").over(series_window(["ticker"], "bar_date"))
+    due = instruments.where((F.col("kind") == "future") & F.col("contract_month").isNotNull())
+    turns = stage(due.orderBy("contract_month", "ticker").select("ticker", F.monotonically_increasing_id().alias("turn")))
+    futures = clean_bars.where((F.col("kind") == "future") & (F.col("price_usd") > 0))
+    priced = futures.join(turns, "ticker").select("underlying", "bar_date", "ticker", "price_usd", "turn")
+    first = priced.groupBy("underlying", "bar_date").agg(F.min("turn").alias("turn")).select("turn", "bar_date")
+    gain = F.col("price_usd") / F.lag("price_usd").over(series_window(["turn"], "bar_date"))
     front = (
-        priced.withColumn("gain", F.coalesce(gain, F.lit(1.0)))
-        .groupBy("underlying", "bar_date")
-        .agg(F.min(F.struct("contract_month", "ticker", "price_usd", "gain")).alias("front"))
-        .select("underlying", "bar_date", "front.ticker", "front.price_usd", "front.gain")
+        priced.join(first.select("turn").distinct(), "turn")
+        .withColumn("gain", F.coalesce(gain, F.lit(1.0)))
+        .join(first, ["turn", "bar_date"])
     )
     days = series_window(["underlying"], "bar_date")
     gain = F.when(F.row_number().over(days) == 1, 1.0).otherwise(F.col("gain"))

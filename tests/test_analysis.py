@@ -86,6 +86,17 @@ def test_an_index_across_contracts(spark):
     assert rows == [("A", 100.0), ("A", 110.0), ("B", 137.5), ("C", 137.5), ("A", 275.0)]
 
 
+def test_the_front_contract_is_found_without_sorting_all_bars(spark):
+    """Three contracts due together: the smallest ticker of the day is in front, and no bar is sorted to find it."""
+    days = [dt.date(2025, 1, d) for d in range(1, 4)]
+    bars = [("C", days[0], 8.0), ("B", days[0], 5.0), ("C", days[1], 10.0), ("A", days[2], 3.0), ("B", days[2], 6.0)]
+    clean = spark.createDataFrame([(t, "Oats", "future", d, p) for t, d, p in bars], "ticker string, underlying string, kind string, bar_date date, price_usd double")
+    due = spark.createDataFrame([(t, "future", "2025-02") for t in "BCA"], "ticker string, kind string, contract_month string")
+    index = futures.roll_adjusted_index(clean, due)
+    assert [(r.ticker, round(r.price_index, 9)) for r in index.orderBy("bar_date").collect()] == [("B", 100.0), ("C", 125.0), ("A", 125.0)]
+    assert "SortAggregate" not in index._jdf.queryExecution().executedPlan().toString()
+
+
 def test_episodes_end_where_a_month_is_missing(spark):
     yoy = {0: 20.0, 1: 40.0, 3: 12.0, 4: 10.0, 5: 11.0, 11: 50.0, 12: 30.0}
     points = spark.createDataFrame([(month(n), "1", "Oats", x, x / 4) for n, x in yoy.items()], "date date, idbank string, commodity string, commodity_yoy_pct double, yoy_inflation_pct double")
