@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from tokenizers import Tokenizer
 from squeezelab.llm.textarrays import byte_range_hashes, portions, range_positions, text_bytes
 
 BLOCKS = "shard int, block int, bits int, doc_ids array<long>, doc_ends array<long>, payload binary"
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 300_000
+#: Distinct words whose ids a Python worker remembers, about 40 bytes each.
+REMEMBERED = 1_500_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -66,16 +67,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         size = self.tokenizer.get_vocab_size()
         self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
-        self.known: dict[int, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.bounds = np.zeros(1, np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Begin anew: `known` has the sorted hashes of words, `place` where `bounds` has the range of each one's `ids`."""
+        self.known, self.place = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.ids, self.bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known, self.ids, self.bounds = {}, np.empty(0, np.uint32), np.zeros(1, np.int64)
+        """Encode words that are not known yet, in ascending order of their hashes."""
         spaced = (data[starts] == 32) & (ends - starts > 1) & (data[np.minimum(starts + 1, len(data) - 1)] != 32)
         order = np.concatenate((np.flatnonzero(spaced), np.flatnonzero(~spaced)))
         n = int(spaced.sum())
@@ -88,7 +91,15 @@ class WordEncoder:
         base = len(self.bounds) - 1
         self.ids = np.concatenate((self.ids, together, *(np.array(x, np.uint32) for x in rest)))
         self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
-        self.known.update(zip(hashes[order].tolist(), range(base, base + len(order))))
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(base, base + len(order))
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place)
+
+    def _unknown(self, names: np.ndarray) -> np.ndarray:
+        if not len(self.known):
+            return np.ones(len(names), dtype=bool)
+        return self.known[np.minimum(np.searchsorted(self.known, names), len(self.known) - 1)] != names
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows one after another, and each row's bounds in them."""
@@ -108,21 +119,26 @@ class WordEncoder:
         kind = np.empty(len(starts), np.int64)
         kind[order] = np.cumsum(fresh) - 1
         model = order[fresh]
-        names = hashes[model].tolist()
-        new = np.array([h not in self.known for h in names])
+        names = hashes[model]
+        new = self._unknown(names)
         if len(self.known) + new.sum() > REMEMBERED:
-            self.known = {}
-            self.ids, self.bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+            self._forget()
             new[:] = True
         if new.any():
             m = model[new]
             self._learn(data, hashes[m], starts[m], ends[m])
-        place = np.array([self.known[h] for h in names])[kind]
+        place = self.place[np.searchsorted(self.known, names)][kind]
         counts = self.bounds[place + 1] - self.bounds[place]
         ids = self.ids[range_positions(self.bounds[place], counts)]
         return ids, np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, bounds)]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python process: the tasks it runs one after another share the words they have met."""
+    return WordEncoder(definition)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
     """Encode every whole text and write the token ids to `path` in ascending `doc_id` order.
 
@@ -135,7 +151,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -
     bits = max(1, int(max(max(json.loads(definition)["model"]["vocab"].values()), _largest_added(definition), end_id)).bit_length())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block = WordEncoder(definition), 0
+        encoder, block = word_encoder(definition), 0
         for batch in batches:
             for part in portions(batch, "text"):
                 ids, bounds = encoder.encode(*text_bytes(part.column("text")))

@@ -152,6 +152,25 @@ def test_token_files(spark, tmp_path):
     assert got == expected
 
 
+def test_tasks_share_the_words_they_have_met(monkeypatch):
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    library, learned = Tokenizer.from_str(definition), []
+    learn = tokenstore.WordEncoder._learn
+    monkeypatch.setattr(tokenstore.WordEncoder, "_learn", lambda self, data, hashes, *at: (learned.append(len(hashes)), learn(self, data, hashes, *at)))
+    monkeypatch.setattr(tokenstore, "REMEMBERED", 7)
+    tokenstore.word_encoder.cache_clear()
+    for text, new in (("one two three two", 3), (" three two four", 1), ("one two", 0), (" five six seven eight", 4), ("one two", 2)):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, bounds = tokenstore.word_encoder(definition).encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and bounds.tolist() == [0, len(ids)]
+        assert sum(learned) == new
+        learned.clear()
+
+
 def test_packing_reads_any_range():
     import numpy as np
 
