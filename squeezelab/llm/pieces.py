@@ -28,20 +28,29 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Log-probability of a byte piece, for characters that the vocabulary lacks.
 BYTE_WEIGHT = -30.0
 #: Text that a task samples at a time; its lattice takes some hundred times as much memory.
-LATTICE_BYTES = 1 << 20
+LATTICE_BYTES = 1 << 18
+#: Piece ids that a task decodes at a time.
+_DECODED = 1 << 18
+#: Bytes of a character by its first one; 0 for those that follow.
+_SIZE = np.repeat(np.array([1, 0, 2, 3, 4]), [128, 64, 32, 16, 16])
 
 
 @dataclass
 class Pieces:
-    """A vocabulary: each id's bytes (a space for the library's space mark), and the ordinary pieces by length.
+    """A vocabulary: each id's bytes (a space for the library's space mark), and a trie of the ordinary pieces.
 
+    The children of a trie node lie at `base[node] + byte` in `owner` and `child`, where `owner` names the node. `ends` is the id of
+    the piece that ends at a node, or -1.
     `weights` are log-probabilities. A BPE vocabulary ranks its pieces by merge order and has no
     probabilities; Zipf's law over the ranks supplies them.
     """
 
     data: np.ndarray
     bounds: np.ndarray
-    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    base: np.ndarray
+    owner: np.ndarray
+    child: np.ndarray
+    ends: np.ndarray
     weights: np.ndarray
     byte_ids: np.ndarray
 
@@ -68,42 +77,63 @@ def load_pieces(path: str, flatness: float = 1.0) -> Pieces:
     data = np.frombuffer(b"".join(spelled), np.uint8)
     weights = np.full(len(spelled), flatness * BYTE_WEIGHT)
     weights[ordinary] = -flatness * np.log(np.arange(len(ordinary)) + 2.7)
-    ids = np.array(ordinary)
-    hashes = byte_range_hashes(data, bounds[ids], bounds[ids + 1])
-    by_length = {}
-    for n in np.unique(np.diff(bounds)[ids]):
-        own = np.flatnonzero(np.diff(bounds)[ids] == n)
-        own = own[np.argsort(hashes[own])]
-        near = np.zeros(1 << 16, dtype=bool)
-        near[(hashes[own] >> np.uint64(48)).astype(np.int64)] = True
-        by_length[int(n)] = (hashes[own], ids[own], near)
-    return Pieces(data, bounds, by_length, weights, byte_ids)
+    return Pieces(data, bounds, *_trie({spelled[i]: i for i in ordinary}), weights, byte_ids)
+
+
+def _trie(ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """`base`, `owner`, `child` and `ends` of `Pieces`. Each node has room from its least to its greatest next byte."""
+    nodes = {b"": 0}
+    for piece in ids:
+        for n in range(1, len(piece) + 1):
+            nodes.setdefault(piece[:n], len(nodes))
+    own = np.arange(1, len(nodes))
+    parent = np.array([nodes[prefix[:-1]] for prefix in nodes if prefix], np.int64)
+    byte = np.array([prefix[-1] for prefix in nodes if prefix], np.int64)
+    least, most = np.full(len(nodes), 256), np.full(len(nodes), 255)
+    np.minimum.at(least, parent, byte)
+    most[parent] = 0
+    np.maximum.at(most, parent, byte)
+    room = most - least + 1
+    base = np.cumsum(room) - room - least + 256
+    owner, child = np.full(int(room.sum()) + 512, -1, np.int32), np.zeros(int(room.sum()) + 512, np.int32)
+    owner[base[parent] + byte], child[base[parent] + byte] = parent, own
+    return base, owner, child, np.array([ids.get(prefix, -1) for prefix in nodes])
 
 
 def _edges(parts: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every piece that fits into the parts: first byte, length and id."""
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(parts))
-    size = np.select([parts < 0x80, parts < 0xC0, parts < 0xE0, parts < 0xF0], [1, 0, 2, 3], 4)
+    size = _SIZE[parts]
     spelled = np.zeros(len(parts), dtype=bool)
     found = []
-    for n, (hashes, ids, near) in pieces.by_length.items():
-        at = np.flatnonzero(left >= n)
-        if not len(at):
-            continue
-        own = byte_range_hashes(parts, at, at + n)
-        maybe = near[(own >> np.uint64(48)).astype(np.int64)]
-        at, own = at[maybe], own[maybe]
-        place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-        hit = hashes[place] == own
-        at, place = at[hit], place[hit]
-        spelled[at[size[at] == n]] = True
-        found.append((at, np.full(len(at), n), ids[place]))
+    at = np.flatnonzero(size > 0)
+    node, n = np.zeros(len(at), np.int64), 0
+    while len(at):
+        slot = pieces.base[node] + parts[at + n]
+        fits = pieces.owner[slot] == node
+        at, node = at[fits], pieces.child[slot[fits]]
+        n += 1
+        piece = pieces.ends[node]
+        hit = piece >= 0
+        start = at[hit]
+        spelled[start[size[start] == n]] = True
+        found.append((start, np.full(len(start), n), piece[hit]))
+        more = left[at] > n
+        at, node = at[more], node[more]
     lead = np.flatnonzero((size > 0) & ~spelled)
     single = range_positions(lead, np.minimum(size[lead], left[lead]))
     found.append((single, np.ones(len(single), np.int64), pieces.byte_ids[parts[single]]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Stable order of numbers from 0, by 16 bits at a time, for which numpy has a radix sort."""
+    order = np.argsort(keys.astype(np.uint16), kind="stable")
+    for shift in range(16, int(keys.max(initial=0)).bit_length(), 16):
+        order = order[np.argsort((keys[order] >> shift).astype(np.uint16), kind="stable")]
+    return order
+
+
 def _filtered(parts: np.ndarray, bounds: np.ndarray, pieces: Pieces):
     """Forward filtering: for each lattice node the pieces that end there and their running share.
 
@@ -111,10 +141,10 @@ def _filtered(parts: np.ndarray, bounds: np.ndarray, pieces: Pieces):
     the node it comes from, its piece and the running sum of the probabilities of the node's edges.
     """
     start, length, piece = _edges(parts, bounds, pieces)
-    part = np.searchsorted(bounds, start, side="right") - 1
+    part = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[start]
     depth = start + length - bounds[part]
     to = start + length + part
-    order = np.argsort(depth * np.int64(len(parts) + len(bounds)) + to, kind="stable")
+    order = _order(depth * np.int64(len(parts) + len(bounds)) + to)
     depth, to, piece = depth[order], to[order], piece[order]
     source = to - length[order]
     total = np.zeros(len(parts) + len(bounds) - 1)
@@ -227,7 +257,7 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
             row = np.concatenate(([0], np.cumsum(counts)))
             i = 0
             while i < batch.num_rows:
-                j = max(i + 1, int(np.searchsorted(row, row[i] + (1 << 20), side="right")) - 1)
+                j = max(i + 1, int(np.searchsorted(row, row[i] + _DECODED, side="right")) - 1)
                 part, own_ids = batch.slice(i, j - i), ids[row[i] : row[j]]
                 lengths = np.diff(pieces.bounds)[own_ids]
                 data = pieces.data[range_positions(pieces.bounds[own_ids], lengths)]
