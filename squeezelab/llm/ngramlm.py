@@ -34,6 +34,7 @@ BUCKETS = 40
 END = np.uint64(0x5BD1E995C0FFEE11)
 _BINS = 8  # per factor of two, for held-out estimates
 _TOGETHER = 250_000  # tokens that are counted or asked for at once
+_SUMS_TOGETHER = 500_000  # sums that a task adds to before it hands them on
 _PORTION_BYTES = 1 << 20
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _TABLE, _QUESTION, _RESULT = range(3)
@@ -44,12 +45,12 @@ _BLOCK = 13  # bits of a row number that tell the rows of one block of sums apar
 
 @dataclass
 class NgramModel:
-    """Counts and mixture weights. `unigrams` (`word`, `n`) and `pairs` (`part`, `keys`, `counts`) stay in Spark.
+    """Counts and mixture weights. `rare_words` (`word`, `n`) and `pairs` (`part`, `keys`, `counts`) stay in Spark.
 
-    The arrays hold the frequent part of both, sorted by hash; `all_words` and `all_pairs` tell whether that is everything.
+    The arrays hold the frequent words and pairs, sorted by hash; `all_words` and `all_pairs` tell whether that is everything.
     """
 
-    unigrams: DataFrame
+    rare_words: DataFrame
     pairs: DataFrame
     bits: int
     width: int
@@ -65,7 +66,7 @@ class NgramModel:
 
     def __getstate__(self) -> dict:
         """What tasks get: everything but the distributed tables."""
-        return {**self.__dict__, "unigrams": None, "pairs": None}
+        return {**self.__dict__, "rare_words": None, "pairs": None}
 
 
 def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -293,16 +294,17 @@ def fit_ngrams(docs: DataFrame, deleted: Column) -> NgramModel:
     width = min(total.bit_length() + 21, 64)
     pairs = _count_pairs(docs.select("text", "deleted"), bits, width)
 
-    def model(unigrams, counts, pairs, total, weights) -> NgramModel:
+    def model(rare_words, counts, pairs, total, weights) -> NgramModel:
         return NgramModel(
-            unigrams, pairs, bits, width, total, distinct, words, _narrow(counts), least == 1, *_frequent_pairs(pairs), weights
+            rare_words, pairs, bits, width, total, distinct, words, _narrow(counts), least == 1, *_frequent_pairs(pairs), weights
         )
 
     start = np.tile([0.3, 0.6, 0.1], (BUCKETS, 1))
-    rest = unigrams.select("word", (F.col("n") - F.col("held")).alias("n"))
+    rare_words = unigrams.where(F.col("n") < least)
+    rest = rare_words.select("word", (F.col("n") - F.col("held")).alias("n"))
     other_pairs = pairs.select("part", F.col("other_keys").alias("keys"), F.col("other_counts").alias("counts"))
     weights = _mixture(docs.where("deleted"), model(rest, counts - held, other_pairs, total - held_total, start))
-    return model(unigrams.select("word", "n"), counts, pairs.select("part", "keys", "counts"), total, weights)
+    return model(rare_words.select("word", "n"), counts, pairs.select("part", "keys", "counts"), total, weights)
 
 
 def _bucket(seen: np.ndarray) -> np.ndarray:
@@ -441,14 +443,17 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
             for part in portions(batch, "text", limit=_PORTION_BYTES):
                 row, words, before, seen, count = known_words(part)
                 there = (seen < 0) | (count < 0)
-                columns = (row, before.view(np.int64), words.view(np.int64), seen, count)
-                yield pa.RecordBatch.from_arrays([pa.array(c[there]) for c in columns], names=["row", "before", "word", "seen", "count"])
+                row, words, before, seen, count = (c[there] for c in (row, words, before, seen, count))
+                wanted = np.where(seen < 0, before, words)
+                columns = [pa.array(c) for c in (row, _pairs(before, words, width).view(np.int64), seen, count, wanted.view(np.int64))]
+                columns.append(pa.array(words.view(np.int64), mask=(seen >= 0) | (count >= 0)))
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "pair", "seen", "count", "wanted", "next"])
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, size = [], 0
         for batch in batches:
-            row, before, words, seen, count = (batch.column(c).to_numpy() for c in ("row", "before", "word", "seen", "count"))
-            group.append((row, _pairs(before.view(np.uint64), words.view(np.uint64), width), seen, count))
+            row, pair, seen, count = (batch.column(c).to_numpy() for c in ("row", "pair", "seen", "count"))
+            group.append((row, pair.view(np.uint64), seen, count))
             size += batch.num_rows
             if size >= _TOGETHER:
                 yield from ask(*(np.concatenate(c) for c in zip(*group)))
@@ -459,10 +464,12 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each part's pairs come before the questions to it."""
         at, table, counts, done, size = None, None, None, [], 0
+        sums = np.empty(0, np.int64), np.empty(0)
 
-        def answered() -> pa.RecordBatch:
+        def added() -> tuple[np.ndarray, np.ndarray]:
             rows, value = end(*(np.concatenate(c) for c in zip(*done)))
-            return _sums(rows, [value], bits).select(names)
+            rows, of = np.unique(np.concatenate((sums[0], rows)), return_inverse=True)
+            return rows, np.bincount(of, weights=np.concatenate((sums[1], value)), minlength=len(rows))
 
         for batch in batches:
             kinds = batch.column("kind").to_numpy()
@@ -479,24 +486,29 @@ def _sums_over_tokens(docs: DataFrame, m: NgramModel, sent: Broadcast, begin: Ca
                 done.append((_unpacked_rows(rows, len(keys)), _unpacked_factors(factors) * n))
                 size += len(keys)
                 if size >= _TOGETHER:
-                    yield answered()
-                    done, size = [], 0
+                    sums, done, size = added(), [], 0
+                    if len(sums[0]) >= _SUMS_TOGETHER:
+                        yield _sums(sums[0], [sums[1]], bits).select(names)
+                        sums = np.empty(0, np.int64), np.empty(0)
         if size:
-            yield answered()
+            sums = added()
+        if len(sums[0]):
+            yield _sums(sums[0], [sums[1]], bits).select(names)
 
     names = [c.split()[0] for c in _SUMS.split(", ")]
     docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     messages = docs.mapInArrow(frequent, _MESSAGE)
     if not m.all_words:
-        open_tokens = docs.mapInArrow(rare, "row long, before long, word long, seen long, count long")
-        for key, own in (("before", "seen"), ("word", "count")):
-            # Tokens that need no look-up here are spread by both words, so that no frequent word gathers them.
-            wanted = F.when(F.col(own) < 0, F.col(key)).otherwise(F.col("before").bitwiseXOR(F.col("word")))
-            counts = m.unigrams.select(F.col("word").alias("entry"), "n")
-            found = F.when(F.col(own) < 0, F.coalesce("n", F.lit(0))).otherwise(F.col(own))
-            open_tokens = open_tokens.withColumn("wanted", wanted).join(counts, F.col("wanted") == F.col("entry"), "left")
-            open_tokens = open_tokens.withColumn(own, found).drop("wanted", "entry", "n")
-        messages = messages.unionByName(open_tokens.mapInArrow(looked_up, _MESSAGE))
+        # One look-up finishes nearly every token. Only where both words are rare, the second one is looked up next.
+        open_tokens = docs.mapInArrow(rare, "row long, pair long, seen long, count long, wanted long, next long")
+        counts = m.rare_words.select(F.col("word").alias("entry"), "n")
+        n, seen, count = F.coalesce("n", F.lit(0)), F.col("seen"), F.col("count")
+        found = open_tokens.join(counts, F.col("wanted") == F.col("entry"), "left").select(
+            "row", "pair", F.when(seen < 0, n).otherwise(seen).alias("seen"), F.when(seen < 0, count).otherwise(n).alias("count"), "next"
+        )
+        both_rare = found.where(count < 0).join(counts, F.col("next") == F.col("entry"), "left")
+        found = found.where(count >= 0).unionByName(both_rare.select("row", "pair", "seen", n.alias("count"), "next"))
+        messages = messages.unionByName(found.mapInArrow(looked_up, _MESSAGE))
     if m.all_words and m.all_pairs:
         return _totals(messages.select(*names))
     table = m.pairs.select("part", F.lit(_TABLE).alias("kind"), "keys", F.col("counts").alias("rows"))

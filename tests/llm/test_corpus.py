@@ -123,6 +123,17 @@ def test_rare_words_score_alike_in_the_task_and_by_the_join(spark, monkeypatch):
     assert [(a, b, round(c, 6), round(d, 3)) for a, b, c, d in near] == [(a, b, round(c, 6), round(d, 3)) for a, b, c, d in far]
 
 
+def test_only_words_that_tasks_lack_are_looked_up(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(ngramlm, "WORDS_AT_HAND", 30)
+    model = ngramlm.fit_ngrams(frame(spark), F.col("doc_id") % 5 == 0)
+    rare = {r.word for r in model.rare_words.collect()}
+    at_hand = set(model.words.view("int64").tolist())
+    assert 0 < len(at_hand) <= 30 and not rare & at_hand
+    assert len(rare) + len(at_hand) == model.distinct
+
+
 def test_held_out_texts_score_above_the_base(spark, data_root):
     """On documents that taught nothing, the mixture beats the plain word shares."""
     from pyspark.sql import functions as F
